@@ -6,6 +6,8 @@ generation; no Python runs per row.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,23 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz(value) -> Column:
+    """A timestamp-without-time-zone literal that no session time zone can shift.
+
+    ``F.lit(datetime)`` makes a zoned timestamp, and casting it to
+    ``timestamp_ntz`` moves it by the session's offset; going through text does not.
+    """
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, dt.datetime):
+        text = value.isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = f"{value.isoformat()} 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def month_start(ts: str | Column) -> Column:
     """First instant of the month of a timestamp without time zone.
 

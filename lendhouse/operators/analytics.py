@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendhouse.functions.columns import (band, exact_mean, floor_days, micros_between, month_start,
+from lendhouse.functions.columns import (band, exact_mean, floor_days, micros_between, month_start, ntz,
                                          pct, round2, seconds_decimal)
 from lendhouse.schemas import APPROVED, LOAN_ACTIVE, LOAN_CLOSED, LOAN_OVERDUE, ANALYSIS
 from lendhouse.operators.history import VALID_FROM, VALID_TO
@@ -255,7 +255,7 @@ def repeat_applications_30d(applications: DataFrame, window_days: int = 30) -> D
     share of all applications never needs one task for all of its rows.
     """
     limit = window_days * DAY_MICROS
-    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    epoch = ntz(dt.datetime(1970, 1, 1))
     a = applications.select("clientid", "applicationdate", "applicationid").withColumn(
         "__bucket", F.floor(micros_between(epoch, "applicationdate").cast("decimal(38,0)")
                             / F.lit(3_600_000_000)).cast("long"))

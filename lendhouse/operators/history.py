@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendhouse.functions.columns import any_differs
+from lendhouse.functions.columns import any_differs, ntz
 from lendhouse.schemas import OPEN_END
 
 BATCH = "load_dttm"
@@ -22,7 +22,7 @@ VALID_FROM, VALID_TO = "valid_from_dttm", "valid_to_dttm"
 
 
 def open_end() -> Column:
-    return F.lit(OPEN_END).cast("timestamp_ntz")
+    return ntz(OPEN_END)
 
 
 # --------------------------------------------------------------------------- insert-only
@@ -100,7 +100,7 @@ def scd2_changed_attributes(passing: DataFrame, key: str, attrs: list[str]) -> D
 
 def versions_as_of(history: DataFrame, as_of) -> DataFrame:
     """Versions in force at ``as_of``: ``valid_from <= as_of < valid_to``."""
-    t = F.lit(as_of).cast("timestamp_ntz")
+    t = ntz(as_of)
     return history.where((F.col(VALID_FROM) <= t) & (t < F.col(VALID_TO)))
 
 

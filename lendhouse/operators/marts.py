@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendhouse.functions.columns import exact_mean, month_start, pct, whole_years
+from lendhouse.functions.columns import exact_mean, month_start, ntz, pct, whole_years
 from lendhouse.schemas import (ANALYSIS, APPROVED, CANCELED, LOAN_ACTIVE, LOAN_CLOSED, LOAN_OVERDUE,
                                REJECTED)
 
@@ -86,7 +86,7 @@ def client_profile(borrowers_now: DataFrame, jobs_now: DataFrame, credit_scores:
     Applications are counted per client before the join, so the join sees one
     row per client however many applications a client has.
     """
-    on_date = F.to_date(F.lit(as_of).cast("timestamp_ntz"))
+    on_date = F.to_date(ntz(as_of))
     b = borrowers_now.select("clientid", "fullname", "dateofbirth", "jobcategoryid", "creditscoreid")
     jobs = jobs_now.select("jobcategoryid", F.col("categoryname").alias("job_category"))
     scores = credit_scores.select("creditscoreid", F.col("score").alias("credit_score"))

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendhouse.functions.columns import ntz
 from lendhouse.operators import analytics, audit, history, marts, quality
 from lendhouse.plans.lending import DEFAULT_AS_OF, PARENT_LINKS, Lending
 from lendhouse.schemas import FEED_ORDER, FEEDS, HISTORY_TABLES
@@ -194,7 +195,7 @@ def borrowers_source_snapshot(spark, root, batch=None):
     """Each client's latest delivered row at batch ``batch`` (default: the last batch)."""
     b = Feeds.read(spark, root)["borrowers"]
     if batch is not None:
-        b = b.where(F.col("load_dttm") <= F.lit(batch))
+        b = b.where(F.col("load_dttm") <= ntz(batch))
     return analytics.latest_rows(b, "clientid")
 
 

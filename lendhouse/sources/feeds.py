@@ -74,5 +74,7 @@ class Feeds:
         """Only the deliveries stamped at or before ``batch``."""
         from pyspark.sql import functions as F
 
-        return Feeds({n: df.where(F.col("load_dttm") <= F.lit(batch)) for n, df in self.tables.items()},
+        from lendhouse.functions.columns import ntz
+
+        return Feeds({n: df.where(F.col("load_dttm") <= ntz(batch)) for n, df in self.tables.items()},
                      self.load_status)
