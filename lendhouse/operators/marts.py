@@ -22,6 +22,17 @@ def _mode(c: str):
     return F.mode(F.col(c), deterministic=True)
 
 
+def _distinct_per_month(df: DataFrame, c: str, name: str) -> DataFrame:
+    """Distinct count of ``c`` per month as its own two-step aggregate.
+
+    Keeping the distinct count out of the main aggregate avoids Spark's
+    row-expanding rewrite of mixed distinct and object aggregates; the
+    distinct (month, value) pairs are pre-aggregated before their shuffle.
+    """
+    return (df.select("month", c).where(F.col(c).isNotNull()).distinct()
+            .groupBy("month").agg(F.count(F.lit(1)).cast("long").alias(name)))
+
+
 def _count_eq(c: str, literal: str):
     return F.count_if(F.col(c) == F.lit(literal)).cast("long")
 
@@ -32,9 +43,9 @@ def applications_monthly(applications: DataFrame, loan_products: DataFrame) -> D
     a = applications.join(products, "loanproductid", "left").withColumn(
         "month", month_start("applicationdate"))
     total = F.count("applicationid").cast("long")
+    clients = _distinct_per_month(a, "clientid", "unique_clients")
     return (a.groupBy("month").agg(
         total.alias("total_applications"),
-        F.count_distinct("clientid").cast("long").alias("unique_clients"),
         _count_eq("status", APPROVED).alias("approved"),
         _count_eq("status", REJECTED).alias("rejected"),
         _count_eq("status", CANCELED).alias("canceled"),
@@ -44,6 +55,10 @@ def applications_monthly(applications: DataFrame, loan_products: DataFrame) -> D
         exact_mean("processingtime").alias("avg_processing_seconds"),
         exact_mean("paymentratio").alias("avg_payment_ratio"),
         _mode("productname").alias("most_popular_product"))
+        .join(clients, "month", "left")
+        .select("month", "total_applications", F.coalesce("unique_clients", F.lit(0)).alias("unique_clients"),
+                "approved", "rejected", "canceled", "analysis", "approval_rate", "avg_requested_amount",
+                "avg_processing_seconds", "avg_payment_ratio", "most_popular_product")
         .orderBy("month"))
 
 
@@ -59,9 +74,9 @@ def loans_monthly(loans: DataFrame, applications: DataFrame, loan_products: Data
           .join(types, "loantypeid", "left")
           .withColumn("month", month_start("applicationdate")))
     issued = F.count("loanid").cast("long")
+    clients = _distinct_per_month(df, "clientid", "unique_clients_with_loans")
     return (df.groupBy("month").agg(
         issued.alias("loans_issued"),
-        F.count_distinct("clientid").cast("long").alias("unique_clients_with_loans"),
         F.sum("amount").cast("decimal(25,2)").alias("total_amount_issued"),
         exact_mean("amount").alias("avg_loan_amount"),
         _mode("productname").alias("most_popular_product"),
@@ -71,6 +86,11 @@ def loans_monthly(loans: DataFrame, applications: DataFrame, loan_products: Data
         _count_eq("status", LOAN_CLOSED).alias("closed_loans"),
         pct(_count_eq("status", LOAN_OVERDUE), issued).alias("overdue_rate"),
         exact_mean("interestrate").alias("avg_interest_rate"))
+        .join(clients, "month", "left")
+        .select("month", "loans_issued",
+                F.coalesce("unique_clients_with_loans", F.lit(0)).alias("unique_clients_with_loans"),
+                "total_amount_issued", "avg_loan_amount", "most_popular_product", "most_popular_type",
+                "active_loans", "overdue_loans", "closed_loans", "overdue_rate", "avg_interest_rate")
         .orderBy("month"))
 
 
@@ -109,8 +129,9 @@ def client_month_activity(applications: DataFrame) -> DataFrame:
 def clients_monthly(activity: DataFrame, profile: DataFrame) -> DataFrame:
     """Clients active each month with their profile: age, score, job, applications."""
     df = activity.where(F.col("month").isNotNull()).join(profile, "clientid", "inner")
+    # The activity rows are already one per (month, client), so a plain count is distinct.
     return (df.groupBy("month").agg(
-        F.count_distinct("clientid").cast("long").alias("new_clients"),
+        F.count(F.lit(1)).cast("long").alias("new_clients"),
         exact_mean("client_age").alias("avg_client_age"),
         _mode("job_category").alias("most_common_job"),
         exact_mean("credit_score").alias("avg_credit_score"),

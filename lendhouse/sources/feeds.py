@@ -8,8 +8,6 @@ later reach the Parquet scan through Catalyst.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -55,20 +53,39 @@ def read_load_status(spark: SparkSession, root: str) -> DataFrame:
     return conform_schema(df, LOAD_STATUS_SCHEMA, "data_load_status")
 
 
-@dataclass
 class Feeds:
-    """The seven business feeds and the load status table as DataFrames."""
+    """The seven business feeds and the load status table, read on first use.
 
-    tables: dict[str, DataFrame]
-    load_status: DataFrame | None = None
+    Tables are read lazily so a query plans only the feeds it touches.
+    """
 
-    def __getitem__(self, name: str) -> DataFrame:
-        return self.tables[name]
+    def __init__(self, tables: dict[str, DataFrame] | None = None, load_status: DataFrame | None = None,
+                 spark: SparkSession | None = None, root: str | None = None):
+        self._tables = dict(tables or {})
+        self._load_status = load_status
+        self._spark, self._root = spark, root
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "Feeds":
-        tables = {name: snapshot_extract(spark, root, spec) for name, spec in FEEDS.items()}
-        return cls(tables, read_load_status(spark, root))
+        return cls(spark=spark, root=root)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            if self._root is None:
+                raise KeyError(name)
+            self._tables[name] = snapshot_extract(self._spark, self._root, FEEDS[name])
+        return self._tables[name]
+
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        """All seven business feeds."""
+        return {name: self[name] for name in FEEDS}
+
+    @property
+    def load_status(self) -> DataFrame:
+        if self._load_status is None:
+            self._load_status = read_load_status(self._spark, self._root)
+        return self._load_status
 
     def up_to(self, batch) -> "Feeds":
         """Only the deliveries stamped at or before ``batch``."""
