@@ -408,3 +408,45 @@ def dds_audit(spark, root):
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ------------------------------------------------------------------- loads
+
+def _last_batch(feeds: Feeds):
+    from lendhouse.plans.loading import feed_batches
+
+    return feed_batches(feeds)[-1]
+
+
+def stage_load_day(spark, root, batch=None):
+    """Stages one batch (default: the last) into a fresh warehouse under the shared checkpoint folder."""
+    from lendhouse.plans import loading
+    from lendhouse.sources.store import shared_work_dir
+
+    feeds = Feeds.read(spark, root)
+    b = batch or _last_batch(feeds)
+    return loading.stage_load_day(spark, feeds, shared_work_dir(spark, "stage_load_day"), b)
+
+
+def dds_load_day(spark, root, batch=None):
+    """Merges one batch (default: the last) into a detail store holding every earlier batch."""
+    from lendhouse.plans import loading
+    from lendhouse.sources.store import shared_work_dir
+
+    feeds = Feeds.read(spark, root)
+    b = batch or _last_batch(feeds)
+    return loading.dds_load_day(spark, feeds, shared_work_dir(spark, "dds_load_day"), b)
+
+
+def warehouse_refresh(spark, root, warehouse=None, batches_per_commit=92):
+    """Loads every ready batch through stage and detail store, then rebuilds the marts.
+
+    ``warehouse`` is the warehouse folder; pass the same folder again to resume
+    a stopped refresh. By default a fresh folder under the shared checkpoint
+    folder is used.
+    """
+    from lendhouse.plans import loading
+    from lendhouse.sources.store import shared_work_dir
+
+    target = warehouse or shared_work_dir(spark, "warehouse_refresh")
+    return loading.warehouse_refresh(spark, Feeds.read(spark, root), target, batches_per_commit)
