@@ -450,3 +450,25 @@ def warehouse_refresh(spark, root, warehouse=None, batches_per_commit=92):
 
     target = warehouse or shared_work_dir(spark, "warehouse_refresh")
     return loading.warehouse_refresh(spark, Feeds.read(spark, root), target, batches_per_commit)
+
+
+# --------------------------------------------------------------- streaming
+
+def _stream(job_name):
+    def run(spark, root, work=None, max_files=None):
+        from lendhouse.sources.store import shared_work_dir
+        from lendhouse.streaming import jobs
+
+        return getattr(jobs, job_name)(spark, root, work or shared_work_dir(spark, job_name), max_files)
+
+    run.__name__ = job_name
+    run.__doc__ = f"Runs the streaming job ``{job_name}`` over the available feed files."
+    return run
+
+
+stream_dedupe_borrowers = _stream("stream_dedupe_borrowers")
+stream_applications_daily = _stream("stream_applications_daily")
+stream_stage_applications = _stream("stream_stage_applications")
+stream_loan_status_upsert = _stream("stream_loan_status_upsert")
+stream_scd2_borrowers = _stream("stream_scd2_borrowers")
+stream_applications_monthly = _stream("stream_applications_monthly")
