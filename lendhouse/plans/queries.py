@@ -472,3 +472,56 @@ stream_stage_applications = _stream("stream_stage_applications")
 stream_loan_status_upsert = _stream("stream_loan_status_upsert")
 stream_scd2_borrowers = _stream("stream_scd2_borrowers")
 stream_applications_monthly = _stream("stream_applications_monthly")
+
+
+# ------------------------------------------------------------ more analytics
+
+def borrower_identity_clusters(spark, root):
+    """Clients that share a normalised e-mail or a phone, grouped transitively."""
+    from lendhouse.operators.identity import identity_clusters
+
+    return identity_clusters(Feeds.read(spark, root)["borrowers"])
+
+
+def dense_borrower_keys(spark, root):
+    """Every client numbered 1..n in (first registration date, client id) order."""
+    from lendhouse.operators.synth import dense_keys
+
+    clients = Feeds.read(spark, root)["borrowers"].groupBy("clientid").agg(
+        F.min("registrationdate").alias("registrationdate"))
+    return dense_keys(clients, ["registrationdate", "clientid"]).select("clientid", "registrationdate",
+                                                                       "surrogate_key")
+
+
+def derive_loans(spark, root, seed=42):
+    """Stand-in loans derived from the approved applications of the detail store."""
+    from lendhouse.operators.synth import derive_loans as derive
+
+    return derive(_l(spark, root).dds("applications"), seed)
+
+
+def assign_foreign_keys(spark, root, n=None, seed=42):
+    """Stand-in applications (as many as the feed has keys) with drawn borrowers and products."""
+    from lendhouse.operators import synth
+
+    lend = _l(spark, root)
+    if n is None:
+        n = lend.feeds["applications"].select("applicationid").distinct().count()
+    apps = synth.synth_applications(spark, n, seed).select("applicationid")
+    clients = lend.scd2_borrowers.where(F.col("valid_to_dttm") == history.open_end()).select("clientid")
+    products = lend.dds("loan_products").select("loanproductid")
+    out = synth.assign_foreign_keys(apps, "applicationid", clients, "clientid", "clientid", seed)
+    out = synth.assign_foreign_keys(out, "applicationid", products, "loanproductid", "loanproductid", seed)
+    return out.select("applicationid", "clientid", "loanproductid")
+
+
+def overdue_risk_scoring(spark, root, model_dir=None):
+    """Overdue probability of held-out loans (loan id divisible by 5) from a model trained on the rest."""
+    from lendhouse.operators import risk
+    from lendhouse.sources.store import shared_work_dir
+
+    lend = _l(spark, root)
+    features = risk.loan_features(lend.latest("loans"), lend.dds("applications"), lend.dds("loan_products"),
+                                  _profile(lend, DEFAULT_AS_OF))
+    path = model_dir or shared_work_dir(spark, "overdue_risk_model")
+    return risk.overdue_risk(features, F.pmod(F.col("loanid"), F.lit(5)) == 0, path)
