@@ -98,6 +98,40 @@ def scd2_changed_attributes(passing: DataFrame, key: str, attrs: list[str]) -> D
         .select(key, BATCH, "changed_attributes")
 
 
+def scd2_changes(history: DataFrame, batch: DataFrame, key: str, attrs: list[str]) -> DataFrame:
+    """Open versions whose attributes differ (null-safe) from the key's row in ``batch``."""
+    b = batch.select(key, *[F.col(a).alias(f"__new_{a}") for a in attrs], F.col(BATCH).alias("__b"))
+    opened = history.where(F.col(VALID_TO) == open_end())
+    return (opened.join(b, key).where(any_differs([(F.col(a), F.col(f"__new_{a}")) for a in attrs]))
+            .select(*history.columns, "__b"))
+
+
+def scd2_close(history: DataFrame, batch: DataFrame, key: str, attrs: list[str]) -> DataFrame:
+    """Ends changed open versions at the batch instant; keys missing from the batch stay open."""
+    changed = scd2_changes(history, batch, key, attrs).select(key, VALID_FROM, "__b")
+    return (history.join(changed, [key, VALID_FROM], "left")
+            .withColumn(VALID_TO, F.coalesce(F.col("__b"), F.col(VALID_TO))).drop("__b")
+            .select(*history.columns))
+
+
+def scd2_append(history: DataFrame, batch: DataFrame, key: str, attrs: list[str],
+                mode: str = "changed_only") -> DataFrame:
+    """Versions a single batch adds, as open versions.
+
+    ``every_snapshot`` adds every staged row unless its (key, instant) exists;
+    ``changed_only`` adds only keys without an open version or whose open
+    version differs.
+    """
+    rows = batch.select(key, *attrs, F.col(BATCH).alias(VALID_FROM)).dropDuplicates([key, VALID_FROM])
+    rows = rows.join(history.select(key, VALID_FROM), [key, VALID_FROM], "left_anti")
+    if mode == "changed_only":
+        opened = history.where(F.col(VALID_TO) == open_end()).select(
+            key, F.lit(True).alias("__has"), *[F.col(a).alias(f"__o_{a}") for a in attrs])
+        rows = rows.join(opened, key, "left").where(
+            F.col("__has").isNull() | any_differs([(F.col(a), F.col(f"__o_{a}")) for a in attrs]))
+    return rows.select(key, *attrs, VALID_FROM, open_end().alias(VALID_TO))
+
+
 def versions_as_of(history: DataFrame, as_of) -> DataFrame:
     """Versions in force at ``as_of``: ``valid_from <= as_of < valid_to``."""
     t = ntz(as_of)

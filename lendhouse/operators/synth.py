@@ -10,6 +10,8 @@ partition) turns local numbers into global ones.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -72,6 +74,78 @@ def derive_loans(applications: DataFrame, seed: int) -> DataFrame:
                     status.alias("status"))
 
 
+@dataclass(frozen=True)
+class IntRange:
+    """Integers drawn uniformly from ``low`` to ``high`` inclusive."""
+
+    low: int
+    high: int
+
+
+@dataclass(frozen=True)
+class DecimalRange:
+    """Decimals with ``scale`` places drawn uniformly from ``low`` to ``high`` inclusive."""
+
+    low: str
+    high: str
+    scale: int = 2
+    precision: int = 15
+
+
+@dataclass(frozen=True)
+class Choice:
+    """One of ``values``, each equally likely."""
+
+    values: tuple
+
+
+@dataclass(frozen=True)
+class Template:
+    """``format_string(pattern, k)`` with ``k`` drawn from ``low`` to ``high`` inclusive."""
+
+    pattern: str
+    low: int
+    high: int
+
+
+@dataclass(frozen=True)
+class InstantRange:
+    """Timestamps without time zone drawn to the second within ``days`` days from ``start``."""
+
+    start: dt.date
+    days: int
+
+
+def _column(spec, seed: int, key: Column, tag: str) -> Column:
+    if isinstance(spec, IntRange):
+        return (F.lit(spec.low) + draw(seed, key, tag, spec.high - spec.low + 1)).cast("long")
+    if isinstance(spec, DecimalRange):
+        unit = 10 ** spec.scale
+        low, high = int(Decimal(spec.low) * unit), int(Decimal(spec.high) * unit)
+        steps = (F.lit(low) + draw(seed, key, tag, high - low + 1)).cast(f"decimal({spec.precision},0)")
+        return (steps / F.lit(unit)).cast(f"decimal({spec.precision},{spec.scale})")
+    if isinstance(spec, Choice):
+        return F.element_at(F.array(*[F.lit(v) for v in spec.values]),
+                            (draw(seed, key, tag, len(spec.values)) + 1).cast("int"))
+    if isinstance(spec, Template):
+        return F.format_string(spec.pattern, F.lit(spec.low) + draw(seed, key, tag, spec.high - spec.low + 1))
+    if isinstance(spec, InstantRange):
+        start = F.lit(f"{spec.start.isoformat()} 00:00:00").cast("timestamp_ntz")
+        return F.timestamp_add("SECOND", draw(seed, key, tag, spec.days * 86_400), start)
+    raise TypeError(f"unknown column spec {spec!r}")
+
+
+def synth_columns(spark: SparkSession, n: int, columns: dict, seed: int, key: str = "id") -> DataFrame:
+    """A table of ``n`` rows keyed 1..n whose columns are drawn from the given specs.
+
+    Each value depends only on (seed, key, column name), so the table is the
+    same for any partitioning, and ``n`` can be any size.
+    """
+    k = F.col("id")
+    return spark.range(1, n + 1).select(k.alias(key), *[_column(spec, seed, k, name).alias(name)
+                                                         for name, spec in columns.items()])
+
+
 def synth_applications(spark: SparkSession, n: int, seed: int,
                        first_day: dt.date = dt.date(2021, 4, 1), days: int = 1371) -> DataFrame:
     """``n`` stand-in applications with ids 1..n and values drawn from fixed ranges.
@@ -79,19 +153,26 @@ def synth_applications(spark: SparkSession, n: int, seed: int,
     Amounts 1,000-500,000, processing time 1-30, payment ratio 0.10-0.50, one
     of the four statuses and a date within ``days`` days of ``first_day``.
     """
-    key = F.col("id")
-    seconds = draw(seed, key, "time", days * 86_400)
-    start = F.lit(f"{first_day.isoformat()} 00:00:00").cast("timestamp_ntz")
-    return spark.range(1, n + 1).select(
-        key.alias("applicationid"),
-        F.timestamp_add("SECOND", seconds, start).alias("applicationdate"),
-        ((F.lit(100_000) + draw(seed, key, "amount", 49_900_001)).cast("decimal(15,0)") / F.lit(100))
-        .cast("decimal(15,2)").alias("requestedamount"),
-        F.element_at(F.array(*[F.lit(s) for s in APPLICATION_STATUSES]),
-                     (draw(seed, key, "status", len(APPLICATION_STATUSES)) + 1).cast("int")).alias("status"),
-        (F.lit(1) + draw(seed, key, "processing", 30)).cast("int").alias("processingtime"),
-        ((F.lit(10) + draw(seed, key, "ratio", 41)).cast("decimal(5,0)") / F.lit(100)).cast("decimal(5,2)")
-        .alias("paymentratio"))
+    df = synth_columns(spark, n, {
+        "applicationdate": InstantRange(first_day, days),
+        "requestedamount": DecimalRange("1000.00", "500000.00"),
+        "status": Choice(APPLICATION_STATUSES),
+        "processingtime": IntRange(1, 30),
+        "paymentratio": DecimalRange("0.10", "0.50", precision=5),
+    }, seed, key="applicationid")
+    return df.withColumn("processingtime", F.col("processingtime").cast("int"))
+
+
+def append_unique(existing: DataFrame, candidates: DataFrame, cols: list[str], order_by: list[str]) -> DataFrame:
+    """Candidates whose ``cols`` value is new to ``existing`` and first among the candidates.
+
+    Within the candidates the first row in ``order_by`` order wins; the
+    per-value ranking keeps only one row per value before the anti join.
+    """
+    w = Window.partitionBy(*cols).orderBy(*order_by)
+    first = candidates.where(F.coalesce(*[F.col(c).isNotNull() for c in cols])) \
+        .withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
+    return first.join(existing.select(*cols).distinct(), cols, "left_anti")
 
 
 def assign_foreign_keys(child: DataFrame, key: str, parent_keys: DataFrame, parent_key: str, out: str,

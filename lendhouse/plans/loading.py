@@ -367,8 +367,13 @@ def seed_store(wh: Warehouse, feeds: Feeds, through: dt.datetime) -> None:
     lend = Lending(feeds.up_to(through))
     seq = wh.state["seq"] + 1
     new = _empty_state()
+    persisted = []
     for name in FEED_ORDER:
         spec = FEEDS[name]
+        # Children validate against this table; keep its validated rows once computed.
+        v = lend.validated(name).persist(StorageLevel.MEMORY_AND_DISK)
+        lend._validated[name] = v
+        persisted.append(v)
         if name in HISTORY_TABLES:
             df = lend.scd2(name)
             new["dds"][name] = wh.store.write(df, "dds", name, seq)
@@ -380,3 +385,5 @@ def seed_store(wh: Warehouse, feeds: Feeds, through: dt.datetime) -> None:
     new["last_batch"] = _iso(through)
     wh.store.commit(new)
     wh.state = new
+    for v in persisted:
+        v.unpersist()

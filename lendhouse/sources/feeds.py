@@ -95,3 +95,17 @@ class Feeds:
 
         return Feeds({n: df.where(F.col("load_dttm") <= ntz(batch)) for n, df in self.tables.items()},
                      self.load_status)
+
+
+def load_stamp(df: DataFrame, load_dttm) -> DataFrame:
+    """Stamps every row with one batch instant (timestamp without time zone)."""
+    from lendhouse.functions.columns import ntz
+
+    return df.withColumn("load_dttm", ntz(load_dttm))
+
+
+def batch_slice(df: DataFrame, day) -> DataFrame:
+    """Rows staged on calendar day ``day``; the date filter reaches the Parquet scan as a range."""
+    from pyspark.sql import functions as F
+
+    return df.where(F.to_date("load_dttm") == F.lit(day))

@@ -68,3 +68,15 @@ def test_null_safe_change_detection(spark):
     got = history.scd2_versions(spark.createDataFrame(rows, schema), "jobcategoryid", ["categoryname"]).collect()
     assert {tuple(r) for r in got} == {(1, None, T1, T3), (1, "x", T3, OPEN_END), (2, "y", T1, T2),
                                        (2, None, T2, OPEN_END)}
+
+
+@pytest.mark.parametrize("mode", ["changed_only", "every_snapshot"])
+def test_close_then_append_per_batch(spark, mode):
+    hist = spark.createDataFrame([], "jobcategoryid bigint, categoryname string, valid_from_dttm timestamp_ntz, "
+                                     "valid_to_dttm timestamp_ntz")
+    for t in (T1, T2, T3):
+        batch = _batch(spark, t)
+        added = history.scd2_append(hist, batch, "jobcategoryid", ["categoryname"], mode)
+        closed = history.scd2_close(hist, batch, "jobcategoryid", ["categoryname"])
+        hist = spark.createDataFrame(closed.unionByName(added).collect(), closed.schema)
+    assert {tuple(r) for r in hist.collect()} == EXPECTED[mode]

@@ -135,3 +135,28 @@ def test_overdue_risk_beats_chance_on_held_out_loans(spark, data_dir):
     wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
     auc = wins / (len(pos) * len(neg))
     assert auc >= 0.60, auc
+
+
+def test_synth_columns_ranges(spark):
+    df = synth.synth_columns(spark, 2000, {
+        "n": synth.IntRange(1, 3), "d": synth.DecimalRange("0.10", "0.50", precision=5),
+        "c": synth.Choice(("a", "b")), "t": synth.Template("type_%d", 1, 100),
+        "ts": synth.InstantRange(dt.date(2024, 1, 1), 10)}, seed=5)
+    rows = df.collect()
+    assert [r.id for r in rows] == list(range(1, 2001))
+    assert {r.n for r in rows} == {1, 2, 3} and {r.c for r in rows} == {"a", "b"}
+    assert all(Decimal("0.10") <= r.d <= Decimal("0.50") for r in rows)
+    assert all(r.t.startswith("type_") and 1 <= int(r.t[5:]) <= 100 for r in rows)
+    assert all(dt.datetime(2024, 1, 1) <= r.ts < dt.datetime(2024, 1, 11) for r in rows)
+    assert rows == synth.synth_columns(spark, 2000, {
+        "n": synth.IntRange(1, 3), "d": synth.DecimalRange("0.10", "0.50", precision=5),
+        "c": synth.Choice(("a", "b")), "t": synth.Template("type_%d", 1, 100),
+        "ts": synth.InstantRange(dt.date(2024, 1, 1), 10)}, seed=5).repartition(4).orderBy("id").collect()
+
+
+def test_append_unique_keeps_new_values_once(spark):
+    existing = spark.createDataFrame([("a@x",)], "email string")
+    cand = spark.createDataFrame([(1, "a@x"), (2, "b@x"), (3, "b@x"), (4, None), (5, "c@x")],
+                                 "clientid bigint, email string")
+    got = synth.append_unique(existing, cand, ["email"], ["clientid"]).collect()
+    assert sorted((r.clientid, r.email) for r in got) == [(2, "b@x"), (5, "c@x")]
