@@ -288,6 +288,20 @@ def loans_on_unapproved_applications(loans: DataFrame, applications: DataFrame)
             .select("loanid", "applicationid", "application_status", "amount"))
 
 
+def stale_loan_statuses(first_loaded: DataFrame, latest: DataFrame) -> DataFrame:
+    """Loans whose first-loaded status differs from their latest valid status, per status pair.
+
+    The insert-only loan history keeps the status a loan had when first loaded;
+    this shows how much of the book it reports with an outdated status.
+    """
+    f = first_loaded.select("loanid", F.col("status").alias("loaded_status"))
+    last = latest.select("loanid", F.col("status").alias("latest_status"), "amount")
+    return (f.join(last, "loanid").where(~F.col("loaded_status").eqNullSafe(F.col("latest_status")))
+            .groupBy("loaded_status", "latest_status")
+            .agg(F.count(F.lit(1)).cast("long").alias("loans"),
+                 F.sum("amount").cast("decimal(25,2)").alias("latest_amount")))
+
+
 def multiple_loans_per_application(loans: DataFrame) -> DataFrame:
     """Applications carrying two or more loans."""
     return (loans.groupBy("applicationid").agg(

@@ -343,6 +343,12 @@ def outstanding_portfolio_daily(spark, root):
     return analytics.outstanding_portfolio_daily(_l(spark, root).dds("loans"), YEAR_START, YEAR_END)
 
 
+def stale_loan_statuses(spark, root):
+    """Loans the insert-only history shows with an outdated status, per status pair."""
+    lend = _l(spark, root)
+    return analytics.stale_loan_statuses(lend.dds("loans"), lend.latest("loans"))
+
+
 def loan_vintage_status(spark, root):
     return analytics.loan_vintage_status(_l(spark, root).latest("loans"))
 

@@ -446,6 +446,14 @@ SELECT email, clientid, load_dttm FROM (
 WHERE rn = 1
 """
 
+STALE_LOAN_STATUSES = f"""
+SELECT d.status AS loaded_status, l.status AS latest_status, CAST(count(*) AS BIGINT) AS loans,
+       CAST(sum(l.amount) AS DECIMAL(25,2)) AS latest_amount
+FROM dds_loans d JOIN ({LOANS_LATEST_STATUS}) l ON d.loanid = l.loanid
+WHERE d.status IS DISTINCT FROM l.status
+GROUP BY 1, 2
+"""
+
 SOURCE_LOAD_STATUS = " UNION ALL ".join(
     f"SELECT '{t}' AS tablename, load_dttm AS loaddate, 'DONE' AS status, CAST(count(*) AS BIGINT) AS recordcount "
     f"FROM (SELECT DISTINCT * FROM {t}) GROUP BY load_dttm"
@@ -534,6 +542,7 @@ REFERENCE_SQL: dict[str, str] = {
     "multiple_loans_per_application": MULTIPLE_LOANS_PER_APPLICATION,
     "outstanding_portfolio_daily": OUTSTANDING_PORTFOLIO_DAILY,
     "loan_vintage_status": LOAN_VINTAGE_STATUS,
+    "stale_loan_statuses": STALE_LOAN_STATUSES,
     "source_load_status": SOURCE_LOAD_STATUS,
     "source_ready_gate": SOURCE_READY_GATE,
 }
