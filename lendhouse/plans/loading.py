@@ -20,10 +20,11 @@ from __future__ import annotations
 import copy
 import datetime as dt
 import time
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,6 +57,9 @@ ETL_LOG = T.StructType([
 SUMMARY = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType()),
                         T.StructField("open_versions", T.LongType())])
 REFRESH_MARTS = ("applications_monthly", "loans_monthly", "clients_monthly")
+# Feeds grouped by dependency: each level's parents are all in earlier levels.
+LOAD_LEVELS = (("loan_types", "credit_scores", "job_categories"), ("borrowers", "loan_products"),
+               ("applications",), ("loans",))
 ERROR_LIMIT = 500
 
 
@@ -150,7 +154,9 @@ class Warehouse:
             lend = SliceLending(sliced, self._prior_first_valid())
         new = copy.deepcopy(self.state)
         stage_rows, dds_rows, log_rows, persisted = [], [], [], []
-        for name in FEED_ORDER:
+
+        def load_table(name: str):
+            out_stage, out_dds, out_logs = [], [], []
             spec = FEEDS[name]
             try:
                 v = lend.validated(name).where(_batch_col(batches)).distinct()
@@ -159,31 +165,61 @@ class Warehouse:
                 if isinstance(lend, SliceLending):
                     # Children of this table validate against the persisted rows.
                     lend._validated[name] = v
-                counts = {r["load_dttm"]: (r["n"], r["ok"]) for r in v.groupBy("load_dttm").agg(
-                    F.count(F.lit(1)).alias("n"), F.count_if("passed").alias("ok")).collect()}
+                # Per-batch counts are observed while the stage table is written.
+                metrics = ([F.count_if(F.col("load_dttm") == ntz(b)) for b in batches]
+                           + [F.count_if(F.col("passed") & (F.col("load_dttm") == ntz(b))) for b in batches])
+                obs = Observation(f"stage_{name}_{seq}")
+                observed = v.observe(obs, *[c.alias(f"m{i}") for i, c in enumerate(metrics)])
+                entry = self.store.write(observed.where("passed").select(*spec.columns), "stage", name, seq)
+                values = obs.get
+                m = [values[f"m{i}"] for i in range(len(metrics))]
             except SchemaMismatch as e:
-                stage_rows.append((name, 0, 0, 0, "FAILED"))
-                log_rows.append(self._log("stage", name, None, 0, 0, "FAILED", str(e)[:ERROR_LIMIT], None,
-                                          started))
-                continue
+                out_stage.append((name, 0, 0, 0, "FAILED"))
+                out_logs.append(self._log("stage", name, None, 0, 0, "FAILED", str(e)[:ERROR_LIMIT], None, started))
+                return out_stage, out_dds, out_logs, {}
+            k = len(batches)
+            counts = {b: (int(m[i]), int(m[k + i])) for i, b in enumerate(batches) if m[i]}
             extracted = sum(n for n, _ in counts.values())
             loaded = sum(ok for _, ok in counts.values())
             failed = extracted > 0 and loaded == 0
-            stage_rows.append((name, extracted, loaded, extracted - loaded, "FAILED" if failed else "SUCCESS"))
-            staged = v.where("passed").select(*spec.columns)
+            out_stage.append((name, extracted, loaded, extracted - loaded, "FAILED" if failed else "SUCCESS"))
+            updates = {}
             if not failed:
-                new["stage"][name] = self.store.write(staged, "stage", name, seq)
-            rejects = quality.rejects(v, name, spec.key)
+                # A failed table keeps its previous stage table: the new one is not published.
+                updates[("stage", name)] = entry
+            notes = {}
             if extracted > loaded:
-                new["quarantine"].append(self.store.write(rejects, "quarantine", name, seq))
-            notes = {r["load_dttm"]: r["notes"] for r in
-                     quality.join_notes(quality.reject_notes(rejects)).collect()}
+                q_entry = self.store.write(quality.rejects(v, name, spec.key), "quarantine", name, seq)
+                updates[("quarantine", name)] = q_entry
+                notes = {r["load_dttm"]: r["notes"] for r in
+                         quality.join_notes(quality.reject_notes(self.store.read(q_entry))).collect()}
             for b, (n, ok) in sorted(counts.items()):
                 st = "FAILED" if n > 0 and ok == 0 else "SUCCESS"
-                log_rows.append(self._log("stage", name, b, n, ok, st, None, notes.get(b), started))
+                out_logs.append(self._log("stage", name, b, n, ok, st, None, notes.get(b), started))
             if merge:
-                staged_now = self.store.read(new["stage"][name]) if not failed else None
-                dds_rows += self._merge(name, staged_now, counts, new, seq, started, log_rows)
+                staged_now = self.store.read(entry) if not failed else None
+                out_dds += self._merge(name, staged_now, counts, updates, seq, started, out_logs, batches)
+            return out_stage, out_dds, out_logs, updates
+
+        # Tables of one level depend only on earlier levels, so a level loads concurrently.
+        for level in LOAD_LEVELS:
+            with ThreadPoolExecutor(max_workers=len(level)) as pool:
+                results = list(pool.map(load_table, level))
+            for out_stage, out_dds, out_logs, updates in results:
+                stage_rows += out_stage
+                dds_rows += out_dds
+                log_rows += out_logs
+                for (kind, name), entry in updates.items():
+                    if kind == "quarantine":
+                        new["quarantine"].append(entry)
+                    elif kind == "dds_part":
+                        new["dds"][name] = list(new["dds"].get(name, [])) + [entry]
+                    elif kind == "size":
+                        new["sizes"][name] = entry
+                    else:
+                        new[kind][name] = entry
+        order = {n: i for i, n in enumerate(FEED_ORDER)}
+        stage_rows.sort(key=lambda r: order[r[0]])
         ended = dt.datetime.now().replace(microsecond=0)
         duration = Decimal(str(round(time.time() - t0, 2)))
         logs = [r[:10] + (ended, duration) + r[12:] for r in log_rows]
@@ -201,35 +237,40 @@ class Warehouse:
             v.unpersist()
         return stage_rows, dds_rows
 
-    def _merge(self, name, staged, counts, new, seq, started, log_rows) -> list[tuple]:
+    def _merge(self, name, staged, counts, updates, seq, started, log_rows, batches) -> list[tuple]:
         spec = FEEDS[name]
         key = spec.key
         current = self.dds(name)
         extracted = {b: ok for b, (_, ok) in counts.items()}
         if staged is None:
             staged = self.spark.createDataFrame([], spec.schema)
+        k = len(batches)
         if name in HISTORY_TABLES:
             hist, _ = history.merge_scd2(current, staged, key, list(spec.history_attrs))
-            entry = self.store.write(hist, "dds", name, seq)
-            new["dds"][name] = entry
-            written = self.store.read(entry)
-            opened = dict(written.groupBy("valid_from_dttm").count().collect())
-            closed = dict(written.where(F.col("valid_to_dttm") != ntz(OPEN_END))
-                          .groupBy("valid_to_dttm").count().collect())
-            new["sizes"][name] = int(sum(opened.values()))
+            metrics = ([F.count_if(F.col("valid_from_dttm") == ntz(b)) for b in batches]
+                       + [F.count_if(F.col("valid_to_dttm") == ntz(b)) for b in batches] + [F.count(F.lit(1))])
+            entry = self.store.write(hist, "dds", name, seq, metrics=metrics)
+            m = entry.pop("metrics")
+            updates[("dds", name)] = entry
+            opened = {b: m[i] for i, b in enumerate(batches)}
+            closed = {b: m[k + i] for i, b in enumerate(batches)}
+            size = int(m[-1])
         else:
             added = history.merge_insert_only(current, staged, key, spec.columns)
-            entry = self.store.write(added, "dds", name, seq)
-            new["dds"][name] = list(new["dds"].get(name, [])) + [entry]
-            opened = dict(self.store.read(entry).groupBy("load_dttm").count().collect())
+            metrics = [F.count_if(F.col("load_dttm") == ntz(b)) for b in batches] + [F.count(F.lit(1))]
+            entry = self.store.write(added, "dds", name, seq, metrics=metrics)
+            m = entry.pop("metrics")
+            updates[("dds_part", name)] = entry
+            opened = {b: m[i] for i, b in enumerate(batches)}
             closed = {}
-            new["sizes"][name] = int(new["sizes"].get(name, 0)) + int(sum(opened.values()))
+            size = int(self.state["sizes"].get(name, 0)) + int(m[-1])
+        updates[("size", name)] = size
         rows = []
         for b in sorted(extracted):
             ins, cl = int(opened.get(b, 0)), int(closed.get(b, 0))
             rows.append((name, int(extracted[b]), ins, cl, "SUCCESS"))
             log_rows.append(self._log("dds", name, b, int(extracted[b]), ins, "SUCCESS", None, None, started,
-                                      after=new["sizes"][name]))
+                                      after=size))
         return rows
 
     @staticmethod
@@ -368,19 +409,25 @@ def seed_store(wh: Warehouse, feeds: Feeds, through: dt.datetime) -> None:
     seq = wh.state["seq"] + 1
     new = _empty_state()
     persisted = []
-    for name in FEED_ORDER:
+
+    def seed_table(name: str) -> tuple[str, object, int]:
         spec = FEEDS[name]
         # Children validate against this table; keep its validated rows once computed.
         v = lend.validated(name).persist(StorageLevel.MEMORY_AND_DISK)
         lend._validated[name] = v
         persisted.append(v)
         if name in HISTORY_TABLES:
-            df = lend.scd2(name)
-            new["dds"][name] = wh.store.write(df, "dds", name, seq)
-        else:
-            df = history.first_delivery(lend.passing(name), spec.key, spec.columns)
-            new["dds"][name] = [wh.store.write(df, "dds", name, seq)]
-        new["sizes"][name] = wh.store.read(new["dds"][name]).count()
+            entry = wh.store.write(lend.scd2(name), "dds", name, seq, metrics=[F.count(F.lit(1))])
+            return name, entry, int(entry.pop("metrics")[0])
+        df = history.first_delivery(lend.passing(name), spec.key, spec.columns)
+        entry = wh.store.write(df, "dds", name, seq, metrics=[F.count(F.lit(1))])
+        return name, [entry], int(entry.pop("metrics")[0])
+
+    for level in LOAD_LEVELS:
+        with ThreadPoolExecutor(max_workers=len(level)) as pool:
+            for name, entry, size in pool.map(seed_table, level):
+                new["dds"][name] = entry
+                new["sizes"][name] = size
     new["seq"] = seq
     new["last_batch"] = _iso(through)
     wh.store.commit(new)

@@ -83,11 +83,24 @@ class WarehouseStore:
     def new_dir(self, kind: str, name: str, seq: int) -> str:
         return f"{self.root}/{kind}/{name}/{seq:08d}-{uuid.uuid4().hex[:12]}"
 
-    def write(self, df: DataFrame, kind: str, name: str, seq: int) -> dict:
-        """Writes ``df`` to a fresh directory and returns its manifest entry."""
+    def write(self, df: DataFrame, kind: str, name: str, seq: int, metrics: list | None = None) -> dict:
+        """Writes ``df`` to a fresh directory and returns its manifest entry.
+
+        ``metrics`` are aggregate columns observed while the rows are written (no
+        extra pass); their values are returned under ``"metrics"``.
+        """
+        from pyspark.sql import Observation
+
         path = self.new_dir(kind, name, seq)
+        entry = {"path": path, "schema": df.schema.json()}
+        if metrics:
+            obs = Observation(f"{kind}_{name}_{seq}")
+            df.observe(obs, *[m.alias(f"m{i}") for i, m in enumerate(metrics)]) \
+                .write.mode("errorifexists").parquet(path)
+            values = obs.get
+            return {**entry, "metrics": [values[f"m{i}"] for i in range(len(metrics))]}
         df.write.mode("errorifexists").parquet(path)
-        return {"path": path, "schema": df.schema.json()}
+        return entry
 
     def read(self, entry: dict | list[dict] | None) -> DataFrame | None:
         """Reads one manifest entry, or the union of a list of entries (append-only tables)."""
