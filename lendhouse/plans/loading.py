@@ -104,14 +104,27 @@ class Warehouse:
 
     # ---------------------------------------------------------------- reading
     def dds(self, name: str) -> DataFrame | None:
-        return self.store.read(self.state["dds"].get(name))
+        """A detail table as stored; a history is its closed parts plus its open versions."""
+        entry = self.state["dds"].get(name)
+        if entry is None:
+            return None
+        if name in HISTORY_TABLES:
+            return self.store.read(entry["closed"] + [entry["open"]])
+        return self.store.read(entry)
+
+    def open_versions(self, name: str) -> DataFrame | None:
+        entry = self.state["dds"].get(name)
+        return None if entry is None else self.store.read(entry["open"])
 
     def dds_table(self, name: str) -> DataFrame:
         """A detail table as published: insert-only tables without their load stamp."""
         df = self.dds(name)
         if df is None:
-            schema = FEEDS[name].schema
-            df = self.spark.createDataFrame([], schema)
+            spec = FEEDS[name]
+            df = self.spark.createDataFrame([], spec.schema)
+            if name in HISTORY_TABLES:
+                df = df.select(spec.key, *spec.history_attrs, F.col("load_dttm").alias("valid_from_dttm"),
+                               F.col("load_dttm").alias("valid_to_dttm"))
         return df.drop("load_dttm") if name not in HISTORY_TABLES else df
 
     def table(self, kind: str, name: str) -> DataFrame | None:
@@ -246,15 +259,24 @@ class Warehouse:
             staged = self.spark.createDataFrame([], spec.schema)
         k = len(batches)
         if name in HISTORY_TABLES:
-            hist, _ = history.merge_scd2(current, staged, key, list(spec.history_attrs))
+            # Only open versions take part in a merge; closed versions never change
+            # again, so newly closed ones are appended as a part and the open set
+            # is rewritten.
+            merged, _ = history.merge_scd2(self.open_versions(name), staged, key, list(spec.history_attrs))
+            merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
+            is_open = F.col("valid_to_dttm") == ntz(OPEN_END)
             metrics = ([F.count_if(F.col("valid_from_dttm") == ntz(b)) for b in batches]
-                       + [F.count_if(F.col("valid_to_dttm") == ntz(b)) for b in batches] + [F.count(F.lit(1))])
-            entry = self.store.write(hist, "dds", name, seq, metrics=metrics)
-            m = entry.pop("metrics")
-            updates[("dds", name)] = entry
-            opened = {b: m[i] for i, b in enumerate(batches)}
-            closed = {b: m[k + i] for i, b in enumerate(batches)}
-            size = int(m[-1])
+                       + [F.count_if(F.col("valid_to_dttm") == ntz(b)) for b in batches])
+            closed_entry = self.store.write(merged.where(~is_open), "dds", f"{name}/closed", seq, metrics=metrics)
+            open_entry = self.store.write(merged.where(is_open), "dds", f"{name}/open", seq,
+                                          metrics=[F.count_if(F.col("valid_from_dttm") == ntz(b)) for b in batches])
+            merged.unpersist()
+            m_closed, m_open = closed_entry.pop("metrics"), open_entry.pop("metrics")
+            previous = self.state["dds"].get(name) or {"closed": []}
+            updates[("dds", name)] = {"closed": list(previous["closed"]) + [closed_entry], "open": open_entry}
+            opened = {b: m_closed[i] + m_open[i] for i, b in enumerate(batches)}
+            closed = {b: m_closed[k + i] for i, b in enumerate(batches)}
+            size = int(self.state["sizes"].get(name, 0)) + int(sum(opened.values()))
         else:
             added = history.merge_insert_only(current, staged, key, spec.columns)
             metrics = [F.count_if(F.col("load_dttm") == ntz(b)) for b in batches] + [F.count(F.lit(1))]
@@ -417,8 +439,13 @@ def seed_store(wh: Warehouse, feeds: Feeds, through: dt.datetime) -> None:
         lend._validated[name] = v
         persisted.append(v)
         if name in HISTORY_TABLES:
-            entry = wh.store.write(lend.scd2(name), "dds", name, seq, metrics=[F.count(F.lit(1))])
-            return name, entry, int(entry.pop("metrics")[0])
+            hist = lend.scd2(name).persist(StorageLevel.MEMORY_AND_DISK)
+            persisted.append(hist)
+            is_open = F.col("valid_to_dttm") == ntz(OPEN_END)
+            closed = wh.store.write(hist.where(~is_open), "dds", f"{name}/closed", seq, metrics=[F.count(F.lit(1))])
+            opened = wh.store.write(hist.where(is_open), "dds", f"{name}/open", seq, metrics=[F.count(F.lit(1))])
+            size = int(closed.pop("metrics")[0]) + int(opened.pop("metrics")[0])
+            return name, {"closed": [closed], "open": opened}, size
         df = history.first_delivery(lend.passing(name), spec.key, spec.columns)
         entry = wh.store.write(df, "dds", name, seq, metrics=[F.count(F.lit(1))])
         return name, [entry], int(entry.pop("metrics")[0])
