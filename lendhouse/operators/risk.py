@@ -54,10 +54,12 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     return model.transform(features).select("loanid", vector_to_array("probability")[1].alias("risk"))
 
 
-def overdue_risk(features: DataFrame, held_out: F.Column, model_path: str | None = None) -> DataFrame:
-    """Trains on labelled loans outside ``held_out`` and scores every held-out loan."""
+def overdue_risk(features: DataFrame, held_out: F.Column, model_path: str) -> DataFrame:
+    """Trains on labelled loans outside ``held_out``, saves the model and scores every held-out loan.
+
+    Scoring uses the saved model, as any later scoring run does; the in-memory
+    model also carries its training summary, which scoring does not need.
+    """
     train = features.where(~held_out & F.col("label").isNotNull())
-    model = fit(train)
-    if model_path:
-        model.save(model_path)
-    return score(model, features.where(held_out))
+    fit(train).save(model_path)
+    return score(PipelineModel.load(model_path), features.where(held_out))
