@@ -57,6 +57,9 @@ ETL_LOG = T.StructType([
 SUMMARY = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType()),
                         T.StructField("open_versions", T.LongType())])
 REFRESH_MARTS = ("applications_monthly", "loans_monthly", "clients_monthly")
+# Slices of at most this many batches count rows per batch while writing them
+# (one comparison per batch and row); larger slices count with one grouped pass.
+OBSERVE_BATCHES = 8
 # Feeds grouped by dependency: each level's parents are all in earlier levels.
 LOAD_LEVELS = (("loan_types", "credit_scores", "job_categories"), ("borrowers", "loan_products"),
                ("applications",), ("loans",))
@@ -178,14 +181,21 @@ class Warehouse:
                 if isinstance(lend, SliceLending):
                     # Children of this table validate against the persisted rows.
                     lend._validated[name] = v
-                # Per-batch counts are observed while the stage table is written.
-                metrics = ([F.count_if(F.col("load_dttm") == ntz(b)) for b in batches]
-                           + [F.count_if(F.col("passed") & (F.col("load_dttm") == ntz(b))) for b in batches])
-                obs = Observation(f"stage_{name}_{seq}")
-                observed = v.observe(obs, *[c.alias(f"m{i}") for i, c in enumerate(metrics)])
-                entry = self.store.write(observed.where("passed").select(*spec.columns), "stage", name, seq)
-                values = obs.get
-                m = [values[f"m{i}"] for i in range(len(metrics))]
+                if len(batches) <= OBSERVE_BATCHES:
+                    # Per-batch counts are observed while the stage table is written.
+                    metrics = ([F.count_if(F.col("load_dttm") == ntz(b)) for b in batches]
+                               + [F.count_if(F.col("passed") & (F.col("load_dttm") == ntz(b))) for b in batches])
+                    obs = Observation(f"stage_{name}_{seq}")
+                    observed = v.observe(obs, *[c.alias(f"m{i}") for i, c in enumerate(metrics)])
+                    entry = self.store.write(observed.where("passed").select(*spec.columns), "stage", name, seq)
+                    values = obs.get
+                    m = [values[f"m{i}"] for i in range(len(metrics))]
+                else:
+                    grouped = {r[0]: (r[1], r[2]) for r in v.groupBy("load_dttm").agg(
+                        F.count(F.lit(1)), F.count_if("passed")).collect()}
+                    m = ([grouped.get(b, (0, 0))[0] for b in batches]
+                         + [grouped.get(b, (0, 0))[1] for b in batches])
+                    entry = self.store.write(v.where("passed").select(*spec.columns), "stage", name, seq)
             except SchemaMismatch as e:
                 out_stage.append((name, 0, 0, 0, "FAILED"))
                 out_logs.append(self._log("stage", name, None, 0, 0, "FAILED", str(e)[:ERROR_LIMIT], None, started))
@@ -258,6 +268,7 @@ class Warehouse:
         if staged is None:
             staged = self.spark.createDataFrame([], spec.schema)
         k = len(batches)
+        observe = len(batches) <= OBSERVE_BATCHES
         if name in HISTORY_TABLES:
             # Only open versions take part in a merge; closed versions never change
             # again, so newly closed ones are appended as a part and the open set
@@ -265,27 +276,35 @@ class Warehouse:
             merged, _ = history.merge_scd2(self.open_versions(name), staged, key, list(spec.history_attrs))
             merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
             is_open = F.col("valid_to_dttm") == ntz(OPEN_END)
-            metrics = ([F.count_if(F.col("valid_from_dttm") == ntz(b)) for b in batches]
-                       + [F.count_if(F.col("valid_to_dttm") == ntz(b)) for b in batches])
-            closed_entry = self.store.write(merged.where(~is_open), "dds", f"{name}/closed", seq, metrics=metrics)
-            open_entry = self.store.write(merged.where(is_open), "dds", f"{name}/open", seq,
-                                          metrics=[F.count_if(F.col("valid_from_dttm") == ntz(b)) for b in batches])
+            opened_m = [F.count_if(F.col("valid_from_dttm") == ntz(b)) for b in batches] if observe else None
+            closed_m = [F.count_if(F.col("valid_to_dttm") == ntz(b)) for b in batches] if observe else None
+            closed_entry = self.store.write(merged.where(~is_open), "dds", f"{name}/closed", seq,
+                                            metrics=(opened_m + closed_m) if observe else None)
+            open_entry = self.store.write(merged.where(is_open), "dds", f"{name}/open", seq, metrics=opened_m)
+            if observe:
+                m_closed, m_open = closed_entry.pop("metrics"), open_entry.pop("metrics")
+                opened = {b: m_closed[i] + m_open[i] for i, b in enumerate(batches)}
+                closed = {b: m_closed[k + i] for i, b in enumerate(batches)}
+            else:
+                written = self.store.read([closed_entry, open_entry])
+                opened = dict(written.groupBy("valid_from_dttm").count().collect())
+                closed = dict(self.store.read(closed_entry).groupBy("valid_to_dttm").count().collect())
             merged.unpersist()
-            m_closed, m_open = closed_entry.pop("metrics"), open_entry.pop("metrics")
             previous = self.state["dds"].get(name) or {"closed": []}
             updates[("dds", name)] = {"closed": list(previous["closed"]) + [closed_entry], "open": open_entry}
-            opened = {b: m_closed[i] + m_open[i] for i, b in enumerate(batches)}
-            closed = {b: m_closed[k + i] for i, b in enumerate(batches)}
-            size = int(self.state["sizes"].get(name, 0)) + int(sum(opened.values()))
+            size = int(self.state["sizes"].get(name, 0)) + int(sum(opened.get(b, 0) for b in batches))
         else:
             added = history.merge_insert_only(current, staged, key, spec.columns)
-            metrics = [F.count_if(F.col("load_dttm") == ntz(b)) for b in batches] + [F.count(F.lit(1))]
+            metrics = [F.count_if(F.col("load_dttm") == ntz(b)) for b in batches] if observe else None
             entry = self.store.write(added, "dds", name, seq, metrics=metrics)
-            m = entry.pop("metrics")
+            if observe:
+                m = entry.pop("metrics")
+                opened = {b: m[i] for i, b in enumerate(batches)}
+            else:
+                opened = dict(self.store.read(entry).groupBy("load_dttm").count().collect())
             updates[("dds_part", name)] = entry
-            opened = {b: m[i] for i, b in enumerate(batches)}
             closed = {}
-            size = int(self.state["sizes"].get(name, 0)) + int(m[-1])
+            size = int(self.state["sizes"].get(name, 0)) + int(sum(opened.get(b, 0) for b in batches))
         updates[("size", name)] = size
         rows = []
         for b in sorted(extracted):
