@@ -83,6 +83,25 @@ class SliceLending(Lending):
                 .agg(F.min("first_valid_dttm").alias("first_valid_dttm")))
 
 
+class _SlicedFeeds(Feeds):
+    """Feeds restricted to a slice of batches, each read (and checked) on first use."""
+
+    def __init__(self, base: Feeds, batches: list[dt.datetime]):
+        super().__init__({}, None)
+        self._base, self._batches = base, batches
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = self._base[name].where(_batch_col(self._batches))
+        return self._tables[name]
+
+
+def _no_rows(spark: SparkSession, name: str) -> DataFrame:
+    """An empty validated feed: the feed's columns plus ``reason`` and ``passed``."""
+    return (spark.createDataFrame([], FEEDS[name].schema)
+            .withColumn("reason", F.lit(None).cast("string")).withColumn("passed", F.lit(True)))
+
+
 def _empty_state() -> dict:
     return {"seq": 0, "last_batch": None, "batches_loaded": 0, "stage": {}, "dds": {}, "sizes": {},
             "quarantine": [], "etl_logs": [], "marts": {}}
@@ -165,9 +184,7 @@ class Warehouse:
         t0 = time.time()
         seq = self.state["seq"] + 1
         if lend is None:
-            sliced = Feeds({n: self.feeds[n].where(_batch_col(batches)) for n in FEED_ORDER},
-                           self.feeds.load_status)
-            lend = SliceLending(sliced, self._prior_first_valid())
+            lend = SliceLending(_SlicedFeeds(self.feeds, batches), self._prior_first_valid())
         new = copy.deepcopy(self.state)
         stage_rows, dds_rows, log_rows, persisted = [], [], [], []
 
@@ -197,6 +214,8 @@ class Warehouse:
                          + [grouped.get(b, (0, 0))[1] for b in batches])
                     entry = self.store.write(v.where("passed").select(*spec.columns), "stage", name, seq)
             except SchemaMismatch as e:
+                # The table fails; its children validate against the parents already stored.
+                lend._validated[name] = _no_rows(self.spark, name)
                 out_stage.append((name, 0, 0, 0, "FAILED"))
                 out_logs.append(self._log("stage", name, None, 0, 0, "FAILED", str(e)[:ERROR_LIMIT], None, started))
                 return out_stage, out_dds, out_logs, {}

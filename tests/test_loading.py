@@ -97,3 +97,34 @@ def test_dds_load_day_matches_dds_audit_and_replay_is_harmless(spark, sf0001):
     assert all(v[1] == 0 and v[2] == 0 for v in again.values())
     older = loading.dds_load_day(spark, feeds, root, batches[len(batches) // 3 - 1]).collect()
     assert {r.status for r in older} == {"FAILED"}
+
+
+def test_a_feed_with_a_wrong_type_fails_only_its_table(spark, sf0001):
+    import os
+    import shutil
+    import tempfile
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    root = tempfile.mkdtemp(prefix="feeds-bad-")
+    for name in ["credit_scores", "job_categories", "borrowers", "loan_products", "applications", "loans",
+                 "data_load_status"]:
+        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
+    table = pq.read_table(os.path.join(sf0001, "loan_types.parquet"))
+    # Made-up drift for the test: the type name arrives as an integer column.
+    bad = table.set_column(1, "typename", pa.array(list(range(table.num_rows)), pa.int64()))
+    pq.write_table(bad, os.path.join(root, "loan_types.parquet"))
+    feeds = Feeds.read(spark, root)
+    batch = loading.feed_batches(Feeds.read(spark, sf0001))[0]
+    wh = loading.Warehouse(spark, feeds, shared_work_dir(spark, "test-bad-feed"))
+    stage_rows, _ = wh.load_slice([batch])
+    status = {r[0]: r[4] for r in stage_rows}
+    assert status["loan_types"] == "FAILED"
+    # Feeds that do not depend on loan types load; products lose their known types and cascade.
+    assert status["credit_scores"] == status["job_categories"] == status["borrowers"] == "SUCCESS"
+    products = wh.table("quarantine", None).where("table_name = 'loan_products'").select("reason").distinct()
+    assert {r.reason for r in products.collect()} <= {"unknown_loan_type", "empty_name", "rate_out_of_range"}
+    logs = wh.table("etl_logs", None).where("process_name = 'Load loan_types'").collect()
+    assert logs and logs[0].status == "FAILED" and "typename" in logs[0].error_message
+    assert wh.table("stage", "loan_types") is None
