@@ -38,3 +38,21 @@ def test_load_stamp_is_zone_free(spark):
     df = load_stamp(spark.createDataFrame([(1,)], "id int"), dt.datetime(2024, 3, 10, 2, 30))
     assert df.first().load_dttm == dt.datetime(2024, 3, 10, 2, 30)
     assert df.where(df.load_dttm == ntz(dt.datetime(2024, 3, 10, 2, 30))).count() == 1
+
+
+@pytest.mark.parametrize("name", ["applications_monthly", "scd2_borrowers", "repeat_applications_30d",
+                                  "outstanding_portfolio_daily", "dense_borrower_keys"])
+def test_results_do_not_depend_on_partitions_or_time_zone(spark, sf0001, name):
+    from lendhouse.testing import diff_rows
+
+    base = getattr(queries, name)(spark, sf0001).collect()
+    before = (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.session.timeZone"))
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        other = getattr(queries, name)(spark, sf0001).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before[0])
+        spark.conf.set("spark.sql.session.timeZone", before[1])
+    d = diff_rows(base, other)
+    assert not d, d
