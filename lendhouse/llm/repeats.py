@@ -6,13 +6,18 @@ further than ``LENGTH`` bytes; after each pass a suffix that is alone in its
 group leaves, and the groups left after the last pass are exactly the
 repeated strings.
 
-Moving every suffix between machines would take many times the corpus. The
-first pass therefore takes one suffix for each block of strings: a string's
-*anchor* is its 32-byte piece with the smallest hash, equal strings have equal
-anchors at equal places, and some 35 neighbouring strings in a row share one.
-The digits of a block are its anchor and then all its bytes. Blocks that agree
-in both repeat as a whole. Where blocks agree in the anchor only, their
-strings are told apart in a last pass over the single strings.
+Moving every suffix between machines would take many times the corpus, so
+neighbouring suffixes travel together. A string's *anchor* is its 32-byte piece
+with the smallest hash; equal strings have equal anchors at equal places, and
+some 35 neighbouring strings share one and form a block. The first digit is the
+anchor, the second all bytes of the block: blocks that agree in both repeat as
+a whole. Blocks that agree in the anchor only meet once more, with their bytes,
+and their strings are grouped one place after the other.
+
+A short line that stands in very many documents, each time between other words,
+would gather all those places under one anchor. Pieces that are common in a
+sample of the texts are therefore chosen last. This moves work, never results:
+the rule depends on the string alone, so equal strings still agree.
 
 Digits are compared by 64-bit hashes, two for every decision. Copies inside
 one batch of documents are settled before anything is shuffled, so a passage
@@ -36,6 +41,7 @@ PLACES = LENGTH - ANCHOR + 1
 SEGMENT, CHUNK = 1 << 20, 1 << 17
 PLACE_BITS = 21  # a chunk is shorter than CHUNK + SEGMENT bytes
 PLACE_MASK = np.uint64((1 << PLACE_BITS) - 1)
+SAMPLE, SLOT_BITS = 1024, 20
 
 
 class RollingHash:
@@ -102,13 +108,45 @@ def chunk(parts: list[bytes], rows: list[int], offsets: list[int]):
     return np.frombuffer(b"".join(parts), np.uint8), starts, np.array(rows), np.array(offsets)
 
 
-def blocks(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Blocks of neighbouring strings with one anchor: ``anchor`` and ``block`` hashes, text number, start, number of strings."""
+def common_pieces(texts: DataFrame) -> np.ndarray:
+    """Marks the slots (leading hash bits) of pieces found in many of about ``SAMPLE`` different texts."""
+    text = F.col(texts.columns[0])
+    share = texts.count() // SAMPLE + 1
+    schema = pa.schema([("slot", pa.int32()), ("n", pa.int32())])
+
+    def counted(batches: Batches) -> Batches:
+        total = np.zeros(1 << SLOT_BITS, np.int32)
+        for batch in batches:
+            for data, starts, _, _ in chunks(utf8(batch.column(0))):
+                slots = slots_of(rolling(1).every(rolling(1).sums(data), ANCHOR))
+                for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
+                    total[np.unique(slots[a:b])] += 1
+        held = np.flatnonzero(total)
+        yield record_batch(schema, held, total[held])
+
+    drawn = texts.where(F.pmod(F.xxhash64(text), F.lit(share)) == 0).distinct()
+    found = drawn.mapInArrow(counted, "slot int, n int").groupBy("slot").agg(F.sum("n").alias("n")).where(f"n >= {SAMPLE // 64}")
+    common = np.zeros(1 << SLOT_BITS, bool)
+    common[found.toPandas()["slot"].to_numpy(np.int64)] = True
+    return common
+
+
+def slots_of(pieces: np.ndarray) -> np.ndarray:
+    return (pieces >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
+
+
+def blocks(texts: list[bytes], common: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Blocks of neighbouring strings with one anchor.
+
+    Their ``anchor`` and ``block`` hashes, text number, start, number of strings, and
+    where the anchor stands after the start.
+    """
     rolled, found = rolling(1), []
     for data, starts, rows, offsets in chunks(texts):
         sums = rolled.sums(data)
         grams = rolled.every(sums, ANCHOR)
-        least = grams & ~PLACE_MASK | np.arange(len(grams), dtype=np.uint64)
+        least = (grams >> np.uint64(1)) & ~PLACE_MASK | np.arange(len(grams), dtype=np.uint64)
+        least |= common[slots_of(grams)].astype(np.uint64) << np.uint64(63)
         width = 1
         while 2 * width <= PLACES:
             least = np.minimum(least[:-width], least[width:])
@@ -125,33 +163,11 @@ def blocks(texts: list[bytes]) -> tuple[np.ndarray, ...]:
         first, last = first[good], last[good]
         piece = np.searchsorted(starts, first, side="right") - 1
         found.append((grams[anchor[first]], rolled.between(sums, first, last - 1 + LENGTH), rows[piece],
-                      first - starts[piece] + offsets[piece], last - first))
-    return joined(found)
-
-
-def joined(found: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-    kinds = (np.uint64, np.uint64, np.int64, np.int64, np.int64)
+                      first - starts[piece] + offsets[piece], last - first, anchor[first] - first))
+    kinds = (np.uint64, np.uint64, np.int64, np.int64, np.int64, np.int64)
     return tuple(np.concatenate([f[i] for f in found]) if found else np.zeros(0, k) for i, k in enumerate(kinds))
 
 
-def strings(texts: list[bytes], wanted: list[list[tuple[int, int]]]) -> tuple[np.ndarray, ...]:
-    """Single strings that start in the wanted ranges of each text, in the form of :func:`blocks`."""
-    one, two, found = rolling(2), rolling(3), []
-    for data, starts, rows, offsets in chunks(texts):
-        places, piece_of = [], []
-        for piece, (row, offset, start, stop) in enumerate(zip(rows.tolist(), offsets.tolist(), starts[:-1].tolist(), starts[1:].tolist())):
-            for a, n in wanted[row]:
-                low, high = max(a - offset, 0), min(a + n - offset, stop - start - LENGTH + 1)
-                if low < high:
-                    places.append(np.arange(start + low, start + high))
-                    piece_of.append(np.full(high - low, piece))
-        if places:
-            at, piece = np.concatenate(places), np.concatenate(piece_of)
-            found.append((one.between(one.sums(data), at, at + LENGTH), two.between(two.sums(data), at, at + LENGTH),
-                          rows[piece], at - starts[piece] + offsets[piece], np.ones(len(at), np.int64)))
-    return joined(found)
-
-
 def settled(first: np.ndarray, second: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One radix pass for each of two digits over suffixes in corpus order.
 
@@ -171,63 +187,127 @@ def settled(first: np.ndarray, second: np.ndarray, doc: np.ndarray, start: np.nd
     return earliest, repeats, order[new_b & (groups[np.cumsum(new_a) - 1] > 1)] if len(a) else order
 
 
-RECORD = {"anchor": "<u8", "block": "<u8", "id": "<i8", "mark": "<i8", "start": "<i4", "n": "<u1"}
-SHUFFLED = pa.schema([("part", pa.int32()), *((name, pa.binary()) for name in RECORD)])
-MARKS = pa.schema([("id", pa.int64()), ("mark", pa.int64()), ("start", pa.int32()), ("n", pa.int32()), ("open", pa.bool_())])
+BLOCK = {"anchor": "<u8", "block": "<u8", "id": "<i8", "mark": "<i8", "start": "<i4", "n": "<u1", "at": "<u1"}
+#: A block's bytes, placed so that all anchors stand in the same column.
+WIDTH = 2 * PLACES - 2 + ANCHOR
+CONTEXT = {"anchor": "<u8", "id": "<i8", "mark": "<i8", "start": "<i4", "n": "<u1", "at": "<u1", "bytes": f"V{WIDTH}"}
+FOUND = pa.schema([("id", pa.int64()), ("mark", pa.int64()), ("start", pa.int32()), ("n", pa.int32())])
+SETTLED = pa.schema([*FOUND, ("at", pa.int32()), ("anchor", pa.int64())])  # no anchor: a repeat
+
+
+def by_part(columns: tuple[np.ndarray, ...], kinds: dict[str, str], anchor: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Packs rows for the shuffle: one row for each part, which the anchor's leading bits give."""
+    part = (anchor >> np.uint64(32)).astype(np.int64) * parts >> 32
+    order = np.argsort(part, kind="stable")
+    columns = tuple(c[order] for c in columns)
+    ends = np.cumsum(np.bincount(part, minlength=parts))
+    held = np.flatnonzero(np.diff(ends, prepend=0))
+    slices = [[c[ends[p - 1] if p else 0:ends[p]].astype(kind).tobytes() for p in held.tolist()]
+              for c, kind in zip(columns, kinds.values(), strict=True)]
+    return record_batch(pa.schema([("part", pa.int32()), *((name, pa.binary()) for name in kinds)]), held, *slices)
+
+
+def unpacked(batches: Batches, kinds: dict[str, str]) -> Iterator[tuple[np.ndarray, ...]]:
+    for batch in batches:
+        for values in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
+            yield tuple(np.frombuffer(v, kind) for v, kind in zip(values, kinds.values(), strict=True))
 
 
 def dealt(ids: np.ndarray, marks: np.ndarray, found: tuple[np.ndarray, ...], parts: int) -> Batches:
-    """Settles repeats inside a batch; what is left goes to the part given by its most significant digit.
+    """Settles repeats inside a batch; the other blocks go to the part given by their most significant digit.
 
-    Settled repeats travel along, to the part after which they are marked, as records with no strings of their own.
+    Settled repeats travel along as records without hashes.
     """
-    anchor, block, row, start, n = found
+    anchor, block, row, start, n, at = found
     doc = np.unique(np.stack((ids, marks), axis=1), axis=0, return_inverse=True)[1].ravel() if len(ids) else ids
     order = np.lexsort((start, doc[row]))
-    anchor, block, row, start, n = (x[order] for x in (anchor, block, row, start, n))
+    anchor, block, row, start, n, at = (x[order] for x in (anchor, block, row, start, n, at))
     earliest, repeats, _ = settled(anchor, block, doc[row], start)
     for chosen, is_repeat in ((np.sort(earliest), False), (repeats, True)):
-        part = (anchor[chosen] >> np.uint64(32)).astype(np.int64) * parts >> 32
-        chosen = chosen[np.argsort(part, kind="stable")]
-        ends = np.cumsum(np.bincount(part, minlength=parts))
-        columns = (anchor[chosen], block[chosen], ids[row[chosen]], marks[row[chosen]], start[chosen], n[chosen])
-        if is_repeat:
-            columns = (columns[0][:0], columns[1][:0], *columns[2:])
-        held = np.flatnonzero(np.diff(ends, prepend=0))
-        slices = [[c[ends[p - 1] if p else 0:ends[p]].astype(kind).tobytes() for p in held.tolist()]
-                  for c, kind in zip(columns, RECORD.values(), strict=True)]
-        yield record_batch(SHUFFLED, held, *slices)
-
-
-def settle_part(batches: Batches) -> Batches:
-    """Settles one part: rows for repeats, and for blocks that share only their anchor (``open``)."""
+        hashes = (np.zeros(len(chosen), "V0"),) * 2 if is_repeat else (anchor[chosen], block[chosen])
+        kinds = BLOCK | ({"anchor": "V0", "block": "V0"} if is_repeat else {})
+        yield by_part((*hashes, ids[row[chosen]], marks[row[chosen]], start[chosen], n[chosen], at[chosen]), kinds,
+                      anchor[chosen], parts)
+
+
+def settle_blocks(batches: Batches) -> Batches:
+    """Settles one part: rows for blocks that repeat, and for the first of those that share only their anchor."""
     held: list[tuple[np.ndarray, ...]] = []
-    for batch in batches:
-        for values in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
-            record = tuple(np.frombuffer(v, kind) for v, kind in zip(values, RECORD.values(), strict=True))
-            if len(record[0]):
-                held.append(record)
-            else:
-                yield record_batch(MARKS, *record[2:5], record[5].astype(np.int32), np.zeros(len(record[2]), bool))
+    for record in unpacked(batches, BLOCK):
+        if len(record[0]):
+            held.append(record)
+        else:
+            _, _, ids, marks, start, n, at = record
+            yield record_batch(SETTLED, ids, marks, start, n.astype(np.int32), at.astype(np.int32), pa.nulls(len(ids), pa.int64()))
     if held:
-        anchor, block, ids, marks, start, n = (np.concatenate(c) for c in zip(*held, strict=True))
+        anchor, block, ids, marks, start, n, at = (np.concatenate(c) for c in zip(*held, strict=True))
         held.clear()
         # Suffixes alone after the first digit leave.
         order = np.argsort(anchor, kind="stable")
         same = anchor[order][1:] == anchor[order][:-1]
         stay = order[np.concatenate((same, [False])) | np.concatenate(([False], same))]
         stay = stay[np.lexsort((start[stay], marks[stay], ids[stay]))]
-        anchor, block, ids, marks, start, n = (x[stay] for x in (anchor, block, ids, marks, start, n))
+        anchor, block, ids, marks, start, n, at = (x[stay] for x in (anchor, block, ids, marks, start, n, at))
         doc = np.cumsum(np.concatenate(([0], (np.diff(ids) != 0) | (np.diff(marks) != 0))))[:len(ids)]
         _, repeats, open_ = settled(anchor, block, doc, start)
         for chosen, is_open in ((repeats, False), (open_, True)):
-            yield record_batch(MARKS, ids[chosen], marks[chosen], start[chosen], n[chosen].astype(np.int32),
-                               np.full(len(chosen), is_open))
+            anchors = pa.array(anchor[chosen].view(np.int64)) if is_open else pa.nulls(len(chosen), pa.int64())
+            yield record_batch(SETTLED, ids[chosen], marks[chosen], start[chosen], n[chosen].astype(np.int32),
+                               at[chosen].astype(np.int32), anchors)
+
 
+def contexts(ids: np.ndarray, marks: np.ndarray, texts: list[bytes], wanted: pa.ListArray, parts: int) -> pa.RecordBatch:
+    """The bytes of the wanted blocks of each text, for the part of their anchor."""
+    fields = [wanted.values.field(f).to_numpy() for f in ("start", "n", "at", "anchor")]
+    start, n, at, anchor = (f[wanted.offsets[0].as_py():wanted.offsets[-1].as_py()] for f in fields)
+    row = np.repeat(np.arange(len(texts)), np.diff(wanted.offsets.to_numpy()))
+    left = PLACES - 1 - at
+    filled = [(bytes(before) + texts[r][s:s + size]).ljust(WIDTH, b"\0")
+              for r, s, size, before in zip(row.tolist(), start.tolist(), (n - 1 + LENGTH).tolist(), left.tolist(), strict=True)]
+    anchor = anchor.view(np.uint64)
+    return by_part((anchor, ids[row], marks[row], start, n, at, np.frombuffer(b"".join(filled), f"V{WIDTH}")), CONTEXT, anchor, parts)
 
-def found_repeats(dealt_out: DataFrame, parts: int) -> DataFrame:
-    schema = "id bigint, mark bigint, start int, n int, open boolean"
-    return dealt_out.repartitionById(parts, F.col("part")).mapInArrow(settle_part, schema)
+
+def settle_strings(batches: Batches) -> Batches:
+    """Finds the strings that also start in an earlier block with the same anchor.
+
+    Equal strings hold the anchor at the same place. One such place is taken after
+    the other, with one running hash for each block, so memory stays at a few
+    hundred bytes for each.
+    """
+    held = list(unpacked(batches, CONTEXT))
+    if not held:
+        return
+    anchor, ids, marks, start, n, at, data = (np.concatenate(c) for c in zip(*held, strict=True))
+    held.clear()
+    order = np.lexsort((start, marks, ids, anchor))
+    anchor, ids, marks, start, n, at = (x[order] for x in (anchor, ids, marks, start, n.astype(np.int32), at.astype(np.int32)))
+    data = np.ascontiguousarray(data[order].view(np.uint8).reshape(-1, WIDTH).T)
+    group = np.cumsum(np.concatenate(([0], anchor[1:] != anchor[:-1])))
+    rolled = rolling(2)
+    term = lambda column: rolled.values[data[column]] * rolled.powers[column]
+    total = np.zeros(len(anchor), np.uint64)
+    for column in range(LENGTH):
+        total += term(column)
+    repeated = np.zeros((len(anchor), PLACES + 1), bool)
+    for first in range(PLACES):
+        place = at - (PLACES - 1 - first)  # of the string in its block
+        some = np.flatnonzero((place >= 0) & (place < n))
+        digit = mixed(total[some] * rolled.inverse[first])
+        order = np.lexsort((digit, group[some]))
+        later = order[1:][(digit[order][1:] == digit[order][:-1]) & (group[some][order][1:] == group[some][order][:-1])]
+        repeated[some[later], place[some[later]]] = True
+        if first + 1 < PLACES:
+            total += term(first + LENGTH) - term(first)
+    # Neighbouring strings are returned as one run.
+    edges = np.flatnonzero(np.diff(repeated.ravel(), prepend=False)).reshape(-1, 2)
+    row, place = np.divmod(edges[:, 0], PLACES + 1)
+    yield record_batch(FOUND, ids[row], marks[row], (start[row] + place).astype(np.int32), (edges[:, 1] - edges[:, 0]).astype(np.int32))
+
+
+def in_parts(packed: DataFrame, parts: int, settle, schema: pa.Schema) -> DataFrame:
+    names = {pa.int64(): "bigint", pa.int32(): "int"}
+    return packed.repartitionById(parts, F.col("part")).mapInArrow(settle, ", ".join(f"{f.name} {names[f.type]}" for f in schema))
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep_text: bool = False) -> DataFrame:
@@ -246,17 +326,17 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     whole = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(-(1 << 63)).cast("bigint")).alias("id"),
                         F.xxhash64(text).alias("mark"), text.alias("text"))
-    shuffled = "part int, " + ", ".join(f"{name} binary" for name in RECORD)
+    common = common_pieces(whole.select("text"))
+    packed = lambda kinds: "part int, " + ", ".join(f"{name} binary" for name in kinds)
     longs = lambda column: np.array(column.to_pylist(), np.int64)
 
     def deal_blocks(batches: Batches) -> Batches:
         for batch in batches:
-            yield from dealt(longs(batch.column(0)), longs(batch.column(1)), blocks(utf8(batch.column(2))), parts)
+            yield from dealt(longs(batch.column(0)), longs(batch.column(1)), blocks(utf8(batch.column(2)), common), parts)
 
-    def deal_strings(batches: Batches) -> Batches:
+    def deal_contexts(batches: Batches) -> Batches:
         for batch in batches:
-            wanted = [[(r["start"], r["n"]) for r in w] for w in batch.column(3).to_pylist()]
-            yield from dealt(longs(batch.column(0)), longs(batch.column(1)), strings(utf8(batch.column(2)), wanted), parts)
+            yield contexts(longs(batch.column(0)), longs(batch.column(1)), utf8(batch.column(2)), batch.column(3), parts)
 
     def cut(batches: Batches) -> Batches:
         for batch in batches:
@@ -267,11 +347,12 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     result = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
                         ("kept_sha256", pa.string()), ("kept", pa.binary())])
-    marks = saved(found_repeats(whole.mapInArrow(deal_blocks, shuffled), parts), "repeats")
-    listed = F.collect_list(F.struct("start", "n"))
-    contested = marks.where("open").groupBy("id", "mark").agg(listed.alias("wanted"))
-    single = found_repeats(whole.join(contested, ["id", "mark"]).mapInArrow(deal_strings, shuffled), parts)
-    spans = marks.unionByName(single).where("not open").groupBy("id", "mark").agg(listed.alias("spans"))
+    found = saved(in_parts(whole.mapInArrow(deal_blocks, packed(BLOCK)), parts, settle_blocks, SETTLED), "repeats")
+    contested = (found.where("anchor is not null").groupBy("id", "mark")
+                 .agg(F.collect_list(F.struct("start", "n", "at", "anchor")).alias("wanted")))
+    strings = in_parts(whole.join(contested, ["id", "mark"]).mapInArrow(deal_contexts, packed(CONTEXT)), parts, settle_strings, FOUND)
+    spans = (found.where("anchor is null").select("id", "mark", "start", "n").unionByName(strings).groupBy("id", "mark")
+             .agg(F.collect_list(F.struct("start", "n")).alias("spans")))
     kept = (whole.join(spans, ["id", "mark"], "left")
             .mapInArrow(cut, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"))
     own_id = F.when(F.col("id") != -(1 << 63), F.col("id")).alias(id_col)
