@@ -196,8 +196,11 @@ SETTLED = pa.schema([*FOUND, ("at", pa.int32()), ("anchor", pa.int64())])  # no
 
 
 def by_part(columns: tuple[np.ndarray, ...], kinds: dict[str, str], anchor: np.ndarray, parts: int) -> pa.RecordBatch:
-    """Packs rows for the shuffle: one row for each part, which the anchor's leading bits give."""
-    part = (anchor >> np.uint64(32)).astype(np.int64) * parts >> 32
+    """Packs rows for the shuffle: one row for each part, which the anchor gives.
+
+    Anchors are the smallest of many hashes, so they are hashed again to spread evenly.
+    """
+    part = (mixed(anchor.copy()) >> np.uint64(32)).astype(np.int64) * parts >> 32
     order = np.argsort(part, kind="stable")
     columns = tuple(c[order] for c in columns)
     ends = np.cumsum(np.bincount(part, minlength=parts))
