@@ -284,6 +284,9 @@ def settle_strings(batches: Batches) -> Batches:
     anchor, ids, marks, start, n, at, data = (np.concatenate(c) for c in zip(*held, strict=True))
     held.clear()
     order = np.lexsort((start, marks, ids, anchor))
+    # A row given twice sends its blocks twice.
+    new = np.any([x[order][1:] != x[order][:-1] for x in (anchor, ids, marks, start)], axis=0)
+    order = order[np.concatenate(([True], new))]
     anchor, ids, marks, start, n, at = (x[order] for x in (anchor, ids, marks, start, n.astype(np.int32), at.astype(np.int32)))
     data = np.ascontiguousarray(data[order].view(np.uint8).reshape(-1, WIDTH).T)
     group = np.cumsum(np.concatenate(([0], anchor[1:] != anchor[:-1])))
