@@ -10,6 +10,7 @@ leaves no half-written shard behind.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from functools import lru_cache
@@ -89,22 +90,38 @@ class Encoder:
 
     Such a tokenizer never joins characters across a single space that follows a
     word, so a text's ids are those of its space-separated pieces in order. Pieces
-    repeat, and each is encoded once while it stays among the remembered ones.
-    Texts with loose white space are encoded in one go.
+    repeat, and each is encoded once while it stays among the remembered ones. New
+    ones are encoded together, one to a line, and told apart by the id of the
+    line break. Texts with loose white space are encoded in one go.
     """
 
     def __init__(self, path: str):
+        # Each Spark task has one core: threads of the tokenizer would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # special strings inside a text are ordinary text
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
 
     def ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.dtype).tobytes() for e in found]
 
+    def remember(self, pieces: list[str]) -> None:
+        """Encodes pieces, each with the space before it."""
+        lines = [p for p in pieces if p.split() == [p]]  # the others hold white space
+        ids = np.frombuffer(self.ids(["".join([f" {p}\n" for p in lines])])[0], self.dtype)
+        ends = np.flatnonzero(ids == self.line_break[0]) if len(self.line_break) == 1 else []
+        if len(ends) == len(lines):
+            data, ends = ids.tobytes(), (np.asarray(ends, np.int64) * self.dtype.itemsize).tolist()
+            starts = [0, *[e + self.dtype.itemsize for e in ends]]
+            self.known.update(zip(lines, [data[a:b] for a, b in zip(starts, ends)]))
+        rest = [p for p in pieces if p not in self.known]
+        self.known.update(zip(rest, self.ids([" " + p for p in rest]), strict=True))
+
     def encode(self, text: str) -> bytes:
         """The ids of one text as little-endian integers of ``dtype``."""
         if LOOSE_SPACE.search(text):
@@ -115,7 +132,7 @@ class Encoder:
             if len(self.known) + len(new) > KNOWN_PIECES:
                 self.known.clear()
                 new = list(set(pieces))
-            self.known.update(zip(new, self.ids([" " + p for p in new]), strict=True))
+            self.remember(new)
         return b"".join([self.ids([first])[0], *map(self.known.__getitem__, pieces)])
 
 
