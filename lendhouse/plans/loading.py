@@ -21,10 +21,12 @@ import copy
 import datetime as dt
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from decimal import Decimal
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,15 +59,16 @@ ETL_LOG = T.StructType([
 SUMMARY = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType()),
                         T.StructField("open_versions", T.LongType())])
 REFRESH_MARTS = ("applications_monthly", "loans_monthly", "clients_monthly")
-# Slices of at most this many batches count rows per batch while writing them
-# (one comparison per batch and row); larger slices count with one grouped pass.
-OBSERVE_BATCHES = 8
 # Feeds grouped by dependency: each level's parents are all in earlier levels.
 LOAD_LEVELS = (("loan_types", "credit_scores", "job_categories"), ("borrowers", "loan_products"),
                ("applications",), ("loans",))
 ERROR_LIMIT = 500
 
 
+class StaleSlice(ValueError):
+    """A table already holds a newer batch than the one to load."""
+
+
 class SliceLending(Lending):
     """Validation of a slice: parents are known from the store or from the slice itself."""
 
@@ -103,7 +106,7 @@ def _no_rows(spark: SparkSession, name: str) -> DataFrame:
 
 
 def _empty_state() -> dict:
-    return {"seq": 0, "last_batch": None, "batches_loaded": 0, "stage": {}, "dds": {}, "sizes": {},
+    return {"seq": 0, "last_batch": None, "newest": {}, "batches_loaded": 0, "stage": {}, "dds": {}, "sizes": {},
             "quarantine": [], "etl_logs": [], "marts": {}}
 
 
@@ -172,16 +175,12 @@ class Warehouse:
         """Stages and (optionally) merges one slice; commits it. Returns result rows.
 
         ``lend`` decides which parents are known; by default they come from the
-        committed store and the slice. Slices older than the newest merged batch
-        are refused: nothing is written and every table reports FAILED.
+        committed store and the slice. A table that already holds a newer batch
+        refuses the slice: it stays as it is and reports FAILED. So does a table
+        whose feed cannot be read; the error goes to the log. Loading a slice again
+        replaces its rejects and adds nothing to the detail store.
         """
         batches = sorted(batches)
-        last = self.state["last_batch"]
-        if merge and last is not None and _iso(batches[0]) < last:
-            refused = [(n, 0, 0, 0, "FAILED") for n in FEED_ORDER]
-            return [(n, 0, 0, 0, "FAILED") for n in FEED_ORDER], refused
-        started = dt.datetime.now().replace(microsecond=0)
-        t0 = time.time()
         seq = self.state["seq"] + 1
         if lend is None:
             lend = SliceLending(_SlicedFeeds(self.feeds, batches), self._prior_first_valid())
@@ -191,56 +190,52 @@ class Warehouse:
         def load_table(name: str):
             out_stage, out_dds, out_logs = [], [], []
             spec = FEEDS[name]
+            clock = time.time()
+            newest = self.state["newest"].get(name)
             try:
+                if merge and newest is not None and _iso(batches[0]) < newest:
+                    raise StaleSlice(f"{name} already holds the batch of {newest}")
                 v = lend.validated(name).where(_batch_col(batches)).distinct()
                 v = v.persist(StorageLevel.MEMORY_AND_DISK)
                 persisted.append(v)
                 if isinstance(lend, SliceLending):
                     # Children of this table validate against the persisted rows.
                     lend._validated[name] = v
-                if len(batches) <= OBSERVE_BATCHES:
-                    # Per-batch counts are observed while the stage table is written.
-                    metrics = ([F.count_if(F.col("load_dttm") == ntz(b)) for b in batches]
-                               + [F.count_if(F.col("passed") & (F.col("load_dttm") == ntz(b))) for b in batches])
-                    obs = Observation(f"stage_{name}_{seq}")
-                    observed = v.observe(obs, *[c.alias(f"m{i}") for i, c in enumerate(metrics)])
-                    entry = self.store.write(observed.where("passed").select(*spec.columns), "stage", name, seq)
-                    values = obs.get
-                    m = [values[f"m{i}"] for i in range(len(metrics))]
-                else:
-                    grouped = {r[0]: (r[1], r[2]) for r in v.groupBy("load_dttm").agg(
-                        F.count(F.lit(1)), F.count_if("passed")).collect()}
-                    m = ([grouped.get(b, (0, 0))[0] for b in batches]
-                         + [grouped.get(b, (0, 0))[1] for b in batches])
-                    entry = self.store.write(v.where("passed").select(*spec.columns), "stage", name, seq)
-            except SchemaMismatch as e:
+                grouped = {r[0]: (r[1], r[2]) for r in v.groupBy("load_dttm").agg(
+                    F.count(F.lit(1)), F.count_if("passed")).collect()}
+                counts = {b: grouped.get(b, (0, 0)) for b in batches}
+                # Stage holds one batch: the newest that did not fail.
+                fine = [b for b, (n, ok) in counts.items() if ok or not n]
+                passing = v.where("passed").select(*spec.columns)
+                entry = self.store.write(passing.where(_batch_col(fine[-1:])), "stage", name, seq) if fine else None
+            except (SchemaMismatch, StaleSlice, PySparkException) as e:
                 # The table fails; its children validate against the parents already stored.
                 lend._validated[name] = _no_rows(self.spark, name)
                 out_stage.append((name, 0, 0, 0, "FAILED"))
-                out_logs.append(self._log("stage", name, None, 0, 0, "FAILED", str(e)[:ERROR_LIMIT], None, started))
+                out_dds += [(name, 0, 0, 0, "FAILED")] * merge
+                out_logs.append(self._log("stage", name, batches[-1], 0, 0, "FAILED", str(e)[:ERROR_LIMIT], None, clock))
                 return out_stage, out_dds, out_logs, {}
-            k = len(batches)
-            counts = {b: (int(m[i]), int(m[k + i])) for i, b in enumerate(batches) if m[i]}
             extracted = sum(n for n, _ in counts.values())
             loaded = sum(ok for _, ok in counts.values())
             failed = extracted > 0 and loaded == 0
             out_stage.append((name, extracted, loaded, extracted - loaded, "FAILED" if failed else "SUCCESS"))
-            updates = {}
-            if not failed:
-                # A failed table keeps its previous stage table: the new one is not published.
-                updates[("stage", name)] = entry
+            # A failed table keeps its previous stage table.
+            updates = {("stage", name): entry} if fine else {}
             notes = {}
+            updates[("quarantine", name)] = self._other_rejects(name, batches, seq)
             if extracted > loaded:
                 q_entry = self.store.write(quality.rejects(v, name, spec.key), "quarantine", name, seq)
-                updates[("quarantine", name)] = q_entry
+                updates[("quarantine", name)].append({**q_entry, "table": name, "batches": [_iso(b) for b in batches]})
                 notes = {r["load_dttm"]: r["notes"] for r in
                          quality.join_notes(quality.reject_notes(self.store.read(q_entry))).collect()}
             for b, (n, ok) in sorted(counts.items()):
                 st = "FAILED" if n > 0 and ok == 0 else "SUCCESS"
-                out_logs.append(self._log("stage", name, b, n, ok, st, None, notes.get(b), started))
+                out_logs.append(self._log("stage", name, b, n, ok, st, None, notes.get(b), clock))
             if merge:
-                staged_now = self.store.read(entry) if not failed else None
-                out_dds += self._merge(name, staged_now, counts, updates, seq, started, out_logs, batches)
+                out_dds += self._merge(name, passing, counts, updates, seq, out_logs)
+                delivered = [_iso(b) for b, (n, _) in counts.items() if n]
+                if delivered:
+                    updates[("newest", name)] = delivered[-1]
             return out_stage, out_dds, out_logs, updates
 
         # Tables of one level depend only on earlier levels, so a level loads concurrently.
@@ -253,7 +248,7 @@ class Warehouse:
                 log_rows += out_logs
                 for (kind, name), entry in updates.items():
                     if kind == "quarantine":
-                        new["quarantine"].append(entry)
+                        new["quarantine"] = [e for e in new["quarantine"] if e["table"] != name] + entry
                     elif kind == "dds_part":
                         new["dds"][name] = list(new["dds"].get(name, [])) + [entry]
                     elif kind == "size":
@@ -262,16 +257,10 @@ class Warehouse:
                         new[kind][name] = entry
         order = {n: i for i, n in enumerate(FEED_ORDER)}
         stage_rows.sort(key=lambda r: order[r[0]])
-        ended = dt.datetime.now().replace(microsecond=0)
-        duration = Decimal(str(round(time.time() - t0, 2)))
-        logs = [r[:10] + (ended, duration) + r[12:] for r in log_rows]
-        if logs:
-            frame = self.spark.createDataFrame(logs, ETL_LOG).withColumn(
-                "log_id", F.xxhash64("process_name", "load_timestamp", "load_dttm"))
-            new["etl_logs"].append(self.store.write(frame, "etl_logs", "etl_logs", seq))
+        new["etl_logs"].append(self._write_logs(log_rows, seq))
         new["seq"] = seq
         if merge:
-            new["last_batch"] = _iso(batches[-1])
+            new["last_batch"] = max(_iso(batches[-1]), self.state["last_batch"] or "")
             new["batches_loaded"] = self.state.get("batches_loaded", 0) + len(batches)
         self.store.commit(new)
         self.state = new
@@ -279,70 +268,80 @@ class Warehouse:
             v.unpersist()
         return stage_rows, dds_rows
 
-    def _merge(self, name, staged, counts, updates, seq, started, log_rows, batches) -> list[tuple]:
+    def _other_rejects(self, name: str, batches: list[dt.datetime], seq: int) -> list[dict]:
+        """The table's stored rejects of all batches but these."""
+        loaded, kept = {_iso(b) for b in batches}, []
+        for i, entry in enumerate(e for e in self.state["quarantine"] if e["table"] == name):
+            rest = [b for b in entry["batches"] if b not in loaded]
+            if len(rest) == len(entry["batches"]):
+                kept.append(entry)
+            elif rest:
+                others = self.store.read(entry).where(~_batch_col(batches))
+                kept.append({**self.store.write(others, "quarantine", f"{name}-{i}", seq), "table": name, "batches": rest})
+        return kept
+
+    def _merge(self, name, staged, counts, updates, seq, log_rows) -> list[tuple]:
         spec = FEEDS[name]
-        key = spec.key
-        current = self.dds(name)
-        extracted = {b: ok for b, (_, ok) in counts.items()}
-        if staged is None:
-            staged = self.spark.createDataFrame([], spec.schema)
-        k = len(batches)
-        observe = len(batches) <= OBSERVE_BATCHES
+        key, clock = spec.key, time.time()
         if name in HISTORY_TABLES:
             # Only open versions take part in a merge; closed versions never change
             # again, so newly closed ones are appended as a part and the open set
             # is rewritten.
-            merged, _ = history.merge_scd2(self.open_versions(name), staged, key, list(spec.history_attrs))
+            before = self.open_versions(name)
+            merged, _ = history.merge_scd2(before, staged, key, list(spec.history_attrs))
             merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
             is_open = F.col("valid_to_dttm") == ntz(OPEN_END)
-            opened_m = [F.count_if(F.col("valid_from_dttm") == ntz(b)) for b in batches] if observe else None
-            closed_m = [F.count_if(F.col("valid_to_dttm") == ntz(b)) for b in batches] if observe else None
-            closed_entry = self.store.write(merged.where(~is_open), "dds", f"{name}/closed", seq,
-                                            metrics=(opened_m + closed_m) if observe else None)
-            open_entry = self.store.write(merged.where(is_open), "dds", f"{name}/open", seq, metrics=opened_m)
-            if observe:
-                m_closed, m_open = closed_entry.pop("metrics"), open_entry.pop("metrics")
-                opened = {b: m_closed[i] + m_open[i] for i, b in enumerate(batches)}
-                closed = {b: m_closed[k + i] for i, b in enumerate(batches)}
-            else:
-                written = self.store.read([closed_entry, open_entry])
-                opened = dict(written.groupBy("valid_from_dttm").count().collect())
-                closed = dict(self.store.read(closed_entry).groupBy("valid_to_dttm").count().collect())
+            closed_entry = self.store.write(merged.where(~is_open), "dds", f"{name}/closed", seq)
+            open_entry = self.store.write(merged.where(is_open), "dds", f"{name}/open", seq)
             merged.unpersist()
+            per_batch = lambda df, column: dict(df.where(F.col(column).isin([ntz(b) for b in counts])).groupBy(column).count().collect())
+            opened = per_batch(self.store.read([closed_entry, open_entry]), "valid_from_dttm")
+            closed = per_batch(self.store.read(closed_entry), "valid_to_dttm")
+            # Versions that an earlier load of the same batch opened are not new.
+            for b, n in (per_batch(before, "valid_from_dttm") if before is not None else {}).items():
+                opened[b] = opened.get(b, 0) - n
             previous = self.state["dds"].get(name) or {"closed": []}
             updates[("dds", name)] = {"closed": list(previous["closed"]) + [closed_entry], "open": open_entry}
-            size = int(self.state["sizes"].get(name, 0)) + int(sum(opened.get(b, 0) for b in batches))
         else:
-            added = history.merge_insert_only(current, staged, key, spec.columns)
-            metrics = [F.count_if(F.col("load_dttm") == ntz(b)) for b in batches] if observe else None
-            entry = self.store.write(added, "dds", name, seq, metrics=metrics)
-            if observe:
-                m = entry.pop("metrics")
-                opened = {b: m[i] for i, b in enumerate(batches)}
-            else:
-                opened = dict(self.store.read(entry).groupBy("load_dttm").count().collect())
+            added = history.merge_insert_only(self.dds(name), staged, key, spec.columns)
+            entry = self.store.write(added, "dds", name, seq)
+            opened = dict(self.store.read(entry).groupBy("load_dttm").count().collect())
             updates[("dds_part", name)] = entry
             closed = {}
-            size = int(self.state["sizes"].get(name, 0)) + int(sum(opened.get(b, 0) for b in batches))
+        size = int(self.state["sizes"].get(name, 0)) + sum(opened.values())
         updates[("size", name)] = size
         rows = []
-        for b in sorted(extracted):
-            ins, cl = int(opened.get(b, 0)), int(closed.get(b, 0))
-            rows.append((name, int(extracted[b]), ins, cl, "SUCCESS"))
-            log_rows.append(self._log("dds", name, b, int(extracted[b]), ins, "SUCCESS", None, None, started,
-                                      after=size))
+        for b, (_, ok) in sorted(counts.items()):
+            rows.append((name, ok, opened.get(b, 0), closed.get(b, 0), "SUCCESS"))
+            log_rows.append(self._log("dds", name, b, ok, opened.get(b, 0), "SUCCESS", None, None, clock, after=size))
         return rows
 
     @staticmethod
-    def _log(layer, name, batch, extracted, loaded, status, error, notes, started, after=None):
+    def _log(layer, name, batch, extracted, loaded, status, error, notes, clock, after=None):
+        """One log row; ``clock`` is when the table's load began, and it ends now."""
         if layer == "stage":
             process, src_db, dst_db = f"Load {name}", "source", "stage"
         else:
             process, src_db, dst_db = f"load_{name}", "stage", "dds"
         # Stage holds exactly the loaded rows; the detail table's size is tracked per commit.
         rows_after = loaded if after is None else after
-        return (0, process, src_db, name, dst_db, name, extracted, loaded, rows_after, started, None, None,
-                status, error, notes, batch)
+        started, ended = (dt.datetime.fromtimestamp(int(t)) for t in (clock, time.time()))
+        return (0, process, src_db, name, dst_db, name, extracted, loaded, rows_after, started, ended,
+                Decimal(str(round(time.time() - clock, 2))), status, error, notes, batch)
+
+    def _write_logs(self, rows: list[tuple], seq: int) -> dict:
+        frame = self.spark.createDataFrame(rows, ETL_LOG).withColumn(
+            "log_id", F.xxhash64("process_name", "load_timestamp", "load_dttm"))
+        return self.store.write(frame, "etl_logs", "etl_logs", seq)
+
+    def log_blocked(self, batch: dt.datetime, blocking: list[str]) -> None:
+        """Logs that the sources of a batch's day were not ready, naming the tables that block it."""
+        new = copy.deepcopy(self.state)
+        new["seq"] += 1
+        rows = [self._log("stage", name, batch, 0, 0, "BLOCKED", None, "source not ready", time.time()) for name in blocking]
+        new["etl_logs"].append(self._write_logs(rows, new["seq"]))
+        self.store.commit(new)
+        self.state = new
 
     # ------------------------------------------------------------------ marts
     def rebuild_marts(self, as_of=DEFAULT_AS_OF) -> None:
@@ -384,7 +383,12 @@ class Warehouse:
 
 def feed_batches(feeds: Feeds) -> list[dt.datetime]:
     """Distinct batch stamps over the seven feeds, in time order (one per delivery day)."""
-    parts = [feeds[n].select("load_dttm") for n in FEED_ORDER]
+    parts = []
+    for name in FEED_ORDER:
+        with suppress(SchemaMismatch):  # the load reports it for its table
+            parts.append(feeds[name].select("load_dttm"))
+    if not parts:
+        return []
     df = parts[0]
     for p in parts[1:]:
         df = df.unionByName(p)
@@ -436,12 +440,13 @@ def stage_load_day(spark: SparkSession, feeds: Feeds, root: str, batch: dt.datet
     """Loads batch ``batch`` into stage: gate, validate parents first, stamp, replace, quarantine, log.
 
     Parents are known from every valid delivery up to ``batch``. When the gate
-    blocks the batch's day nothing is written and the result is empty.
+    blocks the batch's day only the blocking tables are logged and the result is empty.
     """
-    ready, _blocking = ready_days(spark, feeds, [batch.date()])[batch.date()]
+    ready, blocking = ready_days(spark, feeds, [batch.date()])[batch.date()]
+    wh = Warehouse(spark, feeds, root)
     if not ready:
+        wh.log_blocked(batch, blocking)
         return spark.createDataFrame([], STAGE_RESULT)
-    wh = Warehouse(spark, feeds, root)
     stage_rows, _ = wh.load_slice([batch], lend=Lending(feeds.up_to(batch)), merge=False)
     return spark.createDataFrame(stage_rows, STAGE_RESULT)
 
@@ -467,7 +472,7 @@ def seed_store(wh: Warehouse, feeds: Feeds, through: dt.datetime) -> None:
     """Commits the detail store as loading every batch up to ``through`` would leave it."""
     lend = Lending(feeds.up_to(through))
     seq = wh.state["seq"] + 1
-    new = _empty_state()
+    new = copy.deepcopy(wh.state)  # stage tables, rejects and logs of earlier stage loads stay
     persisted = []
 
     def seed_table(name: str) -> tuple[str, object, int]:
@@ -476,6 +481,9 @@ def seed_store(wh: Warehouse, feeds: Feeds, through: dt.datetime) -> None:
         v = lend.validated(name).persist(StorageLevel.MEMORY_AND_DISK)
         lend._validated[name] = v
         persisted.append(v)
+        newest = v.agg(F.max("load_dttm")).first()[0]
+        if newest is not None:
+            new["newest"][name] = _iso(newest)
         if name in HISTORY_TABLES:
             hist = lend.scd2(name).persist(StorageLevel.MEMORY_AND_DISK)
             persisted.append(hist)

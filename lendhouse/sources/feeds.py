@@ -88,13 +88,27 @@ class Feeds:
         return self._load_status
 
     def up_to(self, batch) -> "Feeds":
-        """Only the deliveries stamped at or before ``batch``."""
+        """Only the deliveries stamped at or before ``batch``; each feed is read on first use."""
+        return _FeedsUpTo(self, batch)
+
+
+class _FeedsUpTo(Feeds):
+    def __init__(self, base: Feeds, batch):
+        super().__init__()
+        self._base, self._batch = base, batch
+
+    def __getitem__(self, name: str) -> DataFrame:
         from pyspark.sql import functions as F
 
         from lendhouse.functions.columns import ntz
 
-        return Feeds({n: df.where(F.col("load_dttm") <= ntz(batch)) for n, df in self.tables.items()},
-                     self.load_status)
+        if name not in self._tables:
+            self._tables[name] = self._base[name].where(F.col("load_dttm") <= ntz(self._batch))
+        return self._tables[name]
+
+    @property
+    def load_status(self) -> DataFrame:
+        return self._base.load_status
 
 
 def load_stamp(df: DataFrame, load_dttm) -> DataFrame:

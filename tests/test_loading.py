@@ -56,7 +56,10 @@ def test_refresh_logs_each_table_and_batch_once(spark, refreshed):
     logs = wh.table("etl_logs", None)
     dup = logs.groupBy("process_name", "load_dttm").count().where("count > 1").count()
     assert dup == 0
-    stage = logs.where(F.col("process_name").startswith("Load ")).select(
+    loads = logs.where(F.col("process_name").startswith("Load "))
+    per_table = {r[0]: r[1] for r in loads.groupBy("target_table").count().collect()}
+    assert set(per_table) == set(FEED_ORDER) and len(set(per_table.values())) == 1
+    stage = loads.where("num_rows_extracted > 0").select(
         F.col("target_table").alias("table_name"), "load_dttm", "num_rows_extracted", "num_rows_loaded",
         "status", "notes")
     loaded = loading.loadable_batches(spark, feeds, loading.feed_batches(feeds))
@@ -83,20 +86,46 @@ def test_stage_load_day_matches_stage_audit(spark, sf0001):
         assert got[name][:3] == (ext, ok, ext - ok)
 
 
-def test_dds_load_day_matches_dds_audit_and_replay_is_harmless(spark, sf0001):
+def _contents(wh):
+    """Row counts and sizes of everything a load writes but the log."""
+    stores = {n: wh.dds(n).count() for n in FEED_ORDER}
+    staged = {n: wh.table("stage", n).count() for n in FEED_ORDER}
+    return stores, staged, wh.table("quarantine", None).count(), wh.state["sizes"]
+
+
+def test_merging_a_batch_again_changes_nothing(spark, sf0001):
     feeds = Feeds.read(spark, sf0001)
-    batches = loading.feed_batches(feeds)
-    b = batches[len(batches) // 3]
+    opened = queries.dds_audit(spark, sf0001).where("target_table = 'borrowers' and num_rows_loaded > 0").select("load_dttm")
+    rejected = queries.stage_audit(spark, sf0001).where("num_rows_loaded < num_rows_extracted").select("load_dttm")
+    b = opened.intersect(rejected).orderBy(F.desc("load_dttm")).first()[0]
     root = shared_work_dir(spark, "test-dds-day")
+    staged = loading.stage_load_day(spark, feeds, root, b).count()
+    logged = loading.Warehouse(spark, feeds, root).table("etl_logs", None).count()
     got = {r.table_name: tuple(r)[1:] for r in loading.dds_load_day(spark, feeds, root, b).collect()}
     audit = {r.target_table: r for r in queries.dds_audit(spark, sf0001).where(F.col("load_dttm") == ntz(b)).collect()}
     for name in FEED_ORDER:
         a = audit.get(name)
         assert got[name][:2] == ((a.num_rows_extracted, a.num_rows_loaded) if a else (0, 0)), name
+    assert got["borrowers"][1] > 0
+    wh = loading.Warehouse(spark, feeds, root)
+    before = _contents(wh)
+    assert before[2] > 0 and before[3]["borrowers"] == before[0]["borrowers"]
+    # Rows that the stage load logged are still there: one per table, or one per blocking table.
+    assert logged == (7 if staged else logged) and wh.table("etl_logs", None).count() == logged + 14
     again = {r.table_name: tuple(r)[1:] for r in loading.dds_load_day(spark, feeds, root, b).collect()}
-    assert all(v[1] == 0 and v[2] == 0 for v in again.values())
-    older = loading.dds_load_day(spark, feeds, root, batches[len(batches) // 3 - 1]).collect()
-    assert {r.status for r in older} == {"FAILED"}
+    assert all(v[1:] == (0, 0, "SUCCESS") for v in again.values())
+    assert _contents(loading.Warehouse(spark, feeds, root)) == before
+
+
+def test_an_older_batch_fails_only_tables_with_a_newer_one(spark, sf0001):
+    feeds = Feeds.read(spark, sf0001)
+    batches = loading.feed_batches(feeds)
+    root = shared_work_dir(spark, "test-older")
+    loading.dds_load_day(spark, feeds, root, batches[-1])
+    newest = {n: feeds[n].agg(F.max("load_dttm")).first()[0] for n in FEED_ORDER}
+    older = {r.table_name: r.status for r in loading.dds_load_day(spark, feeds, root, batches[-2]).collect()}
+    assert older == {n: "FAILED" if newest[n] > batches[-2] else "SUCCESS" for n in FEED_ORDER}
+    assert "FAILED" in older.values()
 
 
 def test_a_feed_with_a_wrong_type_fails_only_its_table(spark, sf0001):
@@ -128,3 +157,6 @@ def test_a_feed_with_a_wrong_type_fails_only_its_table(spark, sf0001):
     logs = wh.table("etl_logs", None).where("process_name = 'Load loan_types'").collect()
     assert logs and logs[0].status == "FAILED" and "typename" in logs[0].error_message
     assert wh.table("stage", "loan_types") is None
+    ready = loading.loadable_batches(spark, feeds, [batch]) or loading.loadable_batches(spark, feeds, loading.feed_batches(feeds))
+    day = {r.table_name: r.status for r in queries.stage_load_day(spark, root, ready[-1]).collect()}
+    assert day["loan_types"] == "FAILED" and day["credit_scores"] == "SUCCESS"
