@@ -22,5 +22,5 @@ def nfc(c: Column) -> Column:
 
 def normalized_email(c: Column) -> Column:
     """NFC, trimmed of white space, lower case; null when empty or without '@'."""
-    e = F.lower(F.trim(nfc(c)))
+    e = F.lower(F.regexp_replace(nfc(c), r"(?U)^\s+|\s+$", ""))
     return F.when((F.length(e) > 0) & e.contains("@"), e)

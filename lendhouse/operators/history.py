@@ -100,7 +100,7 @@ def scd2_changed_attributes(passing: DataFrame, key: str, attrs: list[str]) -> D
 
 def scd2_changes(history: DataFrame, batch: DataFrame, key: str, attrs: list[str]) -> DataFrame:
     """Open versions whose attributes differ (null-safe) from the key's row in ``batch``."""
-    b = batch.select(key, *[F.col(a).alias(f"__new_{a}") for a in attrs], F.col(BATCH).alias("__b"))
+    b = batch.select(key, *[F.col(a).alias(f"__new_{a}") for a in attrs], F.col(BATCH).alias("__b")).distinct()
     opened = history.where(F.col(VALID_TO) == open_end())
     return (opened.join(b, key).where(any_differs([(F.col(a), F.col(f"__new_{a}")) for a in attrs]))
             .select(*history.columns, "__b"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def component_labels(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def component_labels(edges: DataFrame) -> DataFrame:
     """Smallest member id per connected component of a bipartite (node, token) graph.
 
     ``edges`` has columns ``node`` (bigint) and ``token`` (string). Returns
@@ -22,7 +22,7 @@ def component_labels(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     edges = edges.select("node", "token").distinct().checkpoint()
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         token_min = (edges.join(labels, "node").groupBy("token").agg(F.min("label").alias("tl")))
         hop = (edges.join(token_min, "token").groupBy("node").agg(F.min("tl").alias("tl")))
         step = labels.join(hop, "node", "left").select(
@@ -37,7 +37,6 @@ def component_labels(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         labels = jump
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def identity_clusters(borrowers: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ class _StoreLending(Lending):
         df = self.store.table("first_valid", name)
         if df is None:
             key = FEEDS[name].key
-            return self.feeds[name].sparkSession.createDataFrame(
+            return self.store.spark.createDataFrame(
                 [], f"{key} bigint, first_valid_dttm timestamp_ntz")
         return df
 
