@@ -12,20 +12,27 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendhouse.llm.texts import Batches, record_batch, utf8
 
-#: A space with white space (or the end) on its right and white space on its left: here pieces depend on each other.
+#: The split pattern of byte-level BPE files: merges never cross the parts it finds.
+PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: Characters that libraries may class differently, depending on their Unicode version.
+UNSETTLED = re.compile("[^\x00-\x1b\x20-\u052f\u2010-\u2027\u3001-\u3002\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5]")
+#: A space with white space (or the end) on its right and white space on its left: parts may hold several such spaces.
 LOOSE_SPACE = re.compile(r"\s (?!\S)")
-KNOWN_PIECES = 400_000
+WORD_SPACE = re.compile(r"(?<=\S) (?=\S)")
+KNOWN_PIECES = 1_000_000
 BLOCK_TOKENS = 1 << 20
 
 
@@ -85,55 +92,57 @@ class EliasFano:
         return (high << self.low_bits) | (bits << np.arange(self.low_bits)).sum(axis=1)
 
 
+def byte_letters() -> str:
+    """The printable character that stands for each byte in a byte-level vocabulary."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return "".join(chr(b if b in printable else next(others)) for b in range(256))
+
+
 class Encoder:
     """Encodes whole texts with a byte-level BPE file of the ``tokenizers`` library.
 
-    Such a tokenizer never joins characters across a single space that follows a
-    word, so a text's ids are those of its space-separated pieces in order. Pieces
-    repeat, and each is encoded once while it stays among the remembered ones. New
-    ones are encoded together, one to a line, and told apart by the id of the
-    line break. Texts with loose white space are encoded in one go.
+    Such a tokenizer never joins characters across a single space between two
+    words, so a text's ids are those of its space-separated pieces in order. Pieces
+    repeat, and each is encoded once while it stays among the remembered ones. A new
+    piece goes straight to the library's BPE model, part by part, which spares the
+    character offsets that only a full call needs.
     """
 
+    LETTERS = byte_letters()
+
     def __init__(self, path: str):
         # Each Spark task has one core: threads of the tokenizer would only wait for each other.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        if self.tokenizer.normalizer or "ByteLevel(add_prefix_space=False" not in str(self.tokenizer.pre_tokenizer):
+            raise ValueError(f"{path} is no byte-level BPE file without a prefix space")
         self.tokenizer.encode_special_tokens = True  # special strings inside a text are ordinary text
+        self.model = self.tokenizer.model
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
 
-    def ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.dtype).tobytes() for e in found]
-
-    def remember(self, pieces: list[str]) -> None:
-        """Encodes pieces, each with the space before it."""
-        lines = [p for p in pieces if p.split() == [p]]  # the others hold white space
-        ids = np.frombuffer(self.ids(["".join([f" {p}\n" for p in lines])])[0], self.dtype)
-        ends = np.flatnonzero(ids == self.line_break[0]) if len(self.line_break) == 1 else []
-        if len(ends) == len(lines):
-            data, ends = ids.tobytes(), (np.asarray(ends, np.int64) * self.dtype.itemsize).tolist()
-            starts = [0, *[e + self.dtype.itemsize for e in ends]]
-            self.known.update(zip(lines, [data[a:b] for a, b in zip(starts, ends)]))
-        rest = [p for p in pieces if p not in self.known]
-        self.known.update(zip(rest, self.ids([" " + p for p in rest]), strict=True))
+    def ids(self, text: str) -> bytes:
+        """The ids of a text or piece, worked out anew."""
+        if UNSETTLED.search(text):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            parts = [text] if text[:1] == " " and text[1:].isalpha() else PARTS.findall(text)
+            ids = [t.id for p in parts for t in self.model.tokenize(p.encode().decode("latin-1").translate(self.LETTERS))]
+        return struct.pack(f"<{len(ids)}{self.dtype.char}", *ids)
 
     def encode(self, text: str) -> bytes:
         """The ids of one text as little-endian integers of ``dtype``."""
-        if LOOSE_SPACE.search(text):
-            return self.ids([text])[0]
-        first, *pieces = text.split(" ")
-        new = list(set(pieces).difference(self.known))
-        if new:
-            if len(self.known) + len(new) > KNOWN_PIECES:
-                self.known.clear()
-                new = list(set(pieces))
-            self.remember(new)
-        return b"".join([self.ids([first])[0], *map(self.known.__getitem__, pieces)])
+        first, *pieces = WORD_SPACE.split(text) if LOOSE_SPACE.search(text) else text.split(" ")
+        new = set(pieces).difference(self.known)
+        if len(self.known) + len(new) > KNOWN_PIECES:
+            self.known.clear()
+            new = set(pieces)
+        for piece in new:
+            self.known[piece] = self.ids(" " + piece)
+        return b"".join([self.ids(first), *map(self.known.__getitem__, pieces)])
 
 
 @lru_cache(maxsize=2)
