@@ -14,6 +14,7 @@ import os
 import re
 import struct
 import zlib
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -30,7 +31,7 @@ PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: Characters that libraries may class differently, depending on their Unicode version.
 UNSETTLED = re.compile("[^\x00-\x1b\x20-\u052f\u2010-\u2027\u3001-\u3002\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5]")
 #: A space with white space (or the end) on its right and white space on its left: parts may hold several such spaces.
-LOOSE_SPACE = re.compile(r"\s (?!\S)")
+LOOSE_SPACE = re.compile(r" (?!\S)(?<=\s )")
 WORD_SPACE = re.compile(r"(?<=\S) (?=\S)")
 KNOWN_PIECES = 1_000_000
 BLOCK_TOKENS = 1 << 20
@@ -99,6 +100,20 @@ def byte_letters() -> str:
     return "".join(chr(b if b in printable else next(others)) for b in range(256))
 
 
+class KnownPieces(dict):
+    """Ids by piece; ``ids`` works out a new one on first use. Starts anew when full."""
+
+    def __init__(self, ids: Callable[[str], bytes]):
+        super().__init__()
+        self.ids = ids
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= KNOWN_PIECES:
+            self.clear()
+        found = self[piece] = self.ids(" " + piece)
+        return found
+
+
 class Encoder:
     """Encodes whole texts with a byte-level BPE file of the ``tokenizers`` library.
 
@@ -122,26 +137,23 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True  # special strings inside a text are ordinary text
         self.model = self.tokenizer.model
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
+        self.known = KnownPieces(self.ids)
 
     def ids(self, text: str) -> bytes:
         """The ids of a text or piece, worked out anew."""
-        if UNSETTLED.search(text):
+        is_word = text[:1] == " " and text[1:].isalpha()
+        if is_word and text.isascii():
+            ids = [t.id for t in self.model.tokenize(self.LETTERS[32] + text[1:])]
+        elif UNSETTLED.search(text):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         else:
-            parts = [text] if text[:1] == " " and text[1:].isalpha() else PARTS.findall(text)
+            parts = [text] if is_word else PARTS.findall(text)
             ids = [t.id for p in parts for t in self.model.tokenize(p.encode().decode("latin-1").translate(self.LETTERS))]
         return struct.pack(f"<{len(ids)}{self.dtype.char}", *ids)
 
     def encode(self, text: str) -> bytes:
         """The ids of one text as little-endian integers of ``dtype``."""
         first, *pieces = WORD_SPACE.split(text) if LOOSE_SPACE.search(text) else text.split(" ")
-        new = set(pieces).difference(self.known)
-        if len(self.known) + len(new) > KNOWN_PIECES:
-            self.known.clear()
-            new = set(pieces)
-        for piece in new:
-            self.known[piece] = self.ids(" " + piece)
         return b"".join([self.ids(first), *map(self.known.__getitem__, pieces)])
 
 
