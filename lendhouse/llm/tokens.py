@@ -117,7 +117,11 @@ class KnownPieces(dict):
 class Encoder:
     """Encodes whole texts with a byte-level BPE file of the ``tokenizers`` library.
 
-    Such a tokenizer never joins characters across a single space between two
+    The ids are those of ``encode(text, add_special_tokens=False)``. A text that
+    holds one of the file's added tokens is encoded in one call, as these have ids
+    of their own and may take in the space around them.
+
+    Otherwise such a tokenizer never joins characters across a single space between two
     words, so a text's ids are those of its space-separated pieces in order. Pieces
     repeat, and each is encoded once while it stays among the remembered ones. A new
     piece goes straight to the library's BPE model, part by part, which spares the
@@ -134,7 +138,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         if self.tokenizer.normalizer or "ByteLevel(add_prefix_space=False" not in str(self.tokenizer.pre_tokenizer):
             raise ValueError(f"{path} is no byte-level BPE file without a prefix space")
-        self.tokenizer.encode_special_tokens = True  # special strings inside a text are ordinary text
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known = KnownPieces(self.ids)
@@ -149,10 +153,15 @@ class Encoder:
         else:
             parts = [text] if is_word else PARTS.findall(text)
             ids = [t.id for p in parts for t in self.model.tokenize(p.encode().decode("latin-1").translate(self.LETTERS))]
+        return self.packed(ids)
+
+    def packed(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{self.dtype.char}", *ids)
 
     def encode(self, text: str) -> bytes:
         """The ids of one text as little-endian integers of ``dtype``."""
+        if any(a in text for a in self.added):
+            return self.packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         first, *pieces = WORD_SPACE.split(text) if LOOSE_SPACE.search(text) else text.split(" ")
         return b"".join([self.ids(first), *map(self.known.__getitem__, pieces)])
 

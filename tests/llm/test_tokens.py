@@ -11,7 +11,7 @@ from lendhouse.llm.tokens import EliasFano
 from lendhouse.sources.store import shared_work_dir
 
 TEXTS = ["the thing", None, "", " ", "  the  end ", "a\n\n the\t x ", "in the 　 air", "it's the 42nd!  \n", "é\U0001f600 the",
-         "the " * 30_000, "<end> is plain text", "a  b   c    d", "trailing   "]
+         "the " * 30_000, "<end> is plain text", "a  b   c    d", "trailing   ", "the <|endoftext|> thing", "a<|endoftext|>"]
 
 
 @given(st.lists(st.integers(0, 1 << 40), max_size=300).map(sorted))
@@ -32,6 +32,14 @@ def test_pieces_encode_like_whole_texts(tokenizer, text):
     assert np.frombuffer(tokens.encoder(tokenizer).encode(text), "<u2").tolist() == whole
 
 
+def test_added_tokens_in_a_text_keep_their_own_id(tokenizer):
+    whole = Tokenizer.from_file(tokenizer)
+    for text in ("the <|endoftext|> thing", "<|endoftext|>", "a<|endoftext|><|endoftext|>  the"):
+        ids = np.frombuffer(tokens.encoder(tokenizer).encode(text), "<u2").tolist()
+        assert whole.token_to_id("<|endoftext|>") in ids
+        assert ids == whole.encode(text, add_special_tokens=False).ids
+
+
 def expected(tokenizer, rows):
     coder, start, out = Tokenizer.from_file(tokenizer), 0, []
     for doc_id, text in rows:
