@@ -4,120 +4,166 @@ Both are word-pair models with one vocabulary, one smoothing and counts from
 the whole corpus: the target model from documents marked as good, the
 background from all. A document's score is its loss per word under the target
 less that under the background, so low scores read like the target.
+
+The vocabulary holds every word that is frequent enough, so it grows with the
+corpus. Word and pair counts stay in tables; each document's distinct pairs are
+joined to them. A frequent pair comes once from each document, and Spark's
+adaptive execution splits the join where such a pair fills a partition.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendhouse.llm.texts import Batches, alnum_words, record_batch, utf8
+from lendhouse.llm.texts import Batches, alnum_words, record_batch, saved, utf8
 
-VOCABULARY = 2046
+#: Words seen less often than this in the whole corpus share one symbol.
+MIN_COUNT = 3
+#: The share of the pair's own frequency in a probability; the rest is that of the word alone.
+MIX = 0.7
+#: Stand for rare words and for the place before the first word, among the 64-bit hashes of words.
+RARE, START = 0, 1
+#: Up to so many words, word tables are sent to every executor; larger ones are joined by a shuffle.
+SENT_WORDS = 2_000_000
+#: Pairs that are held before they are passed on.
+HELD_PAIRS = 1 << 20
 
 
-def vocabulary(docs: DataFrame, size: int, text_col: str = "text") -> list[bytes]:
-    """The ``size`` most frequent words of all rows, ties in order of the word."""
-    schema = pa.schema([("word", pa.binary()), ("n", pa.int64())])
+class WordNumbers(dict):
+    """Numbers words in order of appearance; ``hashes`` has the 64-bit hash of each. Number 0 stands before the first word."""
 
-    def counted(batches: Batches) -> Batches:
-        for batch in batches:
-            counts: Counter[bytes] = Counter()
-            for text in utf8(batch.column(0)):
-                counts.update(alnum_words(text))
-            yield record_batch(schema, list(counts), list(counts.values()))
+    def __init__(self):
+        super().__init__()
+        self.hashes = [START]
 
-    words = docs.select(F.col(text_col).cast("string")).mapInArrow(counted, "word binary, n bigint")
-    top = words.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size)
-    return [bytes(r["word"]) for r in top.collect()]
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self.hashes)
+        self.hashes.append(xxhash.xxh64_intdigest(word))
+        return number
 
+    def pairs(self, text: bytes) -> np.ndarray:
+        """Each word of a text with the one before it, as one number."""
+        ids = np.array([0, *map(self.__getitem__, alnum_words(text))], np.int64)
+        return ids[:-1] << 32 | ids[1:]
 
-class PairModel:
-    """Losses of word pairs under the target and the background model.
+    def split(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of both words of each pair."""
+        hashes = np.array(self.hashes, np.uint64).view(np.int64)
+        return hashes[pairs >> 32], hashes[pairs & 0xFFFFFFFF]
 
-    Words outside the vocabulary share number 0; number 1 stands before the first
-    word. A model's probability of a word is that of the pair mixed with that of
-    the word alone, which is never zero.
-    """
 
-    MIX = 0.7
+def corpus_pairs(docs: DataFrame, target: str, text_col: str) -> DataFrame:
+    """``first, second, target, every``: how often each word pair occurs in the target's rows and in all."""
+    schema = pa.schema([(c, pa.int64()) for c in ("first", "second", "target", "every")])
 
-    def __init__(self, words: list[bytes], size: int):
-        self.numbers = {w: i + 2 for i, w in enumerate(words)}
-        self.size = size + 2
-        self.losses = np.zeros((2, 0), np.float32)
+    def counted(batches: Batches) -> Batches:
+        for batch in batches:
+            words, held, size = WordNumbers(), ([], []), 0
 
-    def pairs(self, text: bytes) -> np.ndarray:
-        number = self.numbers.get
-        ids = np.array([1, *[number(w, 0) for w in alnum_words(text)]], np.int64)
-        return ids[:-1] * self.size + ids[1:]
+            def counts():
+                pairs, every = np.unique(np.concatenate(held[0] + held[1]), return_counts=True)
+                of_target = np.zeros(len(pairs), np.int64)
+                if held[1]:
+                    chosen, n = np.unique(np.concatenate(held[1]), return_counts=True)
+                    of_target[np.searchsorted(pairs, chosen)] = n
+                return record_batch(schema, *words.split(pairs), of_target, every)
 
-    def fit(self, pairs: np.ndarray, counts: np.ndarray) -> None:
-        """``counts`` has a row of pair counts for each of the two models."""
-        self.losses = np.stack([self.loss(pairs, c) for c in counts])
+            for text, chosen in zip(utf8(batch.column(0)), batch.column(1).to_pylist(), strict=True):
+                held[bool(chosen)].append(words.pairs(text))
+                size += len(held[bool(chosen)][-1])
+                if size >= HELD_PAIRS:
+                    yield counts()
+                    held, size = ([], []), 0
+            if size:
+                yield counts()
 
-    def loss(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        table = np.zeros(self.size**2, np.float32)
-        table[pairs] = counts
-        table = table.reshape(self.size, self.size)
-        alone = table.sum(axis=0, dtype=np.float64) + 1
-        table *= self.MIX / np.maximum(table.sum(axis=1, keepdims=True), 1)
-        table += ((1 - self.MIX) * alone / alone.sum()).astype(np.float32)
-        return -np.log(table, out=table).ravel()
+    return (docs.select(F.col(text_col).cast("string"), F.col(target))
+            .mapInArrow(counted, "first bigint, second bigint, target bigint, every bigint")
+            .groupBy("first", "second").agg(F.sum("target").alias("target"), F.sum("every").alias("every")))
 
 
-def pair_model(docs: DataFrame, target: str, size: int = VOCABULARY, text_col: str = "text") -> PairModel:
-    """Fits both models to all rows of ``docs``; ``target`` is a boolean column that marks the target's rows.
+def pair_losses(counts: DataFrame, min_count: int) -> DataFrame:
+    """``first, second, target_loss, background_loss`` for every pair of ``counts``.
 
-    What the driver gathers is bounded by the square of the vocabulary.
+    A model's probability of a word is that of the pair mixed with that of the word
+    alone, which is never zero. Counts of pairs with a rare word are those of all rare
+    words together; they are kept with the pair's other word.
     """
-    model = PairModel(vocabulary(docs, size, text_col), size)
-    schema = pa.schema([("pair", pa.int32()), ("target", pa.int64()), ("every", pa.int64())])
-
-    def counted(batches: Batches) -> Batches:
-        totals = np.zeros((2, model.size**2), np.int32)
+    known = saved(counts.groupBy(F.col("second").alias("word")).agg(F.sum("every").alias("n"))
+                  .where(F.col("n") >= min_count).select("word"), "known-words")
+    n_known = known.count()
+    sent = F.broadcast if n_known <= SENT_WORDS else lambda words: words
+    first = known.select(F.col("word").alias("first"), F.col("word").alias("a"))
+    second = known.select(F.col("word").alias("second"), F.col("word").alias("b"))
+    pairs = (counts.join(sent(first), "first", "left").join(sent(second), "second", "left")
+             .withColumn("a", F.when(F.col("first") == START, START).otherwise(F.coalesce("a", F.lit(RARE))))
+             .withColumn("b", F.coalesce("b", F.lit(RARE))))
+
+    def sums(word: str, other: str) -> DataFrame:
+        return saved(pairs.groupBy(word).agg(*[
+            f for m in ("target", "every") for f in (
+                F.sum(m).alias(f"{word}_{m}"), F.sum(F.when(F.col(other) == RARE, F.col(m)).otherwise(0)).alias(f"{word}_rare_{m}"))]),
+            "word-counts")
+
+    before, after = sums("a", "b"), sums("b", "a")
+    # Every known word, the rare ones together and the start count once more than they occur.
+    symbols = n_known + 2
+    totals = after.agg(*[F.coalesce(F.sum(f"b_{m}"), F.lit(0)).alias(m) for m in ("target", "every")]).first()
+
+    def loss(m: str) -> Column:
+        n = F.when(F.col("b") == RARE, F.col(f"a_rare_{m}")).when(F.col("a") == RARE, F.col(f"b_rare_{m}")).otherwise(F.col(m))
+        alone = (F.col(f"b_{m}") + 1) / F.lit(float(totals[m] + symbols))
+        return -F.log(MIX * n / F.greatest(F.col(f"a_{m}"), F.lit(1)) + (1 - MIX) * alone)
+
+    return pairs.join(sent(before), "a").join(sent(after), "b").select(
+        "first", "second", loss("target").cast("float").alias("target_loss"), loss("every").cast("float").alias("background_loss"))
+
+
+def document_pairs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``row, id, first, second, n``: the distinct word pairs of every row that has words."""
+    source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("string"))
+    schema = pa.schema([("first", pa.int64()), ("second", pa.int64()), ("n", pa.int32())])
+
+    def listed(batches: Batches) -> Batches:
         for batch in batches:
-            for text, chosen in zip(utf8(batch.column(0)), batch.column(1).to_pylist(), strict=True):
-                pairs = model.pairs(text)
-                np.add.at(totals[1], pairs, 1)
-                if chosen:
-                    np.add.at(totals[0], pairs, 1)
-        held = np.flatnonzero(totals[1])
-        for part in np.array_split(held, len(held) // 100_000 + 1):
-            yield record_batch(schema, part.astype(np.int32), totals[0][part], totals[1][part])
-
-    counts = (docs.select(F.col(text_col).cast("string"), F.col(target)).mapInArrow(counted, "pair int, target bigint, every bigint")
-              .groupBy("pair").agg(F.sum("target").cast("float").alias("target"), F.sum("every").cast("float").alias("every"))
-              .toPandas())
-    model.fit(counts["pair"].to_numpy(np.int64), counts[["target", "every"]].to_numpy(np.float32).T)
-    return model
-
-
-def scored(docs: DataFrame, model: PairModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+            words, held, size, start = WordNumbers(), [], 0, 0
+
+            def rows(end: int):
+                at = pa.array(np.repeat(np.arange(start, end), [len(p) for p, _ in held]))
+                out = record_batch(schema, *words.split(np.concatenate([p for p, _ in held])),
+                                   np.concatenate([n for _, n in held]).astype(np.int32))
+                return pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), *out.columns],
+                                                  names=["row", "id", *schema.names])
+
+            for i, text in enumerate(utf8(batch.column(2)), 1):
+                held.append(np.unique(words.pairs(text), return_counts=True))
+                size += len(held[-1][0])
+                if size >= HELD_PAIRS or i == batch.num_rows:
+                    yield rows(i)
+                    held, size, start = [], 0, i
+
+    return source.mapInArrow(listed, f"row bigint, id {source.schema['id'].dataType.simpleString()}, first bigint, second bigint, n int")
+
+
+def scored(docs: DataFrame, target: str, min_count: int = MIN_COUNT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, n_words, target_loss, background_loss, score`` for every row.
 
-    Losses are in nats per word; ``score`` is the first less the second. Texts
-    without words have no losses and no score (null).
+    ``target`` is a boolean column that marks the target's rows. Losses are in nats
+    per word; ``score`` is the first less the second. Texts without words have no
+    losses and no score (null).
     """
-    source = docs.select(F.col(id_col), F.col(text_col).cast("string"))
-    schema = pa.schema([("n_words", pa.int64()), *((c, pa.float64()) for c in ("target_loss", "background_loss", "score"))])
-
-    def losses(batches: Batches) -> Batches:
-        for batch in batches:
-            rows = []
-            for text in utf8(batch.column(1)):
-                pairs = model.pairs(text)
-                if len(pairs):
-                    target, background = model.losses[:, pairs].mean(axis=1, dtype=np.float64).tolist()
-                    rows.append((len(pairs), target, background, target - background))
-                else:
-                    rows.append((0, None, None, None))
-            out = record_batch(schema, *([list(c) for c in zip(*rows, strict=True)] or [[]] * 4))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *out.columns], names=[id_col, *schema.names])
-
-    id_type = source.schema[0].dataType.simpleString()
-    return source.mapInArrow(losses, f"`{id_col}` {id_type}, n_words bigint, target_loss double, background_loss double, score double")
+    losses = pair_losses(saved(corpus_pairs(docs, target, text_col), "pair-counts"), min_count)
+    n_words = F.sum("n")
+    with_words = (document_pairs(docs, id_col, text_col).join(losses, ["first", "second"]).groupBy("row", "id")
+                  .agg(n_words.alias("n_words"), *[(F.sum(F.col("n") * F.col(c).cast("double")) / n_words).alias(c)
+                                                   for c in ("target_loss", "background_loss")]))
+    has_words = F.coalesce(F.col(text_col).cast("string").rlike(r"[0-9A-Za-z]|[^\x00-\x7F]"), F.lit(False))
+    none = F.lit(None).cast("double")
+    without = docs.where(~has_words).select(F.col(id_col), F.lit(0).cast("long").alias("n_words"),
+                                            none.alias("target_loss"), none.alias("background_loss"))
+    return (with_words.select(F.col("id").alias(id_col), "n_words", "target_loss", "background_loss").unionByName(without)
+            .withColumn("score", F.col("target_loss") - F.col("background_loss")))

@@ -87,5 +87,4 @@ def domain_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = documents(spark, root).select("doc_id", "text")
     good = (spark.read.parquet(f"{root}/labels.parquet").where("quality = 1 and toxic = 0")
             .select("doc_id", F.lit(True).alias("good")).distinct())
-    model = perplexity.pair_model(docs.join(good, "doc_id", "left"), "good")
-    return perplexity.scored(docs, model)
+    return perplexity.scored(docs.join(good, "doc_id", "left"), "good")

@@ -8,18 +8,18 @@ import pytest
 from lendhouse.llm import perplexity
 
 
-def plain_losses(rows, size, mix=0.7):
+def plain_losses(rows, min_count, mix=0.7):
     """Both losses of every text, from dictionaries of counts."""
     words = [re.findall(r"[0-9a-z\u0080-\U0010ffff]+", (t or "").lower()) for t, _ in rows]
     counts = Counter(w for ws in words for w in ws)
-    known = set(sorted(counts, key=lambda w: (-counts[w], w.encode()))[:size])
+    known = {w for w, n in counts.items() if n >= min_count}
     pairs = [list(zip(["^", *ids], ids)) for ws in words for ids in [[w if w in known else "?" for w in ws]]]
     symbols = [*known, "?", "^"]
     losses = []
     for chosen in (lambda good: good, lambda good: True):
         held = Counter(p for ps, (_, good) in zip(pairs, rows) if chosen(good) for p in ps)
         alone = {s: 1 + sum(n for (_, b), n in held.items() if b == s) for s in symbols}
-        total = sum(alone.values()) + (size + 2 - len(symbols))
+        total = sum(alone.values())
         after = Counter()
         for (a, _), n in held.items():
             after[a] += n
@@ -33,8 +33,8 @@ def test_losses_match_plain_counts(spark):
     rows = [(" ".join(rng.choices("abcdef" if good else "defghi", k=rng.randint(1, 40))), good) for good in [True, None] * 30]
     rows += [(None, True), ("", None), ("?!", True), ("É new Words", None), ("a b " * 20_000, None)]
     docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, good boolean")
-    found = {r.doc_id: r for r in perplexity.scored(docs, perplexity.pair_model(docs, "good", size=7)).collect()}
-    for i, (target, background) in enumerate(plain_losses([(t and t.replace("É", "é"), g) for t, g in rows], 7)):
+    found = {r.doc_id: r for r in perplexity.scored(docs, "good", min_count=3).collect()}
+    for i, (target, background) in enumerate(plain_losses([(t and t.replace("É", "é"), g) for t, g in rows], 3)):
         if target is None:
             assert found[i].score is None and found[i].n_words == 0
         else:
@@ -44,8 +44,17 @@ def test_losses_match_plain_counts(spark):
     assert mean(True) < mean(None)
 
 
+def test_words_outside_the_most_frequent_thousands_still_count(spark):
+    common = " ".join(f"w{i}" for i in range(3000))
+    rows = [(i, common, None) for i in range(9)] + [(10 + i, "rare gem", True) for i in range(4)] + [(20 + i, "odd pebble", None) for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
+    score = {r.doc_id: r.score for r in perplexity.scored(docs, "good").collect()}
+    assert score[10] < score[20] - 1
+
+
 def test_without_target_rows_or_without_any_rows(spark):
     docs = spark.createDataFrame([(1, "a b c", None, 1.0), (1, "a b c", None, 1.0)], "doc_id long, text string, good boolean, score double")
-    assert len({r.score for r in perplexity.scored(docs, perplexity.pair_model(docs, "good", 5)).collect()}) == 1
+    found = perplexity.scored(docs, "good").collect()
+    assert len(found) == 2 and len({r.score for r in found}) == 1
     empty = docs.limit(0)
-    assert perplexity.scored(empty, perplexity.pair_model(empty, "good", 5)).count() == 0
+    assert perplexity.scored(empty, "good").count() == 0
