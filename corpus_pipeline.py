@@ -30,10 +30,16 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Keeps one row of each near-duplicate group: the one with the smallest id, or any if none has an id.
+
+    Ids can be missing or repeated, so rows are told apart by a key of their own. It is
+    written out first, because it could differ when worked out again.
+    """
+    keyed = saved(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    groups = simhash.near_duplicates(keyed, shingle_words=3, max_bits=2, id_col="row_key")
+    first = (keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")))
+    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").drop("row_key")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -36,6 +36,16 @@ def test_stages_keep_clean_documents_and_catch_the_others(spark, tmp_path, token
     assert all(personal[i].text == texts[i][0] for i in range(200))
 
 
+def test_one_row_of_each_group_stays_with_missing_and_repeated_ids(spark):
+    rng = random.Random(1)
+    a, b, c, d, e = (" ".join("".join(rng.choices(SYLLABLES["aa"], k=3)) for _ in range(60)) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, c), (7, d), (None, e), (9, e), (8, e)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, a), (None, b), (7, c), (7, d), (8, e)], key=str)
+
+
 def test_all_stages_accept_an_empty_table(spark, tmp_path, tokenizer, monkeypatch):
     monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(tokenizer))
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
