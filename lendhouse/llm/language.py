@@ -20,8 +20,8 @@ from lendhouse.llm.texts import Batches, record_batch, utf8
 
 FEATURES = 1 << 15
 UNDETERMINED = "und"
-#: Whether each character of the basic plane is a letter; the few letters beyond it count as letters.
-LETTER = np.array([chr(c).isalpha() for c in range(1 << 16)] + [True])
+#: Whether each character is a letter, by code point.
+LETTER = np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray] | None:
@@ -30,7 +30,7 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray] | None:
     Everything but letters becomes a break, so digits and punctuation carry nothing.
     """
     codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), "<u4")
-    letters = LETTER[np.minimum(codes, 1 << 16)]
+    letters = LETTER[codes]
     if not letters.any():
         return None
     codes = np.concatenate(([0], np.where(letters, codes, 0), [0])).astype(np.uint32)

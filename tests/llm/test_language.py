@@ -40,6 +40,12 @@ def test_texts_without_letters_are_undetermined(spark):
     assert by_id[402][0] == "aa" and by_id[None][0] == "bb" and 0 < by_id[402][1] <= 1
 
 
+def test_emoji_are_no_letters_but_rare_scripts_are(spark):
+    model = language.train(docs(spark))
+    assert model.predict("\U0001f600\U0001f680") == model.predict("\U0001f600 42, \U0001f680!") == ("und", 0.0)
+    assert model.predict("\U00010330\U00010331")[1] > 0
+
+
 def test_without_labels_nothing_is_learned(spark):
     table = docs(spark, 5).selectExpr("doc_id", "text", "cast(null as string) lang", "1 held_out")
     assert {r.lang_pred for r in language.identified(table, language.train(table)).collect()} == {"und"}
