@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendhouse.llm import decontaminate, language, licenses, packing, perplexity, pii, quality, repeats, simhash, tokens
+from lendhouse.llm import (decontaminate, language, licenses, lines, packing, perplexity, phrases, pii, quality, repeats,
+                           resample, simhash, tokens)
 from lendhouse.sources.store import shared_work_dir
 
 #: Session setting that holds the key of the pseudonyms. Without it pseudonyms can be recomputed by anyone.
@@ -88,3 +89,19 @@ def domain_scores(spark: SparkSession, root: str) -> DataFrame:
     good = (spark.read.parquet(f"{root}/labels.parquet").where("quality = 1 and toxic = 0")
             .select("doc_id", F.lit(True).alias("good")).distinct())
     return perplexity.scored(docs.join(good, "doc_id", "left"), "good")
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines of each document an earlier document holds too, and the checksum of what is left."""
+    return (lines.without_repeated_lines(documents(spark, root))
+            .select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words meet far more often than by chance."""
+    return phrases.collocations(documents(spark, root))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A random quarter of the documents, drawn towards those that use the words of the benchmark."""
+    return resample.resampled(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
