@@ -11,17 +11,19 @@ The stripes give all that scores need: how often a phrase occurs is an entry, ho
 often its parts occur are entries of shorter stripes, and a phrase that never
 occurs without one more word shows in the largest entry of its own stripe or of one
 that starts a word earlier.
+
+While they are counted, words and runs stand for their 64-bit hashes; the texts of frequent runs are
+put together from those of their words.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from functools import reduce
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,145 +31,236 @@ from lendhouse.llm.texts import Batches, record_batch, saved, utf8
 
 UNKNOWN = "und"
 #: Words never cross these characters.
-BREAKS = bytes.maketrans(b".,;:!?\r\v\f", b"\n" * 9)
+BREAKS = b".,;:!?\n\r\v\f"
+TO_SPACES = bytes.maketrans(BREAKS, b" " * len(BREAKS))
+#: Stands for a break between words; this byte occurs in no text.
+BREAK = b"\xff"
+TO_BREAKS = bytes.maketrans(BREAKS, BREAK * len(BREAKS))
 #: A sieve has so many bits (2 MB) however many runs are frequent; more runs only let more rare ones through to the exact counts.
 SIEVE_BITS = 1 << 24
 #: A stripe is kept in so many parts, dealt by the next word, so that no task gets all that follows a common word.
-PARTS = 16
-#: The same for the stripe of the empty run, which has every word of a language.
-WORD_PARTS = 1 << 16
-#: Entries that a task holds before it passes them on.
-HELD = 300_000
-
+PARTS = 4
+#: Different words, and places of runs, that a task holds before it passes their counts on.
+HELD_WORDS, HELD_RUNS = 500_000, 2_000_000
 
-def pieces(text: bytes) -> list[list[bytes]]:
-    """The words of each piece of a text, with A-Z lower-cased."""
-    return [p.split() for p in text.lower().translate(BREAKS).split(b"\n")]
 
+def word_hash(lang: str, word: bytes) -> int:
+    """Never zero, which stands for a gap."""
+    return xxhash.xxh64_intdigest(word, xxhash.xxh64_intdigest(lang)) or 1
 
-def bit(lang: str, run: bytes) -> int:
-    return crc32(run, crc32(lang.encode())) % SIEVE_BITS
 
+def joined(run: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The hashes of runs with one more word."""
+    h = run * np.uint64(0x9E3779B97F4A7C15) + word
+    h = (h ^ h >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return h ^ h >> np.uint64(29)
 
-def frequent_stretches(words: list[bytes], lang: str, length: int, sieve: np.ndarray) -> list[list[bytes]]:
-    """The stretches of a piece in which all runs of ``length`` words pass the sieve and that hold a longer run."""
-    passed = [sieve[bit(lang, b" ".join(words[i:i + length]))] for i in range(len(words) - length + 1)]
-    out, start = [], 0
-    for i, fits in enumerate([*passed, False]):
-        if not fits:
-            if i - start > 1:
-                out.append(words[start:i + length - 1])
-            start = i + 1
-    return out
 
+def windows(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """At every place: the hash of the run of ``length - 1`` words, the word after it, and whether no gap is in both."""
+    n = max(0, len(words) - length + 1)
+    run, whole = words[:n], words[:n] != 0
+    for i in range(1, length):
+        word = words[i:i + n]
+        whole = whole & (word != 0)
+        if i < length - 1:
+            run = joined(run, word)
+    return run, words[length - 1:length - 1 + n], whole
 
-def stripe_counts(texts: DataFrame, length: int, min_count: int) -> DataFrame:
-    """``lang, prefix, next, n``: the entries of merged stripes that reach ``min_count``, for runs of ``length`` words.
 
-    ``texts`` has ``lang`` and ``text``. The prefix of a single word is the empty text.
-    """
-    schema = pa.schema([("lang", pa.string()), ("prefix", pa.string()), ("part", pa.int32()),
-                        ("next", pa.list_(pa.string())), ("n", pa.list_(pa.int64()))])
+def frequent_words(texts: DataFrame, min_count: int) -> DataFrame:
+    """``lang, phrase, n, run``: words that occur ``min_count`` times or more in a language, with their hashes."""
+    schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
 
-    def striped(batches: Batches) -> Batches:
+    def counted(batches: Batches) -> Batches:
         held: defaultdict[str, Counter] = defaultdict(Counter)
 
-        def stripes():
-            parts: defaultdict[tuple, list] = defaultdict(list)
-            for lang, runs in held.items():
-                for run, n in runs.items():
-                    prefix, _, word = run.rpartition(b" ")
-                    parts[lang, prefix, crc32(word) % (PARTS if prefix else WORD_PARTS)].append((word, n))
+        def rows():
+            for lang, words in held.items():
+                text = pa.array(list(words), pa.binary()).cast(pa.string())
+                yield record_batch(schema, pa.array([lang]).take(pa.array(np.zeros(len(words), np.int32))), text, list(words.values()))
             held.clear()
-            keys = list(parts)
-            for i in range(0, len(keys), 10_000):
-                some = keys[i:i + 10_000]
-                yield record_batch(schema, *zip(*[(lang, prefix.decode(), part) for lang, prefix, part in some]),
-                                   [[w.decode() for w, _ in parts[k]] for k in some], [[n for _, n in parts[k]] for k in some])
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
-                for words in pieces(text):
-                    held[lang].update(words if length == 1 else map(b" ".join, zip(*[words[i:] for i in range(length)])))
-                    if sum(map(len, held.values())) >= HELD:
-                        yield from stripes()
-        yield from stripes()
+                held[lang].update(text.lower().translate(TO_SPACES).split())
+                if len(held[lang]) >= HELD_WORDS:
+                    yield from rows()
+        yield from rows()
 
-    found = pa.schema([("lang", pa.string()), ("prefix", pa.string()), ("next", pa.string()), ("n", pa.int64())])
-
-    def added_up(batches: Batches) -> Batches:
-        key, total = None, Counter()
+    def hashed(batches: Batches) -> Batches:
+        for batch in batches:
+            keys = [word_hash(*k) for k in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.array(keys, np.uint64).view(np.int64))], names=[*schema.names, "run"])
 
-        def frequent():
-            return [(*key[:2], word, n) for word, n in total.items() if n >= min_count]
+    return (texts.mapInArrow(counted, "lang string, phrase string, n bigint")
+            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+            .mapInArrow(hashed, "lang string, phrase string, n bigint, run bigint"))
 
-        for batch in batches:
-            out = []
-            for *k, words, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if k != key:
-                    out += frequent()
-                    key, total = k, Counter()
-                for word, n in zip(words, counts, strict=True):
-                    total[word] += n
-            if out:
-                yield record_batch(found, *zip(*out))
-        if key and (out := frequent()):
-            yield record_batch(found, *zip(*out))
-
-    keys = ["lang", "prefix", "part"]
-    return (texts.mapInArrow(striped, "lang string, prefix string, part int, next array<string>, n array<bigint>")
-            .repartition(*keys).sortWithinPartitions(*keys)
-            .mapInArrow(added_up, "lang string, prefix string, next string, n bigint"))
-
-
-def sieve_of(runs: DataFrame) -> bytes:
-    """A bit for every frequent run of ``lang, phrase``: of fixed size, and never without one that is frequent."""
-    schema = pa.schema([("byte", pa.int32()), ("bits", pa.int32())])
-
-    def marked(batches: Batches) -> Batches:
-        bits = np.zeros(SIEVE_BITS, np.uint8)
-        for batch in batches:
-            bits[[bit(lang, run) for lang, run in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True)]] = 1
-        packed = np.packbits(bits)
-        held = np.flatnonzero(packed)
-        yield record_batch(schema, held, packed[held])
 
+def sieve_of(runs: DataFrame) -> np.ndarray:
+    """Whether a frequent run may end in these bits: of fixed size, and never false for one that is frequent."""
+    place = F.col("run").bitwiseAND(SIEVE_BITS - 1)
+    found = (runs.select(F.shiftright(place, 3).alias("byte"), F.expr("shiftleft(1, cast(run & 7 as int))").alias("bit"))
+             .groupBy("byte").agg(F.bit_or("bit").alias("bits")).toArrow())
     sieve = np.zeros(SIEVE_BITS // 8, np.uint8)
-    found = (runs.select("lang", "phrase").mapInArrow(marked, "byte int, bits int").groupBy("byte")
-             .agg(F.bit_or("bits").alias("bits")).toArrow())
     sieve[found["byte"].to_numpy()] = found["bits"].to_numpy()
-    return sieve.tobytes()
+    return sieve
+
+
+def passes(sieve: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    place = runs & np.uint64(SIEVE_BITS - 1)
+    return (sieve[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def stretches(words: np.ndarray, passed: np.ndarray, length: int) -> np.ndarray:
+    """What is left of ``words`` where two neighbouring runs of ``length`` words pass; all else shrinks to gaps."""
+    beside = np.concatenate(([False], passed, [False]))
+    inside = passed & (beside[:-2] | beside[2:])
+    kept = np.zeros(len(words), bool)
+    for i in range(length):
+        kept[i:i + len(inside)] |= inside
+    left = np.where(kept, words, np.uint64(0))
+    return left[(left != 0) | np.concatenate(([True], left[:-1] != 0))] if len(left) else left
+
+
+def hashed_texts(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """``words``: the hashes of all texts' frequent words in order, many texts a row, with zeros for gaps."""
+    sent = texts.sparkSession.sparkContext.broadcast(sieve_of(words))
+
+    class Hashes(dict):
+        def __init__(self, lang: str):
+            super().__init__({BREAK: 0})
+            self.lang = lang
+
+        def __missing__(self, word: bytes) -> int:
+            if len(self) > HELD_WORDS:
+                self.clear()
+                self[BREAK] = 0
+            h = np.uint64(word_hash(self.lang, word))
+            self[word] = found = int(h) if passes(sent.value, h) else 0
+            return found
+
+    def coded(batches: Batches) -> Batches:
+        known: dict[str, Hashes] = {}
+        for batch in batches:
+            held, size = [], 0
+            for lang, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
+                found = text.lower().translate(TO_BREAKS).replace(BREAK, b" \xff ").split()
+                hashes = known.setdefault(lang, Hashes(lang))
+                held += [np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found)), np.zeros(1, np.uint64)]
+                size += len(found)
+                if size >= HELD_RUNS:
+                    yield row(held)
+                    held, size = [], 0
+            if held:
+                yield row(held)
+
+    def row(held: list[np.ndarray]) -> pa.RecordBatch:
+        every = np.concatenate(held)
+        return pa.RecordBatch.from_arrays([pa.array([stretches(every, every != 0, 1).tobytes()], pa.binary())], names=["words"])
+
+    return texts.mapInArrow(coded, "words binary")
 
 
 def left_over(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """What longer frequent runs can lie in: ``lang, text`` with one stretch a line."""
+    """What longer frequent runs can lie in, in the form of :func:`hashed_texts`."""
     sent = texts.sparkSession.sparkContext.broadcast(sieve_of(runs))
-    schema = pa.schema([("lang", pa.string()), ("text", pa.string())])
 
     def cut(batches: Batches) -> Batches:
-        sieve = np.unpackbits(np.frombuffer(sent.value, np.uint8)).astype(bool)
         for batch in batches:
             out = []
-            for lang, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
-                found = [b" ".join(s) for words in pieces(text) for s in frequent_stretches(words, lang, length, sieve)]
-                if found:
-                    out.append((lang, b"\n".join(found).decode()))
-            if out:
-                yield record_batch(schema, *zip(*out))
+            for words in hashes_of(batch):
+                run, word, whole = windows(words, length)
+                out.append(stretches(words, whole & passes(sent.value, joined(run, word)), length).tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["words"])
+
+    return texts.mapInArrow(cut, "words binary")
+
+
+def hashes_of(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_py(), np.uint64) for x in batch.column(0)]
+
+
+def summed(prefix: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Adds up the counts of equal entries; the result is in order of prefix and part of the stripe."""
+    order = np.lexsort((word, word % np.uint64(PARTS), prefix))
+    prefix, word, n = prefix[order], word[order], n[order]
+    first = np.flatnonzero(np.concatenate(([True], (prefix[1:] != prefix[:-1]) | (word[1:] != word[:-1]))))
+    return prefix[first], word[first], np.add.reduceat(n, first)
+
+
+def frequent_entries(texts: DataFrame, length: int, min_count: int) -> DataFrame:
+    """``prefix, next, n, run``: the entries of merged stripes that reach ``min_count``, for runs of ``length`` words."""
+    signed = lambda a: pa.array(np.ascontiguousarray(a).view(np.int64))
 
-    return texts.mapInArrow(cut, "lang string, text string")
+    def striped(batches: Batches) -> Batches:
+        held, size = [], 0
+
+        def stripes():
+            prefix, word = (np.concatenate(a) for a in zip(*held))
+            prefix, word, n = summed(prefix, word, np.ones(len(word), np.int64))
+            part = word % np.uint64(PARTS)
+            first = np.flatnonzero(np.concatenate(([True], (prefix[1:] != prefix[:-1]) | (part[1:] != part[:-1]))))
+            ends = pa.array(np.append(first, len(word)).astype(np.int32))
+            whole = pa.RecordBatch.from_arrays(
+                [signed(prefix[first]), pa.array(part[first].astype(np.int32)), pa.ListArray.from_arrays(ends, signed(word)),
+                 pa.ListArray.from_arrays(ends, pa.array(n))], names=["prefix", "part", "next", "n"])
+            for i in range(0, whole.num_rows, 50_000):
+                yield whole.slice(i, 50_000)
+
+        for batch in batches:
+            for words in hashes_of(batch):
+                run, word, whole = windows(words, length)
+                if whole.any():
+                    held.append((run[whole], word[whole]))
+                    size += len(held[-1][0])
+                if size >= HELD_RUNS:
+                    yield from stripes()
+                    held, size = [], 0
+        if held:
+            yield from stripes()
+
+    def added_up(batches: Batches) -> Batches:
+        empty = np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        rest = empty
+
+        def frequent(prefix, word, n):
+            often = n >= min_count
+            prefix, word = prefix[often], word[often]
+            return pa.RecordBatch.from_arrays([signed(prefix), signed(word), pa.array(n[often]), signed(joined(prefix, word))],
+                                              names=["prefix", "next", "n", "run"])
+
+        for batch in batches:
+            prefix = np.repeat(batch.column(0).to_numpy().view(np.uint64), np.diff(batch.column(2).offsets.to_numpy()))
+            entries = [prefix, batch.column(2).flatten().to_numpy().view(np.uint64), batch.column(3).flatten().to_numpy()]
+            if len(prefix) or len(rest[0]):
+                # The last run of a batch can go on in the next one.
+                last = prefix[-1] if len(prefix) else rest[0][-1]
+                prefix, word, n = summed(*(np.concatenate(c) for c in zip(rest, entries)))
+                open_ = prefix == last
+                rest = prefix[open_], word[open_], n[open_]
+                yield frequent(prefix[~open_], word[~open_], n[~open_])
+        if len(rest[0]):
+            yield frequent(*rest)
+
+    return (texts.mapInArrow(striped, "prefix bigint, part int, next array<bigint>, n array<bigint>")
+            .repartition("prefix", "part").sortWithinPartitions("prefix", "part")
+            .mapInArrow(added_up, "prefix bigint, next bigint, n bigint, run bigint"))
 
 
 def frequent_phrases(texts: DataFrame, max_words: int, min_count: int) -> DataFrame:
     """``lang, words, phrase, n`` for every run of up to ``max_words`` words that occurs ``min_count`` times or more."""
-    found = []
-    for length in range(1, max_words + 1):
-        entries = stripe_counts(texts, length, min_count)
-        found.append(saved(entries.select("lang", F.lit(length).alias("words"), F.ltrim(F.concat_ws(" ", "prefix", "next")).alias("phrase"), "n"),
-                           f"phrases-{length}"))
+    words = saved(frequent_words(texts, min_count), "frequent-words")
+    found, left = [words], saved(hashed_texts(texts, words), "hashed-texts")
+    for length in range(2, max_words + 1):
+        shorter = found[-1].select("lang", F.col("phrase").alias("start"), F.col("run").alias("prefix"))
+        last = words.select(F.col("phrase").alias("end"), F.col("run").alias("next"))
+        found.append(saved(frequent_entries(left, length, min_count).join(shorter, "prefix").join(last, "next")
+                           .select("lang", F.concat_ws(" ", "start", "end").alias("phrase"), "n", "run"), f"phrases-{length}"))
         if length < max_words:
-            texts = saved(left_over(texts, found[-1], length), f"stretches-{length}")
-    return reduce(DataFrame.unionByName, found)
+            left = saved(left_over(left, found[-1], length), "stretches")
+    return reduce(DataFrame.unionByName, [f.select("lang", F.lit(i).alias("words"), "phrase", "n") for i, f in enumerate(found, 1)])
 
 
 def part(first: int | str, n: int | str):
@@ -216,7 +309,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
         n: Counter = Counter()
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
-                n[lang] += len(text.translate(BREAKS).split())
+                n[lang] += len(text.translate(TO_SPACES).split())
         yield record_batch(schema, list(n), list(n.values()))
 
     return texts.mapInArrow(counted, "lang string, n bigint").groupBy("lang").agg(F.sum("n").alias("n"))
