@@ -129,16 +129,18 @@ def hashed_texts(texts: DataFrame, words: DataFrame) -> DataFrame:
     sent = texts.sparkSession.sparkContext.broadcast(sieve_of(words))
 
     class Hashes(dict):
+        """The hash of each word of a language, zero if the word is rare."""
+
         def __init__(self, lang: str):
             super().__init__({BREAK: 0})
-            self.lang = lang
+            self.lang, self.sieve = lang, sent.value.tobytes()
 
         def __missing__(self, word: bytes) -> int:
             if len(self) > HELD_WORDS:
                 self.clear()
                 self[BREAK] = 0
-            h = np.uint64(word_hash(self.lang, word))
-            self[word] = found = int(h) if passes(sent.value, h) else 0
+            h = word_hash(self.lang, word)
+            self[word] = found = h if self.sieve[h % SIEVE_BITS >> 3] >> (h & 7) & 1 else 0
             return found
 
     def coded(batches: Batches) -> Batches:

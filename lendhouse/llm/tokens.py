@@ -247,8 +247,12 @@ def read_shards(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataF
             .mapInArrow(documents, f"`{id_col}` {id_type}, start bigint, n_tokens bigint, ids_crc32 bigint"))
 
 
-def token_counts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col, n_tokens`` for every row, without an end id; null text has none."""
+def token_counts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", lasting: bool = True) -> DataFrame:
+    """``id_col, n_tokens`` for every row, without an end id; null text has none.
+
+    Workers keep the pieces they know for their next task. With ``lasting`` off they
+    forget them, which leaves their memory to other work.
+    """
     source = docs.select(F.col(id_col), F.col(text_col).cast("string"))
 
     def counted(batches: Batches) -> Batches:
@@ -256,5 +260,7 @@ def token_counts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
         for batch in batches:
             n = [len(coder.encode(t.decode())) // coder.dtype.itemsize for t in utf8(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64())], names=[id_col, "n_tokens"])
+        if not lasting:
+            coder.known.clear()
 
     return source.mapInArrow(counted, f"`{id_col}` {source.schema[0].dataType.simpleString()}, n_tokens bigint")
