@@ -7,6 +7,7 @@ lost executor or a restart repeats one stage at most.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +22,13 @@ LEAST_SCORE = 0.5
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps documents whose language is one of the learned ones; texts without letters and unclear ones go."""
     model = language.train(docs)
+    place = docs.columns.index("text")
 
-    @F.pandas_udf("double")
-    def score(text):
-        return text.map(lambda t: model.predict(t or "")[1])
+    def known(batches):
+        for batch in batches:
+            yield batch.filter(pa.array([model.predict(t.as_py() or "")[1] >= LEAST_SCORE for t in batch.column(place)], pa.bool_()))
 
-    return docs.where(score("text") >= LEAST_SCORE)
+    return docs.mapInArrow(known, docs.schema)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -57,7 +59,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 def in_batches(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Places the tokens of what is left in batches."""
-    return packing.packed(tokens.token_counts(docs, tokenizer_file()))
+    return packing.packed(tokens.token_counts(docs, tokenizer_file(), lasting=False))
 
 
 def with_lengths(docs: DataFrame) -> DataFrame:
