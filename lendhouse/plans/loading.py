@@ -12,7 +12,12 @@ after the last committed slice.
 
 Merging a slice of several batches gives exactly the state that merging its
 batches one by one would give, so the slice size is a throughput setting,
-not a semantic one.
+not a semantic one. The etl log has the same rows for any slice size too, except that
+the batches of one slice share their start and end times.
+
+A table whose load fails for any reason leaves the others alone: it keeps what it had
+and its log rows say why. If even the commit of a slice fails, the log still gets a
+commit of its own.
 """
 
 from __future__ import annotations
@@ -33,7 +38,7 @@ from pyspark.sql import types as T
 from lendhouse.functions.columns import ntz
 from lendhouse.operators import audit, history, marts, quality
 from lendhouse.plans.lending import DEFAULT_AS_OF, Lending
-from lendhouse.schemas import FEED_ORDER, FEEDS, HISTORY_TABLES, OPEN_END
+from lendhouse.schemas import FEED_ORDER, FEEDS, HISTORY_TABLES, LOAD_DONE, LOAD_STATUS_SCHEMA, OPEN_END
 from lendhouse.sources.feeds import Feeds, SchemaMismatch
 from lendhouse.sources.store import WarehouseStore
 
@@ -106,8 +111,13 @@ def _no_rows(spark: SparkSession, name: str) -> DataFrame:
 
 
 def _empty_state() -> dict:
-    return {"seq": 0, "last_batch": None, "newest": {}, "batches_loaded": 0, "stage": {}, "dds": {}, "sizes": {},
-            "quarantine": [], "etl_logs": [], "marts": {}}
+    return {"seq": 0, "last_batch": None, "newest": {}, "batches_loaded": 0, "stage": {}, "stage_sizes": {}, "dds": {},
+            "sizes": {}, "quarantine": [], "etl_logs": [], "load_status": [], "blocked": [], "marts": {}}
+
+
+def _error_text(error: Exception | str) -> str:
+    """What the log says of an error: never empty, and cut to the log's column."""
+    return (str(error) or type(error).__name__)[:ERROR_LIMIT]
 
 
 def _iso(b: dt.datetime) -> str:
@@ -119,13 +129,27 @@ def _batch_col(batches: list[dt.datetime]):
 
 
 class Warehouse:
-    """The stage, detail store, quarantine, etl log and marts of one warehouse folder."""
+    """The stage, detail store, quarantine, etl log, load status table and marts of one warehouse folder.
 
-    def __init__(self, spark: SparkSession, feeds: Feeds, root: str):
+    ``history_mode`` is how type 2 histories grow (see :func:`~lendhouse.operators.history.scd2_versions`);
+    a folder should keep to one mode until its histories are repaired.
+    """
+
+    def __init__(self, spark: SparkSession, feeds: Feeds, root: str, history_mode: str = "changed_only"):
         self.spark = spark
         self.feeds = feeds
+        self.history_mode = history_mode
         self.store = WarehouseStore(spark, root)
-        self.state = self.store.latest_commit() or _empty_state()
+        self.state = self._committed()
+
+    def _committed(self) -> dict:
+        return _empty_state() | (self.store.latest_commit() or {})
+
+    def _publish(self, changes: dict) -> None:
+        """Commits the current state with ``changes``."""
+        new = {**copy.deepcopy(self.state), **changes, "seq": self.state["seq"] + 1}
+        self.store.commit(new)
+        self.state = new
 
     # ---------------------------------------------------------------- reading
     def dds(self, name: str) -> DataFrame | None:
@@ -153,7 +177,7 @@ class Warehouse:
         return df.drop("load_dttm") if name not in HISTORY_TABLES else df
 
     def table(self, kind: str, name: str) -> DataFrame | None:
-        entry = self.state[kind] if kind in ("quarantine", "etl_logs") else self.state[kind].get(name)
+        entry = self.state[kind] if kind in ("quarantine", "etl_logs", "load_status") else self.state[kind].get(name)
         return self.store.read(entry)
 
     def _prior_first_valid(self) -> dict[str, DataFrame]:
@@ -169,105 +193,177 @@ class Warehouse:
                 out[name] = df.select(key, F.col("load_dttm").alias("first_valid_dttm"))
         return out
 
+    # ----------------------------------------------------------- load status
+    @property
+    def load_status(self) -> DataFrame:
+        """The stored load status table: the source's reports and one row per table and loaded batch."""
+        stored = self.table("load_status", None)
+        return self.spark.createDataFrame([], LOAD_STATUS_SCHEMA) if stored is None else stored
+
+    def take_load_status(self) -> None:
+        """Appends what the source reports and the stored table lacks."""
+        new = self.feeds.load_status.subtract(self.load_status)
+        if self.state["load_status"] and new.isEmpty():
+            return
+        entry = self.store.write(new, "load_status", "load_status", self.state["seq"] + 1)
+        self._publish({"load_status": self.state["load_status"] + [entry]})
+
+    def log_blocked(self, blocked: dict[dt.datetime, list[str]]) -> None:
+        """Logs, once for each batch, that its own day's sources were not ready and which tables block it."""
+        new = {b: tables for b, tables in sorted(blocked.items()) if _iso(b) not in self.state["blocked"]}
+        if not new:
+            return
+        now = dt.datetime.now()
+        rows = [(0, "check_source_ready", "source", "data_load_status", None, None, None, None, None, now, now, Decimal("0.00"),
+                 "FAILED", "source not ready: " + ", ".join(tables), None, b) for b, tables in new.items()]
+        entry = self._write_logs(rows, self.state["seq"] + 1)
+        self._publish({"etl_logs": self.state["etl_logs"] + [entry], "blocked": self.state["blocked"] + [_iso(b) for b in new]})
+
     # --------------------------------------------------------------- loading
-    def load_slice(self, batches: list[dt.datetime], lend: Lending | None = None,
-                   merge: bool = True) -> tuple[list[tuple], list[tuple]]:
-        """Stages and (optionally) merges one slice; commits it. Returns result rows.
+    def load_slice(self, batches: list[dt.datetime], lend: Lending | None = None, merge: bool = True,
+                   tables: tuple[str, ...] = FEED_ORDER) -> tuple[list[tuple], list[tuple]]:
+        """Stages and (optionally) merges one slice of ``tables``; commits it. Returns result rows.
 
         ``lend`` decides which parents are known; by default they come from the
         committed store and the slice. A table that already holds a newer batch
         refuses the slice: it stays as it is and reports FAILED. So does a table
-        whose feed cannot be read; the error goes to the log. Loading a slice again
-        replaces its rejects and adds nothing to the detail store.
+        whose load stops with an error. Batches in which a key has two different
+        rows, or in which every row is rejected, fail for their table alone.
+        Loading a slice again replaces its rejects and adds nothing to the detail store.
         """
         batches = sorted(batches)
-        seq = self.state["seq"] + 1
         if lend is None:
             lend = SliceLending(_SlicedFeeds(self.feeds, batches), self._prior_first_valid())
+        persisted: list[DataFrame] = []
+        try:
+            return self._load_slice(batches, lend, merge, tables, persisted)
+        except Exception as error:
+            try:
+                self._log_failed_slice(batches, merge, tables, error)
+            except Exception as log_error:
+                raise ExceptionGroup("a load and the log of its failure both failed", [error, log_error]) from None
+            raise
+        finally:
+            for v in persisted:
+                v.unpersist()
+
+    def _load_slice(self, batches, lend, merge, tables, persisted) -> tuple[list[tuple], list[tuple]]:
+        seq = self.state["seq"] + 1
         new = copy.deepcopy(self.state)
-        stage_rows, dds_rows, log_rows, persisted = [], [], [], []
+        stage_rows, dds_rows, log_rows, delivered_rows = [], [], [], []
 
         def load_table(name: str):
-            out_stage, out_dds, out_logs = [], [], []
-            spec = FEEDS[name]
-            clock = time.time()
-            newest = self.state["newest"].get(name)
+            clock, updates = time.time(), {}
             try:
-                if merge and newest is not None and _iso(batches[0]) < newest:
-                    raise StaleSlice(f"{name} already holds the batch of {newest}")
-                v = lend.validated(name).where(_batch_col(batches)).distinct()
-                v = v.persist(StorageLevel.MEMORY_AND_DISK)
-                persisted.append(v)
-                if isinstance(lend, SliceLending):
-                    # Children of this table validate against the persisted rows.
-                    lend._validated[name] = v
-                grouped = {r[0]: (r[1], r[2]) for r in v.groupBy("load_dttm").agg(
-                    F.count(F.lit(1)), F.count_if("passed")).collect()}
-                counts = {b: grouped.get(b, (0, 0)) for b in batches}
-                # Stage holds one batch: the newest that did not fail.
-                fine = [b for b, (n, ok) in counts.items() if ok or not n]
-                passing = v.where("passed").select(*spec.columns)
-                entry = self.store.write(passing.where(_batch_col(fine[-1:])), "stage", name, seq) if fine else None
-            except (SchemaMismatch, StaleSlice, PySparkException) as e:
-                # The table fails; its children validate against the parents already stored.
+                passing, counts, stage_row, logs = self._stage(name, batches, lend, merge, seq, updates, persisted)
+            except Exception as e:  # any error fails this table alone
+                # Its children validate against the parents already stored.
                 lend._validated[name] = _no_rows(self.spark, name)
-                out_stage.append((name, 0, 0, 0, "FAILED"))
-                out_dds += [(name, 0, 0, 0, "FAILED")] * merge
-                out_logs.append(self._log("stage", name, batches[-1], 0, 0, "FAILED", str(e)[:ERROR_LIMIT], None, clock))
-                return out_stage, out_dds, out_logs, {}
-            extracted = sum(n for n, _ in counts.values())
-            loaded = sum(ok for _, ok in counts.values())
-            failed = extracted > 0 and loaded == 0
-            out_stage.append((name, extracted, loaded, extracted - loaded, "FAILED" if failed else "SUCCESS"))
-            # A failed table keeps its previous stage table.
-            updates = {("stage", name): entry} if fine else {}
-            notes = {}
-            updates[("quarantine", name)] = self._other_rejects(name, batches, seq)
-            if extracted > loaded:
-                q_entry = self.store.write(quality.rejects(v, name, spec.key), "quarantine", name, seq)
-                updates[("quarantine", name)].append({**q_entry, "table": name, "batches": [_iso(b) for b in batches]})
-                notes = {r["load_dttm"]: r["notes"] for r in
-                         quality.join_notes(quality.reject_notes(self.store.read(q_entry))).collect()}
-            for b, (n, ok) in sorted(counts.items()):
-                st = "FAILED" if n > 0 and ok == 0 else "SUCCESS"
-                out_logs.append(self._log("stage", name, b, n, ok, st, None, notes.get(b), clock))
+                layers = ("stage", "dds") if merge else ("stage",)
+                logs = [self._log(layer, name, b, 0, 0, "FAILED", _error_text(e), None, clock,
+                                  after=self.state["stage_sizes" if layer == "stage" else "sizes"].get(name, 0))
+                        for layer in layers for b in batches]
+                return [(name, 0, 0, 0, "FAILED")], [(name, 0, 0, 0, "FAILED")] * merge, logs, {}, []
+            merged_rows = []
             if merge:
-                out_dds += self._merge(name, passing, counts, updates, seq, out_logs)
-                delivered = [_iso(b) for b, (n, _) in counts.items() if n]
-                if delivered:
-                    updates[("newest", name)] = delivered[-1]
-            return out_stage, out_dds, out_logs, updates
+                clock, merged = time.time(), {}
+                try:
+                    merged_rows = self._merge(name, passing, counts, merged, seq, logs)
+                    updates |= merged
+                except Exception as e:
+                    merged_rows = [(name, 0, 0, 0, "FAILED")]
+                    logs += [self._log("dds", name, b, 0, 0, "FAILED", _error_text(e), None, clock,
+                                       after=self.state["sizes"].get(name, 0)) for b in batches]
+            delivered = [(name, b, LOAD_DONE, n) for b, (n, _) in counts.items() if n]
+            return [stage_row], merged_rows, logs, updates, delivered
 
         # Tables of one level depend only on earlier levels, so a level loads concurrently.
         for level in LOAD_LEVELS:
+            wanted = [n for n in level if n in tables]
             with ThreadPoolExecutor(max_workers=len(level)) as pool:
-                results = list(pool.map(load_table, level))
-            for out_stage, out_dds, out_logs, updates in results:
+                results = list(pool.map(load_table, wanted))
+            for out_stage, out_dds, out_logs, updates, delivered in results:
                 stage_rows += out_stage
                 dds_rows += out_dds
                 log_rows += out_logs
+                delivered_rows += delivered
                 for (kind, name), entry in updates.items():
                     if kind == "quarantine":
                         new["quarantine"] = [e for e in new["quarantine"] if e["table"] != name] + entry
                     elif kind == "dds_part":
                         new["dds"][name] = list(new["dds"].get(name, [])) + [entry]
-                    elif kind == "size":
-                        new["sizes"][name] = entry
                     else:
                         new[kind][name] = entry
         order = {n: i for i, n in enumerate(FEED_ORDER)}
         stage_rows.sort(key=lambda r: order[r[0]])
         new["etl_logs"].append(self._write_logs(log_rows, seq))
+        if delivered_rows:
+            done = self.spark.createDataFrame(delivered_rows, LOAD_STATUS_SCHEMA).subtract(self.load_status)
+            new["load_status"].append(self.store.write(done, "load_status", "load_status", seq))
         new["seq"] = seq
         if merge:
             new["last_batch"] = max(_iso(batches[-1]), self.state["last_batch"] or "")
-            new["batches_loaded"] = self.state.get("batches_loaded", 0) + len(batches)
+            new["batches_loaded"] = self.state["batches_loaded"] + len(batches)
         self.store.commit(new)
         self.state = new
-        for v in persisted:
-            v.unpersist()
         return stage_rows, dds_rows
 
+    def _stage(self, name, batches, lend, merge, seq, updates, persisted):
+        """Validates and stages a table's part of a slice: its passing rows, counts by batch, result row and log rows."""
+        spec, clock = FEEDS[name], time.time()
+        newest = self.state["newest"].get(name)
+        if merge and newest is not None and _iso(batches[0]) < newest:
+            raise StaleSlice(f"{name} already holds the batch of {newest}")
+        v = lend.validated(name).where(_batch_col(batches)).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        persisted.append(v)
+        repeated = (F.col("n") > 1) & F.col(spec.key).isNotNull()
+        grouped = {r[0]: r[1:] for r in v.groupBy("load_dttm", spec.key)
+                   .agg(F.count(F.lit(1)).alias("n"), F.count_if("passed").alias("ok")).groupBy("load_dttm")
+                   .agg(F.sum("n"), F.sum("ok"), F.count_if(repeated), F.min(F.when(repeated, F.col(spec.key)))).collect()}
+        counts, errors, unfit = {}, {}, []
+        for b in batches:
+            n, ok, keys, example = grouped.get(b, (0, 0, 0, None))
+            if keys:
+                errors[b] = f"{keys} keys have different rows in this batch, the smallest is {example}"
+                unfit.append(b)
+            elif n and not ok:
+                errors[b] = f"all {n} rows were rejected"
+            counts[b] = (n, 0 if keys else ok)
+        if unfit:
+            v = v.where(~_batch_col(unfit))
+        if isinstance(lend, SliceLending):
+            # Children of this table validate against the persisted rows.
+            lend._validated[name] = v
+        # Stage holds one batch: the newest that did not fail. With none, the previous stage table stays.
+        fine = [b for b in batches if b not in errors]
+        passing = v.where("passed").select(*spec.columns)
+        if fine:
+            updates["stage", name] = self.store.write(passing.where(_batch_col(fine[-1:])), "stage", name, seq)
+        notes = {}
+        updates["quarantine", name] = self._other_rejects(name, batches, seq)
+        extracted, loaded = (sum(c[i] for c in counts.values()) for i in (0, 1))
+        if extracted > loaded:
+            q_entry = self.store.write(quality.rejects(v, name, spec.key), "quarantine", name, seq)
+            updates["quarantine", name].append({**q_entry, "table": name, "batches": [_iso(b) for b in batches]})
+            notes = {r["load_dttm"]: r["notes"] for r in
+                     quality.join_notes(quality.reject_notes(self.store.read(q_entry))).collect()}
+        held, logs = self.state["stage_sizes"].get(name, 0), []
+        for b, (n, ok) in counts.items():
+            held = held if b in errors else ok
+            logs.append(self._log("stage", name, b, n, ok, "FAILED" if b in errors else "SUCCESS", errors.get(b),
+                                  notes.get(b), clock, after=held))
+        updates["stage_sizes", name] = held
+        status = "FAILED" if extracted and not loaded else "SUCCESS"
+        return passing, counts, (name, extracted, loaded, extracted - loaded, status), logs
+
+    def _log_failed_slice(self, batches, merge, tables, error) -> None:
+        """Commits one failed log row per layer, table and batch on top of the newest committed state."""
+        self.state, clock = self._committed(), time.time()
+        rows = [self._log(layer, name, b, 0, 0, "FAILED", _error_text(error), None, clock,
+                          after=self.state["stage_sizes" if layer == "stage" else "sizes"].get(name, 0))
+                for layer in (("stage", "dds") if merge else ("stage",)) for name in tables for b in batches]
+        self._publish({"etl_logs": self.state["etl_logs"] + [self._write_logs(rows, self.state["seq"] + 1)]})
+
     def _other_rejects(self, name: str, batches: list[dt.datetime], seq: int) -> list[dict]:
         """The table's stored rejects of all batches but these."""
         loaded, kept = {_iso(b) for b in batches}, []
@@ -288,12 +384,14 @@ class Warehouse:
             # again, so newly closed ones are appended as a part and the open set
             # is rewritten.
             before = self.open_versions(name)
-            merged, _ = history.merge_scd2(before, staged, key, list(spec.history_attrs))
+            merged, _ = history.merge_scd2(before, staged, key, list(spec.history_attrs), self.history_mode)
             merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
             is_open = F.col("valid_to_dttm") == ntz(OPEN_END)
-            closed_entry = self.store.write(merged.where(~is_open), "dds", f"{name}/closed", seq)
-            open_entry = self.store.write(merged.where(is_open), "dds", f"{name}/open", seq)
-            merged.unpersist()
+            try:
+                closed_entry = self.store.write(merged.where(~is_open), "dds", f"{name}/closed", seq)
+                open_entry = self.store.write(merged.where(is_open), "dds", f"{name}/open", seq)
+            finally:
+                merged.unpersist()
             per_batch = lambda df, column: dict(df.where(F.col(column).isin([ntz(b) for b in counts])).groupBy(column).count().collect())
             opened = per_batch(self.store.read([closed_entry, open_entry]), "valid_from_dttm")
             closed = per_batch(self.store.read(closed_entry), "valid_to_dttm")
@@ -301,48 +399,40 @@ class Warehouse:
             for b, n in (per_batch(before, "valid_from_dttm") if before is not None else {}).items():
                 opened[b] = opened.get(b, 0) - n
             previous = self.state["dds"].get(name) or {"closed": []}
-            updates[("dds", name)] = {"closed": list(previous["closed"]) + [closed_entry], "open": open_entry}
+            updates["dds", name] = {"closed": list(previous["closed"]) + [closed_entry], "open": open_entry}
         else:
             added = history.merge_insert_only(self.dds(name), staged, key, spec.columns)
             entry = self.store.write(added, "dds", name, seq)
             opened = dict(self.store.read(entry).groupBy("load_dttm").count().collect())
-            updates[("dds_part", name)] = entry
+            updates["dds_part", name] = entry
             closed = {}
-        size = int(self.state["sizes"].get(name, 0)) + sum(opened.values())
-        updates[("size", name)] = size
-        rows = []
+        size, rows = int(self.state["sizes"].get(name, 0)), []
         for b, (_, ok) in sorted(counts.items()):
+            size += opened.get(b, 0)
             rows.append((name, ok, opened.get(b, 0), closed.get(b, 0), "SUCCESS"))
             log_rows.append(self._log("dds", name, b, ok, opened.get(b, 0), "SUCCESS", None, None, clock, after=size))
+        updates["sizes", name] = size
+        delivered = [_iso(b) for b, (n, _) in sorted(counts.items()) if n]
+        if delivered:
+            updates["newest", name] = delivered[-1]
         return rows
 
     @staticmethod
-    def _log(layer, name, batch, extracted, loaded, status, error, notes, clock, after=None):
-        """One log row; ``clock`` is when the table's load began, and it ends now."""
+    def _log(layer, name, batch, extracted, loaded, status, error, notes, clock, after):
+        """One log row; ``clock`` is when the load began, and it ends now. ``after`` is the target table's size then."""
         if layer == "stage":
             process, src_db, dst_db = f"Load {name}", "source", "stage"
         else:
             process, src_db, dst_db = f"load_{name}", "stage", "dds"
-        # Stage holds exactly the loaded rows; the detail table's size is tracked per commit.
-        rows_after = loaded if after is None else after
-        started, ended = (dt.datetime.fromtimestamp(int(t)) for t in (clock, time.time()))
-        return (0, process, src_db, name, dst_db, name, extracted, loaded, rows_after, started, ended,
-                Decimal(str(round(time.time() - clock, 2))), status, error, notes, batch)
+        started, ended = dt.datetime.fromtimestamp(clock), dt.datetime.now()
+        return (0, process, src_db, name, dst_db, name, extracted, loaded, after, started, ended,
+                Decimal(str(round((ended - started).total_seconds(), 2))), status, error, notes, batch)
 
     def _write_logs(self, rows: list[tuple], seq: int) -> dict:
         frame = self.spark.createDataFrame(rows, ETL_LOG).withColumn(
             "log_id", F.xxhash64("process_name", "load_timestamp", "load_dttm"))
         return self.store.write(frame, "etl_logs", "etl_logs", seq)
 
-    def log_blocked(self, batch: dt.datetime, blocking: list[str]) -> None:
-        """Logs that the sources of a batch's day were not ready, naming the tables that block it."""
-        new = copy.deepcopy(self.state)
-        new["seq"] += 1
-        rows = [self._log("stage", name, batch, 0, 0, "BLOCKED", None, "source not ready", time.time()) for name in blocking]
-        new["etl_logs"].append(self._write_logs(rows, new["seq"]))
-        self.store.commit(new)
-        self.state = new
-
     # ------------------------------------------------------------------ marts
     def rebuild_marts(self, as_of=DEFAULT_AS_OF) -> None:
         """Replaces the three monthly marts, computed from the committed detail store."""
@@ -385,7 +475,7 @@ def feed_batches(feeds: Feeds) -> list[dt.datetime]:
     """Distinct batch stamps over the seven feeds, in time order (one per delivery day)."""
     parts = []
     for name in FEED_ORDER:
-        with suppress(SchemaMismatch):  # the load reports it for its table
+        with suppress(SchemaMismatch, PySparkException):  # the load reports it for its table
             parts.append(feeds[name].select("load_dttm"))
     if not parts:
         return []
@@ -395,23 +485,24 @@ def feed_batches(feeds: Feeds) -> list[dt.datetime]:
     return sorted(r[0] for r in df.distinct().collect())
 
 
-def ready_days(spark: SparkSession, feeds: Feeds, days: list[dt.date]) -> dict[dt.date, tuple[bool, list[str]]]:
-    """Gate decisions for the given days (one small row per day)."""
+def ready_days(spark: SparkSession, source: Feeds | Warehouse, days: list[dt.date]) -> dict[dt.date, tuple[bool, list[str]]]:
+    """Gate decisions for the given days (one small row per day) by the load status table of ``source``."""
     if not days:
         return {}
     d = spark.createDataFrame([(x,) for x in sorted(set(days))], "day date")
     return {r["day"]: (r["ready"], list(r["blocking_tables"]))
-            for r in audit.source_ready_gate(feeds.load_status, d).collect()}
+            for r in audit.source_ready_gate(source.load_status, d).collect()}
 
 
-def loadable_batches(spark: SparkSession, feeds: Feeds, batches: list[dt.datetime]) -> list[dt.datetime]:
+def loadable_batches(spark: SparkSession, source: Feeds | Warehouse, batches: list[dt.datetime]) -> list[dt.datetime]:
     """Batches a refresh loads: a blocked day's batch waits for the next ready day's batch."""
-    gate = ready_days(spark, feeds, [b.date() for b in batches])
+    gate = ready_days(spark, source, [b.date() for b in batches])
+    return _up_to_last_ready(batches, gate)
+
+
+def _up_to_last_ready(batches, gate) -> list[dt.datetime]:
     ready = [b for b in batches if gate[b.date()][0]]
-    if not ready:
-        return []
-    cutoff = ready[-1]
-    return [b for b in batches if b <= cutoff]
+    return [b for b in batches if ready and b <= ready[-1]]
 
 
 def warehouse_refresh(spark: SparkSession, feeds: Feeds, root: str, batches_per_commit: int = 92,
@@ -423,7 +514,11 @@ def warehouse_refresh(spark: SparkSession, feeds: Feeds, root: str, batches_per_
     commits without rebuilding the marts, as an interrupted run would.
     """
     wh = Warehouse(spark, feeds, root)
-    batches = loadable_batches(spark, feeds, feed_batches(feeds))
+    wh.take_load_status()
+    delivered = feed_batches(feeds)
+    gate = ready_days(spark, wh, [b.date() for b in delivered])
+    wh.log_blocked({b: gate[b.date()][1] for b in delivered if not gate[b.date()][0]})
+    batches = _up_to_last_ready(delivered, gate)
     last = wh.state["last_batch"]
     pending = [b for b in batches if last is None or _iso(b) > last]
     commits = 0
@@ -440,12 +535,13 @@ def stage_load_day(spark: SparkSession, feeds: Feeds, root: str, batch: dt.datet
     """Loads batch ``batch`` into stage: gate, validate parents first, stamp, replace, quarantine, log.
 
     Parents are known from every valid delivery up to ``batch``. When the gate
-    blocks the batch's day only the blocking tables are logged and the result is empty.
+    blocks the batch's day, only that is logged and the result is empty.
     """
-    ready, blocking = ready_days(spark, feeds, [batch.date()])[batch.date()]
     wh = Warehouse(spark, feeds, root)
+    wh.take_load_status()
+    ready, blocking = ready_days(spark, wh, [batch.date()])[batch.date()]
     if not ready:
-        wh.log_blocked(batch, blocking)
+        wh.log_blocked({batch: blocking})
         return spark.createDataFrame([], STAGE_RESULT)
     stage_rows, _ = wh.load_slice([batch], lend=Lending(feeds.up_to(batch)), merge=False)
     return spark.createDataFrame(stage_rows, STAGE_RESULT)
