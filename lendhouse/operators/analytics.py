@@ -404,3 +404,66 @@ def open_version_inflation(history: DataFrame, key: str = "clientid") -> DataFra
     return (history.groupBy(key).agg(
         F.count_if(F.col(VALID_TO) == open_end()).cast("long").alias("open_versions"),
         F.count(F.lit(1)).cast("long").alias("versions")).where(F.col("open_versions") > 1))
+
+
+def application_credit_history(applications: DataFrame, loans: DataFrame) -> DataFrame:
+    """Each application with its client's earlier applications and approvals and the loans running at that moment.
+
+    Applications, loan starts and loan ends are events of their client; what holds at an
+    application is a running total over them. The totals run within a client's day and
+    start from those of all its earlier days, so a client with very many events is spread over its days.
+    """
+    zero = F.lit(0).cast("decimal(15,2)")
+    event = lambda at, app, approved, n, amount, key: (
+        "clientid", F.col(at).alias("at"), app.cast("int").alias("app"), approved.cast("int").alias("approved"), F.lit(n).alias("n"),
+        amount.cast("decimal(16,2)").alias("amount"), key.cast("long").alias("applicationid"))
+    none, no_key = F.lit(0), F.lit(None)
+    running = loans.select("applicationid", "amount", "startdate", "enddate").join(applications.select("applicationid", "clientid"), "applicationid")
+    events = (applications.select(*event("applicationdate", F.lit(1), F.coalesce(F.col("status") == APPROVED, F.lit(False)), 0, zero, F.col("applicationid")))
+              .unionByName(running.select(*event("startdate", none, none, 1, F.col("amount"), no_key)))
+              .unionByName(running.select(*event("enddate", none, none, -1, -F.col("amount"), no_key)))
+              .withColumn("day", F.to_date("at")))
+    sums = {c: F.sum(c) for c in ("app", "approved", "n", "amount")} | {"latest": F.max(F.when(F.col("app") == 1, F.col("at")))}
+    days = events.groupBy("clientid", "day").agg(*[f.alias(c) for c, f in sums.items()])
+    earlier = Window.partitionBy("clientid").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("clientid", "day", *[(F.max(c) if c == "latest" else F.sum(c)).over(earlier).alias(f"{c} before") for c in sums])
+    in_day = Window.partitionBy("clientid", "day").orderBy(F.expr("timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01', at)"))
+    before, until = in_day.rangeBetween(Window.unboundedPreceding, -1), in_day.rangeBetween(Window.unboundedPreceding, 0)
+    met = events.select("clientid", "day", "at", "applicationid",
+                        *[f.over(until if c in ("n", "amount") else before).alias(c) for c, f in sums.items()]).where("applicationid is not null")
+    total = lambda c: F.coalesce(c, F.lit(0)) + F.coalesce(f"{c} before", F.lit(0))
+    return met.join(days, ["clientid", "day"]).select(
+        "applicationid", "clientid", F.col("at").alias("applicationdate"), total("app").cast("long").alias("earlier_applications"),
+        total("approved").cast("long").alias("earlier_approved"),
+        floor_days(micros_between(F.coalesce("latest", "latest before"), "at")).alias("days_since_previous"),
+        total("n").cast("long").alias("running_loans"), total("amount").cast("decimal(25,2)").alias("running_amount"))
+
+
+def loan_roll_rates_monthly(passing_loans: DataFrame, first_month: dt.date, last_month: dt.date) -> DataFrame:
+    """How loans and their amounts move between statuses from one month end to the next.
+
+    A loan's rows give its changes. The months in which it keeps its status are not listed
+    loan by loan: each status gains it the month after a change and loses it at the next one, and running
+    sums over these few monthly totals say how many loans stayed.
+    """
+    month = F.trunc(F.to_date("load_dttm"), "month")
+    ends = (passing_loans.groupBy("loanid", month.alias("month"))
+            .agg(F.max_by(F.struct("status", "amount"), F.col("load_dttm")).alias("r")).select("loanid", "month", "r.*"))
+    w = Window.partitionBy("loanid").orderBy("month")
+    states = ends.select("month", "status", "amount", F.lag("status").over(w).alias("from_status"), F.lead("month").over(w).alias("next"))
+    moves = (states.groupBy("month", "from_status", F.col("status").alias("to_status"))
+             .agg(F.count(F.lit(1)).alias("loans"), F.sum("amount").alias("amount")))
+
+    stays = lambda at, sign: states.select("status", at.alias("month"), F.lit(sign).alias("n"), (F.col("amount") * sign).alias("amount"))
+    gains = (stays(F.add_months("month", 1), 1).unionByName(stays(F.col("next"), -1).where("month is not null"))
+             .groupBy("status", "month").agg(F.sum("n").alias("n"), F.sum("amount").alias("amount")))
+    by_month = Window.partitionBy("status").orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), F.greatest(F.col("month"), F.lit(last_month)))
+    kept = (gains.select("status", F.sum("n").over(by_month).alias("loans"), F.sum("amount").over(by_month).alias("amount"), "month", until.alias("until"))
+            .where("loans > 0").withColumn("month", F.explode(F.sequence("month", "until", F.expr("interval 1 month")))))
+    rows = (moves.unionByName(kept.select("month", F.col("status").alias("from_status"), F.col("status").alias("to_status"), "loans", "amount"))
+            .where(F.col("month").between(F.lit(first_month), F.lit(last_month)))
+            .groupBy("month", "from_status", "to_status").agg(F.sum("loans").alias("loans"), F.sum("amount").alias("amount")))
+    of_all = F.sum("loans").over(Window.partitionBy("month", "from_status"))
+    return rows.select(F.col("month").cast("timestamp_ntz").alias("month"), "from_status", "to_status", "loans",
+                       F.col("amount").cast("decimal(25,2)").alias("amount"), pct(F.col("loans"), of_all).alias("loans_share"))

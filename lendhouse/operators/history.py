@@ -132,6 +132,21 @@ def scd2_append(history: DataFrame, batch: DataFrame, key: str, attrs: list[str]
     return rows.select(key, *attrs, VALID_FROM, open_end().alias(VALID_TO))
 
 
+def repaired_versions(history: DataFrame, key: str, attrs: list[str]) -> DataFrame:
+    """Every version with the bounds of the one that holds it once neighbours with equal attributes are merged.
+
+    ``repaired_from_dttm`` is where such a run of versions starts; ``repaired_to_dttm`` is where the
+    next one does, or the open end.
+    """
+    w = Window.partitionBy(key).orderBy(VALID_FROM)
+    first = F.lag(VALID_FROM).over(w).isNull()
+    starts = F.when(first | any_differs([(F.col(a), F.lag(a).over(w)) for a in attrs]), F.col(VALID_FROM))
+    rows = history.withColumn("__start", starts)
+    return (rows.withColumn("repaired_from_dttm", F.max("__start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("repaired_to_dttm", F.coalesce(F.min("__start").over(w.rowsBetween(1, Window.unboundedFollowing)), open_end()))
+            .drop("__start"))
+
+
 def versions_as_of(history: DataFrame, as_of) -> DataFrame:
     """Versions in force at ``as_of``: ``valid_from <= as_of < valid_to``."""
     t = ntz(as_of)

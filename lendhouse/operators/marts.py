@@ -138,3 +138,16 @@ def clients_monthly(activity: DataFrame, profile: DataFrame) -> DataFrame:
         F.sum("monthly_applications").cast("long").alias("total_applications"),
         exact_mean("applications_count").alias("avg_applications_per_client"))
         .orderBy("month"))
+
+
+def mart_changes(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Months whose values differ between two versions of a mart, with the differing columns and both their values as text."""
+    columns = [c for c in old.columns if c != "month"]
+    side = lambda df, at: df.select("month", F.lit(True).alias(f"{at} held"), *[F.col(c).cast("string").alias(f"{at} {c}") for c in columns])
+    both = side(old, "old").join(side(new, "new"), "month", "full")
+    change = F.when(F.col("old held").isNull(), "added").when(F.col("new held").isNull(), "removed").otherwise("changed")
+    values = F.array(*[F.struct(F.lit(c).alias("name"), F.col(f"old {c}").alias("old"), F.col(f"new {c}").alias("new")) for c in columns])
+    differing = F.filter(values, lambda v: (F.col("change") != "changed") | ~v["old"].eqNullSafe(v["new"]))
+    rows = both.withColumn("change", change).withColumn("v", differing).where(F.size("v") > 0)
+    return rows.select(F.lit(name).alias("mart"), "month", "change", F.col("v.name").alias("changed_columns"),
+                       F.col("v.old").alias("old_values"), F.col("v.new").alias("new_values"))

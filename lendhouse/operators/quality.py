@@ -52,20 +52,20 @@ def first_valid(validated: DataFrame, key: str) -> DataFrame:
             .agg(F.min(BATCH).alias("first_valid_dttm")))
 
 
-def _known_flag(df: DataFrame, rule: ParentRule, flag: str) -> DataFrame:
+def known_since(df: DataFrame, rule: ParentRule, out: str) -> DataFrame:
+    """Adds the batch from which each row's parent is known, null if it never is."""
     parent = rule.first_valid.select(F.col(rule.key).alias("__pk"),
                                      F.col("first_valid_dttm").alias("__pfv"))
     if not rule.spread:
         joined = df.join(parent, df[rule.fk] == parent["__pk"], "left")
-        return joined.withColumn(flag, F.col("__pfv") <= F.col(BATCH)).drop("__pk", "__pfv")
+        return joined.withColumnRenamed("__pfv", out).drop("__pk")
     # Pre-aggregate to distinct (fk, batch) pairs: a hot parent id collapses to
     # one row per batch before any shuffle, then the pairs are joined back on
     # (fk, batch), which spreads the hot id over its batches.
     pairs = df.select(F.col(rule.fk).alias("__pk"), F.col(BATCH).alias("__b")) \
         .where(F.col("__pk").isNotNull()).distinct()
-    flags = pairs.join(parent, "__pk", "left").select(
-        "__pk", "__b", (F.col("__pfv") <= F.col("__b")).alias(flag))
-    joined = df.join(flags, (df[rule.fk] == flags["__pk"]) & (df[BATCH] == flags["__b"]), "left")
+    since = pairs.join(parent, "__pk", "left").select("__pk", "__b", F.col("__pfv").alias(out))
+    joined = df.join(since, (df[rule.fk] == since["__pk"]) & (df[BATCH] == since["__b"]), "left")
     return joined.drop("__pk", "__b")
 
 
@@ -75,9 +75,9 @@ def apply_rules(df: DataFrame, rules: list[Rule | ParentRule]) -> DataFrame:
     out = df
     for i, r in enumerate(rules):
         if isinstance(r, ParentRule):
-            flag = f"__known_{i}"
-            out = _known_flag(out, r, flag)
-            checks.append((r.code, F.col(flag)))
+            since = f"__known_{i}"
+            out = known_since(out, r, since)
+            checks.append((r.code, F.col(since) <= F.col(BATCH)))
         else:
             checks.append((r.code, r.predicate))
     reason: Column = F.lit(None).cast("string")

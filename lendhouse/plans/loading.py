@@ -180,7 +180,8 @@ class Warehouse:
         entry = self.state[kind] if kind in ("quarantine", "etl_logs", "load_status") else self.state[kind].get(name)
         return self.store.read(entry)
 
-    def _prior_first_valid(self) -> dict[str, DataFrame]:
+    def prior_first_valid(self) -> dict[str, DataFrame]:
+        """Per table, the batch of each key's first valid delivery, as far as stored."""
         out = {}
         for name in FEED_ORDER:
             df = self.dds(name)
@@ -233,7 +234,7 @@ class Warehouse:
         """
         batches = sorted(batches)
         if lend is None:
-            lend = SliceLending(_SlicedFeeds(self.feeds, batches), self._prior_first_valid())
+            lend = SliceLending(_SlicedFeeds(self.feeds, batches), self.prior_first_valid())
         persisted: list[DataFrame] = []
         try:
             return self._load_slice(batches, lend, merge, tables, persisted)
@@ -433,19 +434,29 @@ class Warehouse:
             "log_id", F.xxhash64("process_name", "load_timestamp", "load_dttm"))
         return self.store.write(frame, "etl_logs", "etl_logs", seq)
 
+    # ------------------------------------------------------------ corrections
+    def written_history(self, name: str, versions: DataFrame, seq: int) -> dict:
+        """Writes a whole type 2 history and returns its manifest entry."""
+        is_open = F.col("valid_to_dttm") == ntz(OPEN_END)
+        return {"closed": [self.store.write(versions.where(~is_open), "dds", f"{name}/closed", seq)],
+                "open": self.store.write(versions.where(is_open), "dds", f"{name}/open", seq)}
+
+    def replaced_keys(self, name: str, keys: DataFrame, rows: DataFrame, seq: int) -> dict | list[dict]:
+        """Writes a detail table with ``rows`` in place of what it holds of ``keys``; returns its manifest entry."""
+        stored = self.dds(name)
+        whole = stored.join(keys, FEEDS[name].key, "left_anti").unionByName(rows.select(*stored.columns))
+        return self.written_history(name, whole, seq) if name in HISTORY_TABLES else [self.store.write(whole, "dds", name, seq)]
+
+    def publish_tables(self, tables: dict, quarantine: list[dict]) -> None:
+        """Commits corrected detail tables and the quarantine that goes with them."""
+        changed = {n: e for n, e in tables.items() if e != self.state["dds"].get(n)}
+        sizes = {n: self.store.read(e["closed"] + [e["open"]] if n in HISTORY_TABLES else e).count() for n, e in changed.items()}
+        self._publish({"dds": tables, "quarantine": quarantine, "sizes": self.state["sizes"] | sizes})
+
     # ------------------------------------------------------------------ marts
     def rebuild_marts(self, as_of=DEFAULT_AS_OF) -> None:
         """Replaces the three monthly marts, computed from the committed detail store."""
-        d = {n: self.dds_table(n) for n in FEED_ORDER}
-        scd2_b, scd2_j = d["borrowers"], d["job_categories"]
-        profile = marts.client_profile(history.versions_as_of(scd2_b, as_of), history.versions_as_of(scd2_j, as_of),
-                                       d["credit_scores"], d["applications"], as_of)
-        frames = {
-            "applications_monthly": marts.applications_monthly(d["applications"], d["loan_products"]),
-            "loans_monthly": marts.loans_monthly(d["loans"], d["applications"], d["loan_products"],
-                                                 d["loan_types"]),
-            "clients_monthly": marts.clients_monthly(marts.client_month_activity(d["applications"]), profile),
-        }
+        frames = monthly_marts({n: self.dds_table(n) for n in FEED_ORDER}, as_of)
         seq = self.state["seq"] + 1
         new = copy.deepcopy(self.state)
         for name, df in frames.items():
@@ -469,6 +480,17 @@ class Warehouse:
         return out
 
 
+def monthly_marts(d: dict[str, DataFrame], as_of) -> dict[str, DataFrame]:
+    """The three monthly marts over a set of detail tables."""
+    profile = marts.client_profile(history.versions_as_of(d["borrowers"], as_of), history.versions_as_of(d["job_categories"], as_of),
+                                   d["credit_scores"], d["applications"], as_of)
+    return {
+        "applications_monthly": marts.applications_monthly(d["applications"], d["loan_products"]),
+        "loans_monthly": marts.loans_monthly(d["loans"], d["applications"], d["loan_products"], d["loan_types"]),
+        "clients_monthly": marts.clients_monthly(marts.client_month_activity(d["applications"]), profile),
+    }
+
+
 # ------------------------------------------------------------------- planning
 
 def feed_batches(feeds: Feeds) -> list[dt.datetime]:
@@ -564,8 +586,8 @@ def dds_load_day(spark: SparkSession, feeds: Feeds, root: str, batch: dt.datetim
     return spark.createDataFrame(rows, DDS_RESULT)
 
 
-def seed_store(wh: Warehouse, feeds: Feeds, through: dt.datetime) -> None:
-    """Commits the detail store as loading every batch up to ``through`` would leave it."""
+def seed_store(wh: Warehouse, feeds: Feeds, through: dt.datetime, quarantine: bool = False) -> None:
+    """Commits the detail store, and with ``quarantine`` the rejects, as loading every batch up to ``through`` would leave them."""
     lend = Lending(feeds.up_to(through))
     seq = wh.state["seq"] + 1
     new = copy.deepcopy(wh.state)  # stage tables, rejects and logs of earlier stage loads stay
@@ -580,6 +602,10 @@ def seed_store(wh: Warehouse, feeds: Feeds, through: dt.datetime) -> None:
         newest = v.agg(F.max("load_dttm")).first()[0]
         if newest is not None:
             new["newest"][name] = _iso(newest)
+        if quarantine:
+            batches = sorted(_iso(r[0]) for r in v.select("load_dttm").distinct().collect())
+            rejected = wh.store.write(quality.rejects(v, name, spec.key), "quarantine", name, seq)
+            new["quarantine"] = [e for e in new["quarantine"] if e["table"] != name] + [{**rejected, "table": name, "batches": batches}]
         if name in HISTORY_TABLES:
             hist = lend.scd2(name).persist(StorageLevel.MEMORY_AND_DISK)
             persisted.append(hist)

@@ -458,6 +458,82 @@ def warehouse_refresh(spark, root, warehouse=None, batches_per_commit=92):
     return loading.warehouse_refresh(spark, Feeds.read(spark, root), target, batches_per_commit)
 
 
+def etl_log_history(spark, root, warehouse=None):
+    """The etl log that a full refresh leaves: every table load with its counts, times and errors, and every blocked day."""
+    from lendhouse.plans import loading
+    from lendhouse.sources.store import shared_work_dir
+
+    target, feeds = warehouse or shared_work_dir(spark, "etl_log_history"), Feeds.read(spark, root)
+    loading.warehouse_refresh(spark, feeds, target)
+    return loading.Warehouse(spark, feeds, target).table("etl_logs", None).select(
+        "log_id", "process_name", "load_dttm", "source_database", "source_table", "target_database", "target_table",
+        "num_rows_extracted", "num_rows_loaded", "num_rows_after", "load_timestamp", "end_timestamp", "load_duration",
+        "status", "error_message", "notes")
+
+
+def latest_state_load(spark, root, folder=None):
+    """Merges every batch of loans, applications and loan products into stored tables and reports what each batch changed."""
+    from lendhouse.plans import latest
+    from lendhouse.sources.store import shared_work_dir
+
+    return latest.latest_state_load(spark, Feeds.read(spark, root), folder or shared_work_dir(spark, "latest_state_load"))
+
+
+# ------------------------------------------------------------- corrections
+
+def quarantine_replay(spark, root, warehouse=None):
+    """Rejected rows whose missing parent arrived later, loaded after all, with the batch they pass at."""
+    from lendhouse.plans import corrections
+    from lendhouse.sources.store import shared_work_dir
+
+    return corrections.quarantine_replay(spark, Feeds.read(spark, root), warehouse or shared_work_dir(spark, "quarantine_replay"))
+
+
+def withdraw_batch(spark, root, batch=None, warehouse=None):
+    """Takes one batch (default: the last of the first half year) out of the warehouse and lists the keys this changes."""
+    from lendhouse.plans import corrections, loading
+    from lendhouse.sources.store import shared_work_dir
+
+    feeds = Feeds.read(spark, root)
+    b = batch or max(x for x in loading.feed_batches(feeds) if x < AS_OF_MIDYEAR)
+    return corrections.withdraw_batch(spark, feeds, warehouse or shared_work_dir(spark, "withdraw_batch"), b)
+
+
+def repair_snapshot_histories(spark, root, warehouse=None):
+    """Merges the versions that unchanged deliveries left in the histories; maps each old version to its repaired one."""
+    from lendhouse.plans import corrections
+    from lendhouse.sources.store import shared_work_dir
+
+    return corrections.repair_snapshot_histories(spark, Feeds.read(spark, root), warehouse or shared_work_dir(spark, "repair_histories"))
+
+
+def mart_refresh_diff(spark, root, first=dt.datetime(2024, 12, 1), second=DEFAULT_AS_OF, folder=None):
+    """Months of the three monthly marts that changed between two refreshes, with old and new values."""
+    from lendhouse.plans.loading import monthly_marts
+    from lendhouse.sources.store import WarehouseStore, shared_work_dir
+
+    store = WarehouseStore(spark, folder or shared_work_dir(spark, "mart_refresh_diff"))
+    kept = []
+    for i, at in enumerate((first, second), 1):
+        lend = Lending(Feeds.read(spark, root).up_to(at))
+        tables = {n: lend.scd2(n) if n in HISTORY_TABLES else lend.dds(n) for n in FEED_ORDER}
+        kept.append({n: store.read(store.write(df, "marts", n, i)) for n, df in monthly_marts(tables, at).items()})
+    old, new = kept
+    changes = [marts.mart_changes(n, old[n], new[n]) for n in old]
+    return changes[0].unionByName(changes[1]).unionByName(changes[2])
+
+
+def application_credit_history(spark, root):
+    """What is known of each application's client at its moment: earlier applications, approvals and running loans."""
+    lend = _l(spark, root)
+    return analytics.application_credit_history(lend.dds("applications"), lend.dds("loans"))
+
+
+def loan_roll_rates_monthly(spark, root):
+    """How loans and their amounts move between statuses from month end to month end."""
+    return analytics.loan_roll_rates_monthly(_l(spark, root).passing("loans"), YEAR_START, dt.date(2024, 12, 1))
+
+
 # --------------------------------------------------------------- streaming
 
 def _stream(job_name):

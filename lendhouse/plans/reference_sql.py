@@ -489,6 +489,75 @@ CHECK_FOREIGN_KEYS = " UNION ALL ".join(
                          ("loans", "applicationid", "applications", "applicationid")])
 
 
+def _latest_changes(table: str, view: str, key: str, cols: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, b.load_dttm, CAST(coalesce(i, 0) AS BIGINT) AS rows_inserted, CAST(coalesce(u, 0) AS BIGINT) AS rows_updated,
+       CAST(coalesce(n, 0) - coalesce(i, 0) - coalesce(u, 0) AS BIGINT) AS rows_unchanged,
+       CAST(sum(coalesce(i, 0)) OVER (ORDER BY b.load_dttm) AS BIGINT) AS rows_after
+FROM (SELECT DISTINCT load_dttm FROM {table}) b
+LEFT JOIN (SELECT load_dttm, count(*) AS n, count_if(before IS NULL) AS i, count_if(before IS NOT NULL AND now IS DISTINCT FROM was) AS u
+           FROM (SELECT load_dttm, row({cols}) AS now, lag(row({cols})) OVER w AS was, lag(load_dttm) OVER w AS before
+                 FROM (SELECT DISTINCT * FROM {view} WHERE reason IS NULL) WINDOW w AS (PARTITION BY {key} ORDER BY load_dttm))
+           GROUP BY 1) c ON b.load_dttm = c.load_dttm"""
+
+
+LATEST_STATE_LOAD = " UNION ALL ".join(f"SELECT * FROM ({_latest_changes(*t)})" for t in [
+    ("loans", "l_v", "loanid", "applicationid, amount, startdate, enddate, status"),
+    ("applications", "a_v", "applicationid", "clientid, applicationdate, requestedamount, status, processingtime, loanproductid, paymentratio"),
+    ("loan_products", "lp_v", "loanproductid", "productname, loantypeid, interestrate")])
+
+
+def _replayed(name: str, view: str, key: str, own_rules: str, *parents: tuple[str, str]) -> str:
+    joins = " ".join(f"JOIN {known} k{i} ON r.{fk} = k{i}.id" for i, (fk, known) in enumerate(parents))
+    at = "greatest(r.load_dttm, " + ", ".join(f"k{i}.at" for i in range(len(parents))) + ")"
+    return f"""
+{name}_r AS (SELECT DISTINCT r.{key} AS id, r.load_dttm, r.reason, {at} AS at FROM {view} r {joins} WHERE r.reason IS NOT NULL AND {own_rules}),
+{name}_k AS (SELECT id, min(at) AS at FROM (SELECT {key} AS id, load_dttm AS at FROM {view} WHERE reason IS NULL
+                                            UNION ALL SELECT id, at FROM {name}_r) GROUP BY 1)"""
+
+
+QUARANTINE_REPLAY = f"""
+WITH lt_k AS (SELECT id, fv AS at FROM lt_fv), jc_k AS (SELECT id, fv AS at FROM jc_fv), cs_k AS (SELECT id, fv AS at FROM cs_fv),
+{_replayed("b", "b_v", "clientid", "length(fullname) > 0 AND length(email) > 0 AND contains(email, '@')", ("jobcategoryid", "jc_k"), ("creditscoreid", "cs_k"))},
+{_replayed("lp", "lp_v", "loanproductid", "length(productname) > 0 AND interestrate BETWEEN 0 AND 100", ("loantypeid", "lt_k"))},
+{_replayed("a", "a_v", "applicationid", "requestedamount > 0 AND paymentratio BETWEEN 0 AND 1", ("clientid", "b_k"), ("loanproductid", "lp_k"))},
+{_replayed("l", "l_v", "loanid", "amount > 0 AND startdate < enddate", ("applicationid", "a_k"))}
+""" + " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, r.id AS row_key, r.load_dttm, r.reason, r.at AS replay_dttm, r.at = k.at AS fills_gap "
+    f"FROM {n}_r r JOIN {n}_k k ON r.id = k.id"
+    for table, n in [("borrowers", "b"), ("loan_products", "lp"), ("applications", "a"), ("loans", "l")])
+
+REPAIR_SNAPSHOT_HISTORIES = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, v.{key} AS row_key, v.valid_from_dttm, s.valid_from_dttm AS repaired_from_dttm, "
+    f"s.valid_to_dttm AS repaired_to_dttm FROM scd2_{table}_every_snapshot v JOIN scd2_{table} s ON v.{key} = s.{key} "
+    f"AND s.valid_from_dttm <= v.valid_from_dttm AND v.valid_from_dttm < s.valid_to_dttm"
+    for table, key in [("borrowers", "clientid"), ("job_categories", "jobcategoryid")])
+
+APPLICATION_CREDIT_HISTORY = f"""
+WITH e AS (SELECT a.applicationid, count(o.applicationid) AS n, count_if(o.status = 'Одобрена') AS approved, max(o.applicationdate) AS latest
+           FROM dds_applications a LEFT JOIN dds_applications o ON o.clientid = a.clientid AND o.applicationdate < a.applicationdate GROUP BY 1),
+client_loans AS (SELECT l.*, a.clientid FROM dds_loans l JOIN dds_applications a ON l.applicationid = a.applicationid),
+r AS (SELECT a.applicationid, count(l.loanid) AS n, coalesce(sum(l.amount), 0) AS amount
+      FROM dds_applications a LEFT JOIN client_loans l ON l.clientid = a.clientid AND l.startdate <= a.applicationdate AND a.applicationdate < l.enddate
+      GROUP BY 1)
+SELECT a.applicationid, a.clientid, a.applicationdate, CAST(e.n AS BIGINT) AS earlier_applications, CAST(coalesce(e.approved, 0) AS BIGINT) AS earlier_approved,
+       CAST(date_diff('microsecond', e.latest, a.applicationdate) // 86400000000 AS BIGINT) AS days_since_previous,
+       CAST(r.n AS BIGINT) AS running_loans, CAST(r.amount AS DECIMAL(25,2)) AS running_amount
+FROM dds_applications a JOIN e ON a.applicationid = e.applicationid JOIN r ON a.applicationid = r.applicationid
+"""
+
+LOAN_ROLL_RATES_MONTHLY = f"""
+WITH months AS (SELECT unnest(generate_series(TIMESTAMP '2023-12-01', TIMESTAMP '2024-12-01', INTERVAL 1 MONTH)) AS month),
+s AS (SELECT m.month, l.loanid, arg_max(l.status, l.load_dttm) AS status, arg_max(l.amount, l.load_dttm) AS amount
+      FROM months m JOIN (SELECT * FROM l_v WHERE reason IS NULL) l ON l.load_dttm < m.month + INTERVAL 1 MONTH GROUP BY 1, 2),
+g AS (SELECT n.month, p.status AS from_status, n.status AS to_status, count(*) AS loans, sum(n.amount) AS amount
+      FROM s n LEFT JOIN s p ON n.loanid = p.loanid AND p.month = n.month - INTERVAL 1 MONTH
+      WHERE n.month >= TIMESTAMP '2024-01-01' GROUP BY 1, 2, 3)
+SELECT month, from_status, to_status, CAST(loans AS BIGINT) AS loans, CAST(amount AS DECIMAL(25,2)) AS amount,
+       {_r("loans * 10000", "sum(loans) OVER (PARTITION BY month, from_status)")} AS loans_share
+FROM g
+"""
+
 
 REFERENCE_SQL: dict[str, str] = {
     "validate_loan_types": VALIDATE_LOAN_TYPES,
@@ -545,6 +614,11 @@ REFERENCE_SQL: dict[str, str] = {
     "stale_loan_statuses": STALE_LOAN_STATUSES,
     "source_load_status": SOURCE_LOAD_STATUS,
     "source_ready_gate": SOURCE_READY_GATE,
+    "latest_state_load": LATEST_STATE_LOAD,
+    "quarantine_replay": QUARANTINE_REPLAY,
+    "repair_snapshot_histories": REPAIR_SNAPSHOT_HISTORIES,
+    "application_credit_history": APPLICATION_CREDIT_HISTORY,
+    "loan_roll_rates_monthly": LOAN_ROLL_RATES_MONTHLY,
 }
 
 
