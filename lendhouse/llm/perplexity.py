@@ -5,6 +5,9 @@ the whole corpus: the target model from documents marked as good, the
 background from all. A document's score is its loss per word under the target
 less that under the background, so low scores read like the target.
 
+No document is scored by a model that has read it: the corpus is split in two
+halves by the hash of the text, so that copies stay together, and each half is scored with the counts of the other.
+
 The vocabulary holds every word that is frequent enough, so it grows with the
 corpus. Word and pair counts stay in tables; each document's distinct pairs are
 joined to them. A frequent pair comes once from each document, and Spark's
@@ -31,6 +34,13 @@ RARE, START = 0, 1
 SENT_WORDS = 2_000_000
 #: Pairs that are held before they are passed on.
 HELD_PAIRS = 1 << 20
+#: Counts of the target's rows and of all rows, in either half of the corpus.
+MEASURES = ("target_0", "every_0", "target_1", "every_1")
+
+
+def half(text_col: str) -> Column:
+    """The half of the corpus that a text belongs to."""
+    return F.pmod(F.xxhash64(F.col(text_col).cast("string")), F.lit(2)).cast("int").alias("half")
 
 
 class WordNumbers(dict):
@@ -57,43 +67,47 @@ class WordNumbers(dict):
 
 
 def corpus_pairs(docs: DataFrame, target: str, text_col: str) -> DataFrame:
-    """``first, second, target, every``: how often each word pair occurs in the target's rows and in all."""
-    schema = pa.schema([(c, pa.int64()) for c in ("first", "second", "target", "every")])
+    """``first, second`` and :data:`MEASURES`: how often each word pair occurs."""
+    schema = pa.schema([(c, pa.int64()) for c in ("first", "second", *MEASURES)])
 
     def counted(batches: Batches) -> Batches:
         for batch in batches:
-            words, held, size = WordNumbers(), ([], []), 0
+            words, held, size = WordNumbers(), {m: [] for m in MEASURES}, 0
 
             def counts():
-                pairs, every = np.unique(np.concatenate(held[0] + held[1]), return_counts=True)
-                of_target = np.zeros(len(pairs), np.int64)
-                if held[1]:
-                    chosen, n = np.unique(np.concatenate(held[1]), return_counts=True)
-                    of_target[np.searchsorted(pairs, chosen)] = n
-                return record_batch(schema, *words.split(pairs), of_target, every)
-
-            for text, chosen in zip(utf8(batch.column(0)), batch.column(1).to_pylist(), strict=True):
-                held[bool(chosen)].append(words.pairs(text))
-                size += len(held[bool(chosen)][-1])
+                pairs = np.unique(np.concatenate(held["every_0"] + held["every_1"]))
+                found = [np.zeros(len(pairs), np.int64) for _ in MEASURES]
+                for total, m in zip(found, MEASURES):
+                    if held[m]:
+                        some, n = np.unique(np.concatenate(held[m]), return_counts=True)
+                        total[np.searchsorted(pairs, some)] = n
+                return record_batch(schema, *words.split(pairs), *found)
+
+            for text, chosen, part in zip(utf8(batch.column(0)), *(batch.column(i).to_pylist() for i in (1, 2)), strict=True):
+                pairs = words.pairs(text)
+                held[f"every_{part}"].append(pairs)
+                if chosen:
+                    held[f"target_{part}"].append(pairs)
+                size += len(pairs)
                 if size >= HELD_PAIRS:
                     yield counts()
-                    held, size = ([], []), 0
+                    held, size = {m: [] for m in MEASURES}, 0
             if size:
                 yield counts()
 
-    return (docs.select(F.col(text_col).cast("string"), F.col(target))
-            .mapInArrow(counted, "first bigint, second bigint, target bigint, every bigint")
-            .groupBy("first", "second").agg(F.sum("target").alias("target"), F.sum("every").alias("every")))
+    return (docs.select(F.col(text_col).cast("string"), F.col(target), half(text_col))
+            .mapInArrow(counted, ", ".join(f"{c} bigint" for c in schema.names))
+            .groupBy("first", "second").agg(*[F.sum(m).alias(m) for m in MEASURES]))
 
 
 def pair_losses(counts: DataFrame, min_count: int) -> DataFrame:
-    """``first, second, target_loss, background_loss`` for every pair of ``counts``.
+    """``first, second`` and the loss by each of :data:`MEASURES` for every pair of ``counts``.
 
     A model's probability of a word is that of the pair mixed with that of the word
     alone, which is never zero. Counts of pairs with a rare word are those of all rare
     words together; they are kept with the pair's other word.
     """
-    known = saved(counts.groupBy(F.col("second").alias("word")).agg(F.sum("every").alias("n"))
+    known = saved(counts.groupBy(F.col("second").alias("word")).agg(F.sum(F.col("every_0") + F.col("every_1")).alias("n"))
                   .where(F.col("n") >= min_count).select("word"), "known-words")
     n_known = known.count()
     sent = F.broadcast if n_known <= SENT_WORDS else lambda words: words
@@ -105,14 +119,14 @@ def pair_losses(counts: DataFrame, min_count: int) -> DataFrame:
 
     def sums(word: str, other: str) -> DataFrame:
         return saved(pairs.groupBy(word).agg(*[
-            f for m in ("target", "every") for f in (
+            f for m in MEASURES for f in (
                 F.sum(m).alias(f"{word}_{m}"), F.sum(F.when(F.col(other) == RARE, F.col(m)).otherwise(0)).alias(f"{word}_rare_{m}"))]),
             "word-counts")
 
     before, after = sums("a", "b"), sums("b", "a")
     # Every known word, the rare ones together and the start count once more than they occur.
     symbols = n_known + 2
-    totals = after.agg(*[F.coalesce(F.sum(f"b_{m}"), F.lit(0)).alias(m) for m in ("target", "every")]).first()
+    totals = after.agg(*[F.coalesce(F.sum(f"b_{m}"), F.lit(0)).alias(m) for m in MEASURES]).first()
 
     def loss(m: str) -> Column:
         n = F.when(F.col("b") == RARE, F.col(f"a_rare_{m}")).when(F.col("a") == RARE, F.col(f"b_rare_{m}")).otherwise(F.col(m))
@@ -120,12 +134,16 @@ def pair_losses(counts: DataFrame, min_count: int) -> DataFrame:
         return -F.log(MIX * n / F.greatest(F.col(f"a_{m}"), F.lit(1)) + (1 - MIX) * alone)
 
     return pairs.join(sent(before), "a").join(sent(after), "b").select(
-        "first", "second", loss("target").cast("float").alias("target_loss"), loss("every").cast("float").alias("background_loss"))
+        "first", "second", *[loss(m).cast("float").alias(m) for m in MEASURES])
 
 
 def document_pairs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``row, id, first, second, n``: the distinct word pairs of every row that has words."""
-    source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("string"))
+    """``row, id, half, first, second, n``: the distinct word pairs of every row that has words.
+
+    ``row`` tells rows with the same id apart. It is written out first, as it could differ when worked out again.
+    """
+    source = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), half(text_col),
+                               F.col(text_col).cast("string").alias("text")), "numbered-texts")
     schema = pa.schema([("first", pa.int64()), ("second", pa.int64()), ("n", pa.int32())])
 
     def listed(batches: Batches) -> Batches:
@@ -136,17 +154,17 @@ def document_pairs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 at = pa.array(np.repeat(np.arange(start, end), [len(p) for p, _ in held]))
                 out = record_batch(schema, *words.split(np.concatenate([p for p, _ in held])),
                                    np.concatenate([n for _, n in held]).astype(np.int32))
-                return pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), *out.columns],
-                                                  names=["row", "id", *schema.names])
+                return pa.RecordBatch.from_arrays([*[batch.column(k).take(at) for k in range(3)], *out.columns],
+                                                  names=["row", "id", "half", *schema.names])
 
-            for i, text in enumerate(utf8(batch.column(2)), 1):
+            for i, text in enumerate(utf8(batch.column(3)), 1):
                 held.append(np.unique(words.pairs(text), return_counts=True))
                 size += len(held[-1][0])
                 if size >= HELD_PAIRS or i == batch.num_rows:
                     yield rows(i)
                     held, size, start = [], 0, i
 
-    return source.mapInArrow(listed, f"row bigint, id {source.schema['id'].dataType.simpleString()}, first bigint, second bigint, n int")
+    return source.mapInArrow(listed, f"row bigint, id {source.schema['id'].dataType.simpleString()}, half int, first bigint, second bigint, n int")
 
 
 def scored(docs: DataFrame, target: str, min_count: int = MIN_COUNT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -158,9 +176,10 @@ def scored(docs: DataFrame, target: str, min_count: int = MIN_COUNT, id_col: str
     """
     losses = pair_losses(saved(corpus_pairs(docs, target, text_col), "pair-counts"), min_count)
     n_words = F.sum("n")
+    other = lambda m: F.when(F.col("half") == 0, F.col(f"{m}_1")).otherwise(F.col(f"{m}_0"))
     with_words = (document_pairs(docs, id_col, text_col).join(losses, ["first", "second"]).groupBy("row", "id")
-                  .agg(n_words.alias("n_words"), *[(F.sum(F.col("n") * F.col(c).cast("double")) / n_words).alias(c)
-                                                   for c in ("target_loss", "background_loss")]))
+                  .agg(n_words.alias("n_words"), *[(F.sum(F.col("n") * other(m).cast("double")) / n_words).alias(c)
+                                                   for m, c in (("target", "target_loss"), ("every", "background_loss"))]))
     has_words = F.coalesce(F.col(text_col).cast("string").rlike(r"[0-9A-Za-z]|[^\x00-\x7F]"), F.lit(False))
     none = F.lit(None).cast("double")
     without = docs.where(~has_words).select(F.col(id_col), F.lit(0).cast("long").alias("n_words"),
