@@ -17,15 +17,17 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendhouse.llm.fmindex import FMIndex
-from lendhouse.llm.texts import ALNUM, Batches, alnum_words, utf8
+from lendhouse.llm.texts import ALNUM, Batches, alnum_words, saved, utf8
 
 WINDOW = 10
-PART_BYTES = 16 << 20
+#: A benchmark is searched for in parts of this size: as phrases, one takes some 30 times as much in every worker.
+PART_BYTES = 4 << 20
 
 
 class Phrases:
@@ -111,13 +113,15 @@ FOUND = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("spa
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, text_col: str = "text",
-                   keep_text: bool = True) -> DataFrame:
+                   keep_text: bool = True, cut: bool = False) -> DataFrame:
     """``docs`` with one more column ``found``: ``n_words``, ``spans`` of hit words (first and last, from 0) and ``items``.
 
     ``benchmark`` has ``item_id`` and ``text``. An item's windows are its runs of ``window``
     words; a shorter item is one window, and one without words has none. Items
     without an id count as hits but are not named. Null texts have no words. An
-    existing column ``found`` is replaced. ``keep_text=False`` leaves the text out.
+    existing column ``found`` is replaced. ``keep_text=False`` leaves the text out, ``cut=True``
+    takes the hit words out of it. What the parts of a large benchmark find is written out in between, so
+    workers and the driver hold one part at a time.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -128,20 +132,28 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     for part in range(parts):
         of_part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
         phrases = Phrases([tuple(r) for r in of_part.collect()], window)
-        frame = frame.mapInArrow(searcher(phrases, keep_text or part + 1 < parts), frame.schema)
+        last = part + 1 == parts
+        frame = frame.mapInArrow(searcher(phrases, keep_text or not last, cut and last), frame.schema)
+        if not last:
+            frame = saved(frame, "benchmark-hits")
     columns = [F.col("text").alias(text_col) if c == text_col else F.col(f"rest.`{c}`") for c in docs.columns
                if c != "found" and (keep_text or c != text_col)]
     return frame.select(*columns, "found")
 
 
-def searcher(phrases: Phrases, keep_text: bool):
+def searcher(phrases: Phrases, keep_text: bool, cut: bool):
     def search(batches: Batches) -> Batches:
         for batch in batches:
-            sizes, spans, items = occurrences(utf8(batch.column(0)), phrases)
+            texts = utf8(batch.column(0))
+            sizes, spans, items = occurrences(texts, phrases)
             earlier = batch.column(2).to_pylist()
             rows = [{"n_words": n, "spans": merged(s + e["spans"]) if e else s, "items": sorted(i.union(e["items"] if e else ()))}
                     for n, s, i, e in zip(sizes, spans, items, earlier)]
             text = batch.column(0) if keep_text else pa.nulls(batch.num_rows, batch.column(0).type)
+            if cut and (dirty := [i for i, r in enumerate(rows) if r["spans"]]):
+                left = [without_spans(texts[i], rows[i]["spans"]).decode() for i in dirty]
+                mask = np.isin(np.arange(batch.num_rows), dirty)
+                text = pc.replace_with_mask(text, pa.array(mask), pa.array(left, text.type))
             yield pa.RecordBatch.from_arrays([text, batch.column(1), pa.array(rows, batch.column(2).type)],
                                              names=["text", "rest", "found"])
     return search
@@ -163,13 +175,4 @@ def without_spans(text: bytes, spans: list[list[int]]) -> bytes:
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, text_col: str = "text") -> DataFrame:
     """``docs`` with every benchmark passage cut out of its text, and ``found`` as in :func:`benchmark_hits`."""
-    @F.pandas_udf("string")
-    def cut(text, spans):
-        return text.combine(spans, lambda t, s: without_spans(t.encode(), [list(x) for x in s]).decode())
-
-    hits = benchmark_hits(docs, benchmark, window, text_col)
-    dirty = F.size("found.spans") > 0
-    text = F.col(f"`{text_col}`")
-    # The function sees only texts to cut: for the others it gets nulls of no length.
-    cleaned = cut(F.when(dirty, text).otherwise(""), F.when(dirty, F.col("found.spans")).otherwise(F.array().cast("array<array<bigint>>")))
-    return hits.withColumn(text_col, F.when(dirty, cleaned).otherwise(text))
+    return benchmark_hits(docs, benchmark, window, text_col, cut=True)
