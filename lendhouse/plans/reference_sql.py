@@ -509,21 +509,21 @@ LATEST_STATE_LOAD = " UNION ALL ".join(f"SELECT * FROM ({_latest_changes(*t)})"
 
 def _replayed(name: str, view: str, key: str, own_rules: str, *parents: tuple[str, str]) -> str:
     joins = " ".join(f"JOIN {known} k{i} ON r.{fk} = k{i}.id" for i, (fk, known) in enumerate(parents))
-    at = "greatest(r.load_dttm, " + ", ".join(f"k{i}.at" for i in range(len(parents))) + ")"
+    at = "greatest(r.load_dttm, " + ", ".join(f"k{i}.since" for i in range(len(parents))) + ")"
     return f"""
-{name}_r AS (SELECT DISTINCT r.{key} AS id, r.load_dttm, r.reason, {at} AS at FROM {view} r {joins} WHERE r.reason IS NOT NULL AND {own_rules}),
-{name}_k AS (SELECT id, min(at) AS at FROM (SELECT {key} AS id, load_dttm AS at FROM {view} WHERE reason IS NULL
-                                            UNION ALL SELECT id, at FROM {name}_r) GROUP BY 1)"""
+{name}_r AS (SELECT DISTINCT r.{key} AS id, r.load_dttm, r.reason, {at} AS since FROM {view} r {joins} WHERE r.reason IS NOT NULL AND {own_rules}),
+{name}_k AS (SELECT id, min(since) AS since FROM (SELECT {key} AS id, load_dttm AS since FROM {view} WHERE reason IS NULL
+                                            UNION ALL SELECT id, since FROM {name}_r) GROUP BY 1)"""
 
 
 QUARANTINE_REPLAY = f"""
-WITH lt_k AS (SELECT id, fv AS at FROM lt_fv), jc_k AS (SELECT id, fv AS at FROM jc_fv), cs_k AS (SELECT id, fv AS at FROM cs_fv),
+WITH lt_k AS (SELECT id, fv AS since FROM lt_fv), jc_k AS (SELECT id, fv AS since FROM jc_fv), cs_k AS (SELECT id, fv AS since FROM cs_fv),
 {_replayed("b", "b_v", "clientid", "length(fullname) > 0 AND length(email) > 0 AND contains(email, '@')", ("jobcategoryid", "jc_k"), ("creditscoreid", "cs_k"))},
 {_replayed("lp", "lp_v", "loanproductid", "length(productname) > 0 AND interestrate BETWEEN 0 AND 100", ("loantypeid", "lt_k"))},
 {_replayed("a", "a_v", "applicationid", "requestedamount > 0 AND paymentratio BETWEEN 0 AND 1", ("clientid", "b_k"), ("loanproductid", "lp_k"))},
 {_replayed("l", "l_v", "loanid", "amount > 0 AND startdate < enddate", ("applicationid", "a_k"))}
 """ + " UNION ALL ".join(
-    f"SELECT '{table}' AS table_name, r.id AS row_key, r.load_dttm, r.reason, r.at AS replay_dttm, r.at = k.at AS fills_gap "
+    f"SELECT '{table}' AS table_name, r.id AS row_key, r.load_dttm, r.reason, r.since AS replay_dttm, r.since = k.since AS fills_gap "
     f"FROM {n}_r r JOIN {n}_k k ON r.id = k.id"
     for table, n in [("borrowers", "b"), ("loan_products", "lp"), ("applications", "a"), ("loans", "l")])
 
