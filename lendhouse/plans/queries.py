@@ -138,12 +138,16 @@ def lending_constraints() -> list[audit.Constraint]:
     return out
 
 
-def check_columns(spark, root):
+def check_columns(spark, root, folder=None):
     """Distinct rows breaking each declared column constraint of the source schema."""
     feeds = Feeds.read(spark, root)
     tables = dict(feeds.tables)
     tables["data_load_status"] = feeds.load_status
-    return audit.check_columns(tables, lending_constraints())
+    from lendhouse.sources.store import shared_work_dir
+
+    path = f"{folder or shared_work_dir(spark, 'check_columns')}/report"
+    audit.check_columns(tables, lending_constraints()).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def check_unique_emails(spark, root):
