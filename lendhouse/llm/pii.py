@@ -25,13 +25,13 @@ ROUNDS = 10
 FIRST_DAY, DAYS = "1900-01-01", (17, 4297)  # 1900 to 2099 has 17 * 4297 days
 
 
-def mixed(key: str, kind: str, step: Column, value: Column) -> Column:
+def mixed(key: Column, kind: str, step: Column, value: Column) -> Column:
     """The keyed round function: 60 bits of SHA-256."""
-    digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), step.cast("string"), value.cast("string")), 256)
+    digest = F.sha2(F.concat_ws("|", key, F.lit(kind), step.cast("string"), value.cast("string")), 256)
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
 
 
-def feistel(key: str, kind: str, left: Column, right: Column, left_size: Column, right_size: Column) -> Column:
+def feistel(key: Column, kind: str, left: Column, right: Column, left_size: Column, right_size: Column) -> Column:
     """A keyed permutation of the pairs ``(left, right)`` below the two sizes, as a struct ``l, r``.
 
     Rounds add a keyed value of one half to the other, modulo its size. Each can be
@@ -47,7 +47,7 @@ def feistel(key: str, kind: str, left: Column, right: Column, left_size: Column,
     return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, turn)
 
 
-def permuted_digits(key: str, kind: str, digits: Column) -> Column:
+def permuted_digits(key: Column, kind: str, digits: Column) -> Column:
     """Permutes strings of 2 to 18 digits within their length."""
     n = F.length(digits)
     half = F.floor(n / 2).cast("int")
@@ -84,14 +84,14 @@ def let(value: Column, then) -> Column:
     return F.transform(F.array(value), then)[0]
 
 
-def card_pseudonym(key: str, digits: Column) -> Column:
+def card_pseudonym(key: Column, digits: Column) -> Column:
     """Keeps the first digit, permutes the next ones and sets the check digit."""
     inner = permuted_digits(key, "card", F.substr(digits, F.lit(2), F.length(digits) - 2))
     return let(F.concat(F.substr(digits, F.lit(1), F.lit(1)), inner),
                lambda d: F.concat(d, ((10 - luhn_sum(d, 1)) % 10).cast("string")))
 
 
-def date_pseudonym(key: str, text: Column) -> Column:
+def date_pseudonym(key: Column, text: Column) -> Column:
     """Another day from 1900 to 2099 in the same notation; null if the text is no such day."""
     part = lambda s, a, n: F.substr(s, F.lit(a), F.lit(n))
     iso, american = text.contains("-"), text.contains("/")
@@ -112,7 +112,7 @@ def date_pseudonym(key: str, text: Column) -> Column:
                lambda n: F.when(n.between(0, DAYS[0] * DAYS[1] - 1), let(moved(n), written)))
 
 
-def address_pseudonym(key: str, text: Column) -> Column:
+def address_pseudonym(key: Column, text: Column) -> Column:
     """Another IPv4 address; null if a part is over 255."""
     part = F.transform(F.split(text, r"\."), lambda p: p.cast("int"))
 
@@ -124,7 +124,7 @@ def address_pseudonym(key: str, text: Column) -> Column:
     return let(part, lambda p: F.when(F.array_max(p) < 256, moved(p)))
 
 
-def number_pseudonym(key: str, kind: str, text: Column, moved: int) -> Column:
+def number_pseudonym(key: Column, kind: str, text: Column, moved: int) -> Column:
     """Permutes the last ``moved`` digits (or all but the first, if fewer) and keeps everything else in place."""
     def changed(digits: Column) -> Column:
         kept = F.greatest(F.length(digits) - moved, F.lit(1))
@@ -134,9 +134,9 @@ def number_pseudonym(key: str, kind: str, text: Column, moved: int) -> Column:
     return let(F.regexp_replace(text, r"\D", ""), changed)
 
 
-def pseudonym(key: str, text: Column) -> Column:
+def pseudonym(key: Column, text: Column) -> Column:
     """The pseudonym of one found value; the value itself when it fails its validation."""
-    hashed = F.sha2(F.concat_ws("|", F.lit(key), F.lower(text)), 256)
+    hashed = F.sha2(F.concat_ws("|", key, F.lower(text)), 256)
     is_card = let(F.regexp_replace(text, r"\D", ""),
                   lambda d: d.rlike("^[2-6]") & (F.length(d) >= 13) & (luhn_sum(d, 0) == 0))
     card = let(F.regexp_replace(text, r"\D", ""), lambda d: refilled(text, card_pseudonym(key, d)))
@@ -157,11 +157,17 @@ def pseudonymised(docs: DataFrame, key: str, text_col: str = "text") -> DataFram
     are unchanged. A number that fails its checksum, a day that does not exist
     or an address part over 255 is no personal data and stays. The result of a
     row depends on its text and ``key`` only.
+
+    The key reaches the tasks as a one-row subquery. Query plans and event logs
+    show expressions with their literals, and would give a literal key away.
     """
+    # Longer than every column name, so that neither can clash with one.
+    keyed, replaced = ("_" * (max(map(len, docs.columns)) + extra) for extra in (1, 2))
+    only_key = docs.sparkSession.sql("SELECT * FROM VALUES (:key) AS given(key)", {"key": key}).scalar()
     text = F.col(f"`{text_col}`")
     some = text.rlike("[0-9@]")  # most texts have neither and are not searched further
     found = F.when(some, F.regexp_extract_all(text, F.lit(FOUND), F.lit(0)))
-    both = F.struct(found.alias("old"), F.transform(found, lambda m: pseudonym(key, m)).alias("new"))
+    both = F.struct(found.alias("old"), F.transform(found, lambda m: pseudonym(F.col(keyed), m)).alias("new"))
 
     def joined(pair: Column) -> Column:
         gaps = F.split(text, FOUND, -1)
@@ -172,7 +178,7 @@ def pseudonymised(docs: DataFrame, key: str, text_col: str = "text") -> DataFram
         F.coalesce(F.size(F.filter(F.zip_with(pair["old"], pair["new"], lambda a, b: a != b), lambda x: x)), F.lit(0))
         .alias("n")))
     rest = [F.col(f"`{c}`") for c in docs.columns if c not in (text_col, "n_replaced")]
-    replaced = docs.select(*rest, changed.alias("changed text"))
-    order = [F.col("`changed text`.text").alias(text_col) if c == text_col else F.col(f"`{c}`")
+    both_columns = docs.withColumn(keyed, only_key).select(*rest, changed.alias(replaced))
+    order = [F.col(replaced)["text"].alias(text_col) if c == text_col else F.col(f"`{c}`")
              for c in docs.columns if c != "n_replaced"]
-    return replaced.select(*order, F.greatest(F.col("`changed text`.n"), F.lit(0)).alias("n_replaced"))
+    return both_columns.select(*order, F.greatest(F.col(replaced)["n"], F.lit(0)).alias("n_replaced"))

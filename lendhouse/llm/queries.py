@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from lendhouse.llm import (decontaminate, language, licenses, lines, packing, pe
                            resample, simhash, tokens)
 from lendhouse.sources.store import shared_work_dir
 
-#: Session setting that holds the key of the pseudonyms. Without it pseudonyms can be recomputed by anyone.
-KEY_SETTING = "spark.lendhouse.pseudonymKey"
+#: Session setting that holds the key of the pseudonyms. Spark hides settings with "secret" in their name from its logs.
+KEY_SETTING = "spark.lendhouse.pseudonymSecret"
+#: The key where none is set: pseudonyms then agree within one run of the program only.
+RANDOM_KEY = secrets.token_hex(32)
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -25,7 +28,7 @@ def tokenizer_file() -> str:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_SETTING, "unset")
+    return spark.conf.get(KEY_SETTING, RANDOM_KEY)
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -53,10 +53,10 @@ def test_a_very_long_text_with_many_values(spark):
 
 def test_permutations_are_one_to_one(spark):
     digits = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
-    moved = digits.select(pii.permuted_digits(KEY, "test", F.col("d")).alias("m")).collect()
+    moved = digits.select(pii.permuted_digits(F.lit(KEY), "test", F.col("d")).alias("m")).collect()
     assert {r.m for r in moved} == {f"{i:03}" for i in range(1000)}
     days = spark.range(17 * 4297).select(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")).cast("string").alias("d"))
-    assert days.select(pii.date_pseudonym(KEY, F.col("d")).alias("m")).distinct().count() == 17 * 4297
+    assert days.select(pii.date_pseudonym(F.lit(KEY), F.col("d")).alias("m")).distinct().count() == 17 * 4297
 
 
 def test_other_columns_stay_and_the_plan_has_no_python(spark):
@@ -66,3 +66,12 @@ def test_other_columns_stay_and_the_plan_has_no_python(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
     assert pii.pseudonymised(docs.limit(0), KEY).count() == 0
+
+
+def test_key_is_in_no_plan_and_names_cannot_clash(spark):
+    # A key and a number made up for the test.
+    docs = spark.createDataFrame([("call 555-123-4567", "kept", 7)], "text string, `changed text` string, _____________ int")
+    found = pii.pseudonymised(docs, "made-up-key")
+    row = found.first()
+    assert row["changed text"] == "kept" and row["_____________"] == 7 and row.n_replaced == 1
+    assert "made-up-key" not in found._jdf.queryExecution().toString()
