@@ -8,10 +8,11 @@ less that under the background, so low scores read like the target.
 No document is scored by a model that has read it: the corpus is split in two
 halves by the hash of the text, so that copies stay together, and each half is scored with the counts of the other.
 
-The vocabulary holds every word that is frequent enough, so it grows with the
-corpus. Word and pair counts stay in tables; each document's distinct pairs are
-joined to them. A frequent pair comes once from each document, and Spark's
-adaptive execution splits the join where such a pair fills a partition.
+Texts are dealt to chunks of bounded size. A chunk asks once for each distinct
+word and pair it holds, however often it has them; questions meet by the hash of
+what they ask for, are added up there, and the totals return to the chunk. So a
+pair that every document has costs one question a chunk, and the vocabulary
+grows with the corpus without ever being held in one place.
 """
 
 from __future__ import annotations
@@ -22,20 +23,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendhouse.llm.texts import Batches, alnum_words, record_batch, saved, utf8
+from lendhouse.llm.texts import alnum_words, saved, utf8
 
 #: Words seen less often than this in the whole corpus share one symbol.
 MIN_COUNT = 3
 #: The share of the pair's own frequency in a probability; the rest is that of the word alone.
 MIX = 0.7
-#: Stand for rare words and for the place before the first word, among the 64-bit hashes of words.
-RARE, START = 0, 1
-#: Up to so many words, word tables are sent to every executor; larger ones are joined by a shuffle.
-SENT_WORDS = 2_000_000
-#: Pairs that are held before they are passed on.
-HELD_PAIRS = 1 << 20
-#: Counts of the target's rows and of all rows, in either half of the corpus.
-MEASURES = ("target_0", "every_0", "target_1", "every_1")
+#: Stands before the first word, among the 64-bit hashes of words.
+START = 1
+#: Mean size of the texts of a chunk.
+CHUNK_BYTES = 8 << 20
 
 
 def half(text_col: str) -> Column:
@@ -60,111 +57,76 @@ class WordNumbers(dict):
         ids = np.array([0, *map(self.__getitem__, alnum_words(text))], np.int64)
         return ids[:-1] << 32 | ids[1:]
 
-    def split(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of both words of each pair."""
-        hashes = np.array(self.hashes, np.uint64).view(np.int64)
-        return hashes[pairs >> 32], hashes[pairs & 0xFFFFFFFF]
-
-
-def corpus_pairs(docs: DataFrame, target: str, text_col: str) -> DataFrame:
-    """``first, second`` and :data:`MEASURES`: how often each word pair occurs."""
-    schema = pa.schema([(c, pa.int64()) for c in ("first", "second", *MEASURES)])
-
-    def counted(batches: Batches) -> Batches:
-        for batch in batches:
-            words, held, size = WordNumbers(), {m: [] for m in MEASURES}, 0
-
-            def counts():
-                pairs = np.unique(np.concatenate(held["every_0"] + held["every_1"]))
-                found = [np.zeros(len(pairs), np.int64) for _ in MEASURES]
-                for total, m in zip(found, MEASURES):
-                    if held[m]:
-                        some, n = np.unique(np.concatenate(held[m]), return_counts=True)
-                        total[np.searchsorted(pairs, some)] = n
-                return record_batch(schema, *words.split(pairs), *found)
-
-            for text, chosen, part in zip(utf8(batch.column(0)), *(batch.column(i).to_pylist() for i in (1, 2)), strict=True):
-                pairs = words.pairs(text)
-                held[f"every_{part}"].append(pairs)
-                if chosen:
-                    held[f"target_{part}"].append(pairs)
-                size += len(pairs)
-                if size >= HELD_PAIRS:
-                    yield counts()
-                    held, size = {m: [] for m in MEASURES}, 0
-            if size:
-                yield counts()
-
-    return (docs.select(F.col(text_col).cast("string"), F.col(target), half(text_col))
-            .mapInArrow(counted, ", ".join(f"{c} bigint" for c in schema.names))
-            .groupBy("first", "second").agg(*[F.sum(m).alias(m) for m in MEASURES]))
-
-
-def pair_losses(counts: DataFrame, min_count: int) -> DataFrame:
-    """``first, second`` and the loss by each of :data:`MEASURES` for every pair of ``counts``.
-
-    A model's probability of a word is that of the pair mixed with that of the word
-    alone, which is never zero. Counts of pairs with a rare word are those of all rare
-    words together; they are kept with the pair's other word.
-    """
-    known = saved(counts.groupBy(F.col("second").alias("word")).agg(F.sum(F.col("every_0") + F.col("every_1")).alias("n"))
-                  .where(F.col("n") >= min_count).select("word"), "known-words")
-    n_known = known.count()
-    sent = F.broadcast if n_known <= SENT_WORDS else lambda words: words
-    first = known.select(F.col("word").alias("first"), F.col("word").alias("a"))
-    second = known.select(F.col("word").alias("second"), F.col("word").alias("b"))
-    pairs = (counts.join(sent(first), "first", "left").join(sent(second), "second", "left")
-             .withColumn("a", F.when(F.col("first") == START, START).otherwise(F.coalesce("a", F.lit(RARE))))
-             .withColumn("b", F.coalesce("b", F.lit(RARE))))
-
-    def sums(word: str, other: str) -> DataFrame:
-        return saved(pairs.groupBy(word).agg(*[
-            f for m in MEASURES for f in (
-                F.sum(m).alias(f"{word}_{m}"), F.sum(F.when(F.col(other) == RARE, F.col(m)).otherwise(0)).alias(f"{word}_rare_{m}"))]),
-            "word-counts")
-
-    before, after = sums("a", "b"), sums("b", "a")
-    # Every known word, the rare ones together and the start count once more than they occur.
-    symbols = n_known + 2
-    totals = after.agg(*[F.coalesce(F.sum(f"b_{m}"), F.lit(0)).alias(m) for m in MEASURES]).first()
-
-    def loss(m: str) -> Column:
-        n = F.when(F.col("b") == RARE, F.col(f"a_rare_{m}")).when(F.col("a") == RARE, F.col(f"b_rare_{m}")).otherwise(F.col(m))
-        alone = (F.col(f"b_{m}") + 1) / F.lit(float(totals[m] + symbols))
-        return -F.log(MIX * n / F.greatest(F.col(f"a_{m}"), F.lit(1)) + (1 - MIX) * alone)
-
-    return pairs.join(sent(before), "a").join(sent(after), "b").select(
-        "first", "second", *[loss(m).cast("float").alias(m) for m in MEASURES])
-
-
-def document_pairs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``row, id, half, first, second, n``: the distinct word pairs of every row that has words.
-
-    ``row`` tells rows with the same id apart. It is written out first, as it could differ when worked out again.
-    """
-    source = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), half(text_col),
-                               F.col(text_col).cast("string").alias("text")), "numbered-texts")
-    schema = pa.schema([("first", pa.int64()), ("second", pa.int64()), ("n", pa.int32())])
-
-    def listed(batches: Batches) -> Batches:
-        for batch in batches:
-            words, held, size, start = WordNumbers(), [], 0, 0
 
-            def rows(end: int):
-                at = pa.array(np.repeat(np.arange(start, end), [len(p) for p, _ in held]))
-                out = record_batch(schema, *words.split(np.concatenate([p for p, _ in held])),
-                                   np.concatenate([n for _, n in held]).astype(np.int32))
-                return pa.RecordBatch.from_arrays([*[batch.column(k).take(at) for k in range(3)], *out.columns],
-                                                  names=["row", "id", "half", *schema.names])
+class Chunk:
+    """The distinct words and word pairs of some texts.
 
-            for i, text in enumerate(utf8(batch.column(3)), 1):
-                held.append(np.unique(words.pairs(text), return_counts=True))
-                size += len(held[-1][0])
-                if size >= HELD_PAIRS or i == batch.num_rows:
-                    yield rows(i)
-                    held, size, start = [], 0, i
+    ``keys`` has even numbers for words and odd ones for pairs. ``order`` sorts them by
+    bucket and key, whatever the order of the texts; ``slices`` has each bucket's part of it.
+    """
 
-    return source.mapInArrow(listed, f"row bigint, id {source.schema['id'].dataType.simpleString()}, half int, first bigint, second bigint, n int")
+    def __init__(self, texts: pa.ChunkedArray, n_buckets: int):
+        words = WordNumbers()
+        pairs = [words.pairs(text) for text in utf8(texts.combine_chunks())]
+        self.lengths = np.array([len(p) for p in pairs], np.int64)
+        distinct, self.places = np.unique(np.concatenate(pairs), return_inverse=True)
+        self.first, self.second = distinct >> 32, distinct & 0xFFFFFFFF
+        hashes = np.array(words.hashes, np.uint64)
+        self.n_words = len(hashes)
+        both = hashes[self.first] * np.uint64(0x9E3779B97F4A7C15) + hashes[self.second]
+        self.keys = np.concatenate([hashes << np.uint64(1), both << np.uint64(1) | np.uint64(1)])
+        buckets = (self.keys >> np.uint64(1)) % np.uint64(n_buckets)
+        self.order = np.lexsort((self.keys, buckets))
+        found, starts = np.unique(buckets[self.order], return_index=True)
+        self.slices = {int(b): slice(s, e) for b, s, e in zip(found, starts, [*starts[1:], len(self.keys)])}
+
+    def counts(self, weights: np.ndarray) -> np.ndarray:
+        """How often each key occurs, with a weight for each text."""
+        pairs = np.bincount(self.places, np.repeat(weights, self.lengths), len(self.first))
+        words = np.bincount(self.second, pairs, self.n_words)
+        words[0] = weights[self.lengths > 0].sum()
+        return np.concatenate([words, pairs]).astype(np.int32)
+
+
+def questions(texts: DataFrame, n_buckets: int) -> DataFrame:
+    """``chunk, bucket, keys, target, every``: each chunk's keys and their counts in its target rows and all its rows."""
+    def asked(table: pa.Table) -> pa.Table:
+        chunk = Chunk(table["text"], n_buckets)
+        good = table["good"].to_numpy().astype(float)
+        columns = [a[chunk.order] for a in (chunk.keys, chunk.counts(good), chunk.counts(np.ones(len(good))))]
+        return pa.table({"chunk": pa.array([table["chunk"][0].as_py()] * len(chunk.slices), pa.int64()),
+                         "bucket": pa.array(list(chunk.slices), pa.int64()),
+                         **{name: pa.array([a[s].tobytes() for s in chunk.slices.values()], pa.binary())
+                            for name, a in zip(("keys", "target", "every"), columns)}})
+
+    return texts.groupBy("chunk").applyInArrow(asked, "chunk bigint, bucket bigint, keys binary, target binary, every binary")
+
+
+def answers(asked: DataFrame, min_count: int) -> DataFrame:
+    """``chunk, bucket, counts, sums``: for each question, the counts in the half that the chunk is not in.
+
+    Counts of rare words are -1. One more row of each bucket, without a chunk, has in ``sums``
+    the number of its known words, the counts of all its words and those of the rare ones.
+    """
+    def added(table: pa.Table) -> pa.Table:
+        read = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
+        keys, counts = read("keys", np.uint64), [read(name, np.int32) for name in ("target", "every")]
+        ends = np.cumsum([len(k) // 8 for k in table["keys"].to_pylist()])
+        part = np.repeat(table["chunk"].to_numpy() & 1, np.diff(ends, prepend=0))
+        distinct, places = np.unique(keys, return_inverse=True)
+        totals = np.array([[np.bincount(places, c * (part == h), len(distinct)) for c in counts] for h in (0, 1)])
+        is_word = distinct & np.uint64(1) == 0
+        rare = is_word & (totals[:, 1].sum(0) < min_count)
+        is_word &= distinct != START << 1
+        sums = [float((is_word & ~rare).sum()), *totals[..., is_word].sum(-1).ravel(), *totals[..., is_word & rare].sum(-1).ravel()]
+        found = np.where(rare, -1, totals).astype(np.float32)[1 - part, :, places]
+        n = table.num_rows
+        return pa.table({"chunk": pa.array([*table["chunk"].to_pylist(), None], pa.int64()),
+                         "bucket": pa.array([table["bucket"][0].as_py()] * (n + 1), pa.int64()),
+                         "counts": pa.array([*[f.tobytes() for f in np.split(found, ends[:-1])], None], pa.binary()),
+                         "sums": pa.array([None] * n + [sums], pa.list_(pa.float64()))})
+
+    return asked.groupBy("bucket").applyInArrow(added, "chunk bigint, bucket bigint, counts binary, sums array<double>")
 
 
 def scored(docs: DataFrame, target: str, min_count: int = MIN_COUNT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -172,17 +134,37 @@ def scored(docs: DataFrame, target: str, min_count: int = MIN_COUNT, id_col: str
 
     ``target`` is a boolean column that marks the target's rows. Losses are in nats
     per word; ``score`` is the first less the second. Texts without words have no
-    losses and no score (null).
+    losses and no score (null). A pair with a rare word is judged by its second word alone.
     """
-    losses = pair_losses(saved(corpus_pairs(docs, target, text_col), "pair-counts"), min_count)
-    n_words = F.sum("n")
-    other = lambda m: F.when(F.col("half") == 0, F.col(f"{m}_1")).otherwise(F.col(f"{m}_0"))
-    with_words = (document_pairs(docs, id_col, text_col).join(losses, ["first", "second"]).groupBy("row", "id")
-                  .agg(n_words.alias("n_words"), *[(F.sum(F.col("n") * other(m).cast("double")) / n_words).alias(c)
-                                                   for m, c in (("target", "target_loss"), ("every", "background_loss"))]))
-    has_words = F.coalesce(F.col(text_col).cast("string").rlike(r"[0-9A-Za-z]|[^\x00-\x7F]"), F.lit(False))
-    none = F.lit(None).cast("double")
-    without = docs.where(~has_words).select(F.col(id_col), F.lit(0).cast("long").alias("n_words"),
-                                            none.alias("target_loss"), none.alias("background_loss"))
-    return (with_words.select(F.col("id").alias(id_col), "n_words", "target_loss", "background_loss").unionByName(without)
-            .withColumn("score", F.col("target_loss") - F.col("background_loss")))
+    # Rows are dealt by a number of their own, written out first as it could differ when worked out again.
+    source = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), half(text_col),
+                               F.coalesce(F.col(target), F.lit(False)).alias("good"),
+                               F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")), "numbered-texts")
+    size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_chunks = 1 + size // CHUNK_BYTES
+    texts = source.select((F.pmod(F.xxhash64("row"), F.lit(n_chunks)) * 2 + F.col("half")).alias("chunk"), "id", "good", "text")
+    answered = saved(answers(questions(texts, n_chunks), min_count), "pair-counts")
+    sums = answered.where("chunk IS NULL").agg(*[F.sum(F.col("sums")[i]) for i in range(9)]).first()
+    known, totals, rare_totals = sums[0] or 0, np.reshape(sums[1:5], (2, 2)), np.reshape(sums[5:], (2, 2))
+
+    def judged(table: pa.Table, replies: pa.Table) -> pa.Table:
+        chunk, other = Chunk(table["text"], n_chunks), 1 - (table["chunk"][0].as_py() & 1)
+        counts = np.zeros((len(chunk.keys), 2))
+        for bucket, found in zip(replies["bucket"].to_pylist(), replies["counts"].to_pylist()):
+            counts[chunk.order[chunk.slices[bucket]]] = np.frombuffer(found, np.float32).reshape(-1, 2)
+        n, row = chunk.lengths, np.repeat(np.arange(len(chunk.lengths)), chunk.lengths)
+        losses = []
+        for m in (0, 1):
+            words, pairs = np.split(counts[:, m], [chunk.n_words])
+            alone = (np.where(words < 0, rare_totals[other, m], words) + 1) / (totals[other, m] + known + 1)
+            chance = MIX * pairs / np.maximum(words[chunk.first], 1) + (1 - MIX) * alone[chunk.second]
+            rare = (words[chunk.first] < 0) | (words[chunk.second] < 0)
+            loss = -np.log(np.where(rare, alone[chunk.second], chance))
+            losses.append(np.bincount(row, loss[chunk.places], len(n)) / np.maximum(n, 1))
+        return pa.table({id_col: table["id"], "n_words": n, **{
+            name: pa.array(values, mask=n == 0) for name, values in
+            (("target_loss", losses[0]), ("background_loss", losses[1]), ("score", losses[0] - losses[1]))}})
+
+    return (texts.groupBy("chunk").cogroup(answered.where("chunk IS NOT NULL").select("chunk", "bucket", "counts").groupBy("chunk"))
+            .applyInArrow(judged, f"`{id_col}` {source.schema['id'].dataType.simpleString()}, n_words bigint, "
+                                  "target_loss double, background_loss double, score double"))

@@ -14,7 +14,7 @@ def plain_losses(rows, halves, min_count, mix=0.7):
     counts = Counter(w for ws in words for w in ws)
     known = {w for w, n in counts.items() if n >= min_count}
     pairs = [list(zip(["^", *ids], ids)) for ws in words for ids in [[w if w in known else "?" for w in ws]]]
-    symbols = [*known, "?", "^"]
+    symbols = [*known, "?"]
     losses = []
     for chosen in (lambda good: good, lambda good: True):
         by_half = []
@@ -22,11 +22,14 @@ def plain_losses(rows, halves, min_count, mix=0.7):
             held = Counter(p for ps, (_, good), h in zip(pairs, rows, halves) if chosen(good) and h == other for p in ps)
             alone = {s: 1 + sum(n for (_, b), n in held.items() if b == s) for s in symbols}
             after = Counter()
-            for (a, _), n in held.items():
-                after[a] += n
+            for (a, b), n in held.items():
+                after[b] += n
+                after["^"] += n * (a == "^")
             by_half.append((held, alone, sum(alone.values()), after))
 
         def loss(p, held, alone, total, after):
+            if "?" in p:
+                return -math.log(alone[p[1]] / total)
             return -math.log(mix * held[p] / max(after[p[0]], 1) + (1 - mix) * alone[p[1]] / total)
 
         losses.append([sum(loss(p, *by_half[h]) for p in ps) / len(ps) if ps else None for ps, h in zip(pairs, halves)])
