@@ -40,8 +40,8 @@ TO_BREAKS = bytes.maketrans(BREAKS, BREAK * len(BREAKS))
 SIEVE_BITS = 1 << 24
 #: A stripe is kept in so many parts, dealt by the next word, so that no task gets all that follows a common word.
 PARTS = 4
-#: Different words, and places of runs, that a task holds before it passes their counts on.
-HELD_WORDS, HELD_RUNS = 500_000, 2_000_000
+#: Different words of all languages, and places of runs, that a task holds before it passes their counts on.
+HELD_WORDS, HELD_RUNS = 250_000, 1_000_000
 
 
 def word_hash(lang: str, word: bytes) -> int:
@@ -84,7 +84,7 @@ def frequent_words(texts: DataFrame, min_count: int) -> DataFrame:
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
                 held[lang].update(text.lower().translate(TO_SPACES).split())
-                if len(held[lang]) >= HELD_WORDS:
+                if sum(map(len, held.values())) >= HELD_WORDS:
                     yield from rows()
         yield from rows()
 
@@ -131,9 +131,9 @@ def hashed_texts(texts: DataFrame, words: DataFrame) -> DataFrame:
     class Hashes(dict):
         """The hash of each word of a language, zero if the word is rare."""
 
-        def __init__(self, lang: str):
+        def __init__(self, lang: str, sieve: bytes):
             super().__init__({BREAK: 0})
-            self.lang, self.sieve = lang, sent.value.tobytes()
+            self.lang, self.sieve = lang, sieve
 
         def __missing__(self, word: bytes) -> int:
             if len(self) > HELD_WORDS:
@@ -145,11 +145,14 @@ def hashed_texts(texts: DataFrame, words: DataFrame) -> DataFrame:
 
     def coded(batches: Batches) -> Batches:
         known: dict[str, Hashes] = {}
+        sieve = sent.value.tobytes()
         for batch in batches:
             held, size = [], 0
             for lang, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
                 found = text.lower().translate(TO_BREAKS).replace(BREAK, b" \xff ").split()
-                hashes = known.setdefault(lang, Hashes(lang))
+                if sum(map(len, known.values())) > HELD_WORDS:
+                    known.clear()
+                hashes = known.get(lang) or known.setdefault(lang, Hashes(lang, sieve))
                 held += [np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found)), np.zeros(1, np.uint64)]
                 size += len(found)
                 if size >= HELD_RUNS:
