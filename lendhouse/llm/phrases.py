@@ -19,6 +19,7 @@ put together from those of their words.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -42,6 +43,10 @@ SIEVE_BITS = 1 << 24
 PARTS = 4
 #: Different words of all languages, and places of runs, that a task holds before it passes their counts on.
 HELD_WORDS, HELD_RUNS = 250_000, 1_000_000
+#: Hashed words of a stored row, about: rows are cut at gaps, so that readers, which take thousands of rows at once, hold little.
+ROW_WORDS = 256
+#: Rows that a task works on at once, and entries of stripes that it adds up at once.
+ROWS, ENTRIES = 1000, 500_000
 
 
 def word_hash(lang: str, word: bytes) -> int:
@@ -68,6 +73,13 @@ def windows(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.
     return run, words[length - 1:length - 1 + n], whole
 
 
+def few_rows(batches: Batches) -> Batches:
+    """The same rows in batches of ``ROWS`` at most, as whole batches can take much memory once they are Python objects."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, ROWS):
+            yield batch.slice(i, ROWS)
+
+
 def frequent_words(texts: DataFrame, min_count: int) -> DataFrame:
     """``lang, phrase, n, run``: words that occur ``min_count`` times or more in a language, with their hashes."""
     schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
@@ -81,7 +93,7 @@ def frequent_words(texts: DataFrame, min_count: int) -> DataFrame:
                 yield record_batch(schema, pa.array([lang]).take(pa.array(np.zeros(len(words), np.int32))), text, list(words.values()))
             held.clear()
 
-        for batch in batches:
+        for batch in few_rows(batches):
             for lang, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
                 held[lang].update(text.lower().translate(TO_SPACES).split())
                 if sum(map(len, held.values())) >= HELD_WORDS:
@@ -124,8 +136,17 @@ def stretches(words: np.ndarray, passed: np.ndarray, length: int) -> np.ndarray:
     return left[(left != 0) | np.concatenate(([True], left[:-1] != 0))] if len(left) else left
 
 
+def in_rows(words: np.ndarray) -> pa.RecordBatch:
+    """Hashed words, which end with a gap, in rows of about ``ROW_WORDS`` that end with gaps as well."""
+    gaps = np.flatnonzero(words == 0)
+    ends = gaps[np.searchsorted(gaps, np.arange(ROW_WORDS, len(words), ROW_WORDS))]
+    offsets = np.unique(np.concatenate(([0], ends + 1, [len(words)]))).astype(np.int32) * 8
+    column = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(words)])
+    return pa.RecordBatch.from_arrays([column], names=["words"])
+
+
 def hashed_texts(texts: DataFrame, words: DataFrame) -> DataFrame:
-    """``words``: the hashes of all texts' frequent words in order, many texts a row, with zeros for gaps."""
+    """``words``: the hashes of all texts' frequent words in order, with zeros for gaps. Every row ends with a gap."""
     sent = texts.sparkSession.sparkContext.broadcast(sieve_of(words))
 
     class Hashes(dict):
@@ -146,7 +167,7 @@ def hashed_texts(texts: DataFrame, words: DataFrame) -> DataFrame:
     def coded(batches: Batches) -> Batches:
         known: dict[str, Hashes] = {}
         sieve = sent.value.tobytes()
-        for batch in batches:
+        for batch in few_rows(batches):
             held, size = [], 0
             for lang, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
                 found = text.lower().translate(TO_BREAKS).replace(BREAK, b" \xff ").split()
@@ -156,14 +177,14 @@ def hashed_texts(texts: DataFrame, words: DataFrame) -> DataFrame:
                 held += [np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found)), np.zeros(1, np.uint64)]
                 size += len(found)
                 if size >= HELD_RUNS:
-                    yield row(held)
+                    yield rows(held)
                     held, size = [], 0
             if held:
-                yield row(held)
+                yield rows(held)
 
-    def row(held: list[np.ndarray]) -> pa.RecordBatch:
+    def rows(held: list[np.ndarray]) -> pa.RecordBatch:
         every = np.concatenate(held)
-        return pa.RecordBatch.from_arrays([pa.array([stretches(every, every != 0, 1).tobytes()], pa.binary())], names=["words"])
+        return in_rows(stretches(every, every != 0, 1))
 
     return texts.mapInArrow(coded, "words binary")
 
@@ -173,18 +194,17 @@ def left_over(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     sent = texts.sparkSession.sparkContext.broadcast(sieve_of(runs))
 
     def cut(batches: Batches) -> Batches:
-        for batch in batches:
-            out = []
-            for words in hashes_of(batch):
-                run, word, whole = windows(words, length)
-                out.append(stretches(words, whole & passes(sent.value, joined(run, word)), length).tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["words"])
+        for words in hashes_of(batches):
+            run, word, whole = windows(words, length)
+            yield in_rows(stretches(words, whole & passes(sent.value, joined(run, word)), length))
 
     return texts.mapInArrow(cut, "words binary")
 
 
-def hashes_of(batch: pa.RecordBatch) -> list[np.ndarray]:
-    return [np.frombuffer(x.as_py(), np.uint64) for x in batch.column(0)]
+def hashes_of(batches: Batches) -> Iterator[np.ndarray]:
+    """The hashed words of some rows at a time."""
+    for batch in few_rows(batches):
+        yield np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)
 
 
 def summed(prefix: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -214,18 +234,26 @@ def frequent_entries(texts: DataFrame, length: int, min_count: int) -> DataFrame
             for i in range(0, whole.num_rows, 50_000):
                 yield whole.slice(i, 50_000)
 
-        for batch in batches:
-            for words in hashes_of(batch):
-                run, word, whole = windows(words, length)
-                if whole.any():
-                    held.append((run[whole], word[whole]))
-                    size += len(held[-1][0])
-                if size >= HELD_RUNS:
-                    yield from stripes()
-                    held, size = [], 0
+        for words in hashes_of(batches):
+            run, word, whole = windows(words, length)
+            if whole.any():
+                held.append((run[whole], word[whole]))
+                size += len(held[-1][0])
+            if size >= HELD_RUNS:
+                yield from stripes()
+                held, size = [], 0
         if held:
             yield from stripes()
 
+    def few_entries(batches: Batches) -> Batches:
+        for batch in batches:
+            start, ends = 0, np.cumsum(np.diff(batch.column(2).offsets.to_numpy()))
+            while start < batch.num_rows:
+                before = ends[start - 1] if start else 0
+                end = max(start + 1, int(np.searchsorted(ends, before + ENTRIES, "right")))
+                yield batch.slice(start, end - start)
+                start = end
+
     def added_up(batches: Batches) -> Batches:
         empty = np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
         rest = empty
@@ -236,7 +264,7 @@ def frequent_entries(texts: DataFrame, length: int, min_count: int) -> DataFrame
             return pa.RecordBatch.from_arrays([signed(prefix), signed(word), pa.array(n[often]), signed(joined(prefix, word))],
                                               names=["prefix", "next", "n", "run"])
 
-        for batch in batches:
+        for batch in few_entries(batches):
             prefix = np.repeat(batch.column(0).to_numpy().view(np.uint64), np.diff(batch.column(2).offsets.to_numpy()))
             entries = [prefix, batch.column(2).flatten().to_numpy().view(np.uint64), batch.column(3).flatten().to_numpy()]
             if len(prefix) or len(rest[0]):
@@ -312,7 +340,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
     def counted(batches: Batches) -> Batches:
         n: Counter = Counter()
-        for batch in batches:
+        for batch in few_rows(batches):
             for lang, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
                 n[lang] += len(text.translate(TO_SPACES).split())
         yield record_batch(schema, list(n), list(n.values()))
