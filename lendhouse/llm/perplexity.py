@@ -30,7 +30,9 @@ MIN_COUNT = 3
 #: The share of the pair's own frequency in a probability; the rest is that of the word alone.
 MIX = 0.7
 #: Stands before the first word, among the 64-bit hashes of words.
-START = 1
+START = 0
+#: Bits of a hash that tell the keys of a bucket apart. A bucket has a few million keys however large the corpus is.
+KEY_BITS = 39
 #: Mean size of the texts of a chunk.
 CHUNK_BYTES = 8 << 20
 
@@ -40,6 +42,15 @@ def half(text_col: str) -> Column:
     return F.pmod(F.xxhash64(F.col(text_col).cast("string")), F.lit(2)).cast("int").alias("half")
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """All first bytes of the numbers, then all second ones and so on: small numbers leave long runs of zeros, which compress well."""
+    return numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 class WordNumbers(dict):
     """Numbers words in order of appearance; ``hashes`` has the 64-bit hash of each. Number 0 stands before the first word."""
 
@@ -61,8 +72,8 @@ class WordNumbers(dict):
 class Chunk:
     """The distinct words and word pairs of some texts.
 
-    ``keys`` has even numbers for words and odd ones for pairs. ``order`` sorts them by
-    bucket and key, whatever the order of the texts; ``slices`` has each bucket's part of it.
+    ``keys`` has even numbers for words and odd ones for pairs, which differ within a bucket. ``order``
+    sorts them by bucket and key, whatever the order of the texts; ``slices`` has each bucket's part of it.
     """
 
     def __init__(self, texts: pa.ChunkedArray, n_buckets: int):
@@ -74,8 +85,9 @@ class Chunk:
         hashes = np.array(words.hashes, np.uint64)
         self.n_words = len(hashes)
         both = hashes[self.first] * np.uint64(0x9E3779B97F4A7C15) + hashes[self.second]
-        self.keys = np.concatenate([hashes << np.uint64(1), both << np.uint64(1) | np.uint64(1)])
-        buckets = (self.keys >> np.uint64(1)) % np.uint64(n_buckets)
+        rest, buckets = np.divmod(np.concatenate([hashes, both]), np.uint64(n_buckets))
+        self.keys = (rest & np.uint64((1 << KEY_BITS) - 1)) << np.uint64(1)
+        self.keys[self.n_words:] |= np.uint64(1)
         self.order = np.lexsort((self.keys, buckets))
         found, starts = np.unique(buckets[self.order], return_index=True)
         self.slices = {int(b): slice(s, e) for b, s, e in zip(found, starts, [*starts[1:], len(self.keys)])}
@@ -88,18 +100,23 @@ class Chunk:
         return np.concatenate([words, pairs]).astype(np.int32)
 
 
-def questions(texts: DataFrame, n_buckets: int) -> DataFrame:
-    """``chunk, bucket, keys, target, every``: each chunk's keys and their counts in its target rows and all its rows."""
-    def asked(table: pa.Table) -> pa.Table:
+def questions(texts: DataFrame, target: DataFrame, n_buckets: int) -> DataFrame:
+    """``chunk, bucket, keys, target, every``: each chunk's keys and their counts in its target rows and all its rows.
+
+    ``target`` has ``target_chunk, target_row`` of the target's rows. Keys are stored as differences to the one before.
+    """
+    def asked(table: pa.Table, chosen: pa.Table) -> pa.Table:
         chunk = Chunk(table["text"], n_buckets)
-        good = table["good"].to_numpy().astype(float)
+        good = np.isin(table["row"].to_numpy(), chosen["target_row"].to_numpy()).astype(float)
         columns = [a[chunk.order] for a in (chunk.keys, chunk.counts(good), chunk.counts(np.ones(len(good))))]
+        for s in chunk.slices.values():
+            columns[0][s] = np.diff(columns[0][s], prepend=np.uint64(0))
         return pa.table({"chunk": pa.array([table["chunk"][0].as_py()] * len(chunk.slices), pa.int64()),
                          "bucket": pa.array(list(chunk.slices), pa.int64()),
-                         **{name: pa.array([a[s].tobytes() for s in chunk.slices.values()], pa.binary())
+                         **{name: pa.array([packed(a[s]) for s in chunk.slices.values()], pa.binary())
                             for name, a in zip(("keys", "target", "every"), columns)}})
 
-    return texts.groupBy("chunk").applyInArrow(asked, "chunk bigint, bucket bigint, keys binary, target binary, every binary")
+    return texts.groupBy("chunk").cogroup(target.groupBy("target_chunk")).applyInArrow(asked, "chunk bigint, bucket bigint, keys binary, target binary, every binary")
 
 
 def answers(asked: DataFrame, min_count: int) -> DataFrame:
@@ -109,41 +126,45 @@ def answers(asked: DataFrame, min_count: int) -> DataFrame:
     the number of its known words, the counts of all its words and those of the rare ones.
     """
     def added(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        keys, counts = read("keys", np.uint64), [read(name, np.int32) for name in ("target", "every")]
-        ends = np.cumsum([len(k) // 8 for k in table["keys"].to_pylist()])
+        read = lambda name, kind: [unpacked(data, kind) for data in table[name].to_pylist()]
+        parts = read("keys", np.uint64)
+        ends, keys = np.cumsum([len(k) for k in parts]), np.concatenate([np.cumsum(k, dtype=np.uint64) for k in parts])
+        counts = [np.concatenate(read(name, np.int32)) for name in ("target", "every")]
         part = np.repeat(table["chunk"].to_numpy() & 1, np.diff(ends, prepend=0))
         distinct, places = np.unique(keys, return_inverse=True)
         totals = np.array([[np.bincount(places, c * (part == h), len(distinct)) for c in counts] for h in (0, 1)])
         is_word = distinct & np.uint64(1) == 0
         rare = is_word & (totals[:, 1].sum(0) < min_count)
-        is_word &= distinct != START << 1
+        if table["bucket"][0].as_py() == START:
+            is_word &= distinct != START
         sums = [float((is_word & ~rare).sum()), *totals[..., is_word].sum(-1).ravel(), *totals[..., is_word & rare].sum(-1).ravel()]
         found = np.where(rare, -1, totals).astype(np.float32)[1 - part, :, places]
         n = table.num_rows
         return pa.table({"chunk": pa.array([*table["chunk"].to_pylist(), None], pa.int64()),
                          "bucket": pa.array([table["bucket"][0].as_py()] * (n + 1), pa.int64()),
-                         "counts": pa.array([*[f.tobytes() for f in np.split(found, ends[:-1])], None], pa.binary()),
+                         "counts": pa.array([*[packed(f.ravel()) for f in np.split(found, ends[:-1])], None], pa.binary()),
                          "sums": pa.array([None] * n + [sums], pa.list_(pa.float64()))})
 
     return asked.groupBy("bucket").applyInArrow(added, "chunk bigint, bucket bigint, counts binary, sums array<double>")
 
 
-def scored(docs: DataFrame, target: str, min_count: int = MIN_COUNT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def scored(docs: DataFrame, target: DataFrame, min_count: int = MIN_COUNT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, n_words, target_loss, background_loss, score`` for every row.
 
-    ``target`` is a boolean column that marks the target's rows. Losses are in nats
+    ``target`` has the ids of the target's rows; others in it are ignored. Losses are in nats
     per word; ``score`` is the first less the second. Texts without words have no
     losses and no score (null). A pair with a rare word is judged by its second word alone.
     """
     # Rows are dealt by a number of their own, written out first as it could differ when worked out again.
     source = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), half(text_col),
-                               F.coalesce(F.col(target), F.lit(False)).alias("good"),
                                F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")), "numbered-texts")
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_chunks = 1 + size // CHUNK_BYTES
-    texts = source.select((F.pmod(F.xxhash64("row"), F.lit(n_chunks)) * 2 + F.col("half")).alias("chunk"), "id", "good", "text")
-    answered = saved(answers(questions(texts, n_chunks), min_count), "pair-counts")
+    texts = source.withColumn("chunk", F.pmod(F.xxhash64("row"), F.lit(n_chunks)) * 2 + F.col("half"))
+    # Only ids and row numbers meet the target's ids; the texts stay where they are.
+    chosen = (texts.select("id", F.col("chunk").alias("target_chunk"), F.col("row").alias("target_row"))
+              .join(target.select(F.col(id_col).alias("id")), "id", "left_semi"))
+    answered = saved(answers(questions(texts.select("chunk", "row", "text"), chosen, n_chunks), min_count), "pair-counts")
     sums = answered.where("chunk IS NULL").agg(*[F.sum(F.col("sums")[i]) for i in range(9)]).first()
     known, totals, rare_totals = sums[0] or 0, np.reshape(sums[1:5], (2, 2)), np.reshape(sums[5:], (2, 2))
 
@@ -151,7 +172,7 @@ def scored(docs: DataFrame, target: str, min_count: int = MIN_COUNT, id_col: str
         chunk, other = Chunk(table["text"], n_chunks), 1 - (table["chunk"][0].as_py() & 1)
         counts = np.zeros((len(chunk.keys), 2))
         for bucket, found in zip(replies["bucket"].to_pylist(), replies["counts"].to_pylist()):
-            counts[chunk.order[chunk.slices[bucket]]] = np.frombuffer(found, np.float32).reshape(-1, 2)
+            counts[chunk.order[chunk.slices[bucket]]] = unpacked(found, np.float32).reshape(-1, 2)
         n, row = chunk.lengths, np.repeat(np.arange(len(chunk.lengths)), chunk.lengths)
         losses = []
         for m in (0, 1):
@@ -165,6 +186,6 @@ def scored(docs: DataFrame, target: str, min_count: int = MIN_COUNT, id_col: str
             name: pa.array(values, mask=n == 0) for name, values in
             (("target_loss", losses[0]), ("background_loss", losses[1]), ("score", losses[0] - losses[1]))}})
 
-    return (texts.groupBy("chunk").cogroup(answered.where("chunk IS NOT NULL").select("chunk", "bucket", "counts").groupBy("chunk"))
+    return (texts.select("chunk", "id", "text").groupBy("chunk").cogroup(answered.where("chunk IS NOT NULL").select("chunk", "bucket", "counts").groupBy("chunk"))
             .applyInArrow(judged, f"`{id_col}` {source.schema['id'].dataType.simpleString()}, n_words bigint, "
                                   "target_loss double, background_loss double, score double"))

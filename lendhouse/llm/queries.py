@@ -88,10 +88,8 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
 
 def domain_scores(spark: SparkSession, root: str) -> DataFrame:
     """How much each document reads like those labelled as good and not toxic."""
-    docs = documents(spark, root).select("doc_id", "text")
-    good = (spark.read.parquet(f"{root}/labels.parquet").where("quality = 1 and toxic = 0")
-            .select("doc_id", F.lit(True).alias("good")).distinct())
-    return perplexity.scored(docs.join(good, "doc_id", "left"), "good")
+    good = spark.read.parquet(f"{root}/labels.parquet").where("quality = 1 and toxic = 0")
+    return perplexity.scored(documents(spark, root), good)
 
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -41,7 +41,7 @@ def test_losses_match_plain_counts(spark):
     rows = [(" ".join(rng.choices("abcdef" if good else "defghi", k=rng.randint(1, 40))), good) for good in [True, None] * 30]
     rows += [(None, True), ("", None), ("?!", True), ("É new Words", None), ("a b " * 20_000, None)]
     docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, good boolean")
-    found = {r.doc_id: r for r in perplexity.scored(docs, "good", min_count=3).collect()}
+    found = {r.doc_id: r for r in perplexity.scored(docs, docs.where("good"), min_count=3).collect()}
     halves = [r.half for r in docs.select("doc_id", perplexity.half("text")).orderBy("doc_id").collect()]
     for i, (target, background) in enumerate(plain_losses([(t and t.replace("É", "é"), g) for t, g in rows], halves, 3)):
         if target is None:
@@ -59,7 +59,7 @@ def test_words_outside_the_most_frequent_thousands_still_count(spark):
         # Texts differ, so that both halves of the corpus have some.
         (10 + i + more, f"{words} {i}", good) for words, good, more in (("rare gem", True, 0), ("odd pebble", None, 30)) for i in range(30)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
-    score = {r.doc_id: r.score for r in perplexity.scored(docs, "good").collect()}
+    score = {r.doc_id: r.score for r in perplexity.scored(docs, docs.where("good")).collect()}
     assert all(score[10 + i] < score[40 + i] - 1 for i in range(30))
 
 
@@ -67,7 +67,8 @@ def test_random_labels_say_nothing(spark):
     rng = random.Random(2)
     words = [f"w{i}" for i in range(400)]
     rows = [(i, " ".join(rng.choices(words, k=60)), i % 4 == 0) for i in range(400)]
-    found = {r.doc_id: r.score for r in perplexity.scored(spark.createDataFrame(rows, "doc_id long, text string, good boolean"), "good").collect()}
+    docs = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
+    found = {r.doc_id: r.score for r in perplexity.scored(docs, docs.where("good")).collect()}
     mean = lambda good: sum(found[i] for i, _, g in rows if g == good) / sum(g == good for _, _, g in rows)
     spread = max(found.values()) - min(found.values())
     assert abs(mean(True) - mean(False)) < 0.1 * spread
@@ -75,7 +76,7 @@ def test_random_labels_say_nothing(spark):
 
 def test_without_target_rows_or_without_any_rows(spark):
     docs = spark.createDataFrame([(1, "a b c", None, 1.0), (1, "a b c", None, 1.0)], "doc_id long, text string, good boolean, score double")
-    found = perplexity.scored(docs, "good").collect()
+    found = perplexity.scored(docs, docs.where("good")).collect()
     assert len(found) == 2 and len({r.score for r in found}) == 1
     empty = docs.limit(0)
-    assert perplexity.scored(empty, "good").count() == 0
+    assert perplexity.scored(empty, empty).count() == 0
