@@ -16,8 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     loop ends when no label changes. Labels are written out every round, so
     the plan stays short; nothing but one count reaches the driver.
     """
-    both = saved(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-                 .where("a <> b").distinct(), "links")
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = saved(links.where("a <> b").select(F.explode(ways).alias("way")).select("way.a", "way.b").distinct(), "links")
     labels = saved(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b"))
                    .select("node", F.least("node", "b").alias("root")), "labels")
     while True:
