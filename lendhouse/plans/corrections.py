@@ -16,19 +16,20 @@ from pyspark.sql import functions as F
 from lendhouse.functions.columns import ntz
 from lendhouse.operators import history, quality
 from lendhouse.operators.quality import BATCH, ParentRule, Rule
-from lendhouse.plans.lending import Lending
+from lendhouse.plans.lending import KeptLending, Lending
 from lendhouse.plans.loading import Warehouse, feed_batches, seed_store
 from lendhouse.schemas import FEED_ORDER, FEEDS, HISTORY_TABLES
 from lendhouse.sources.feeds import Feeds
+from lendhouse.sources.store import WarehouseStore
 
 REJECT = ("table_name", "row_key", BATCH, "reason")
 
 
-def filled_warehouse(spark: SparkSession, feeds: Feeds, root: str) -> Warehouse:
-    """The warehouse under ``root``; an empty one is filled with every batch of the feeds first."""
+def filled_warehouse(spark: SparkSession, feeds: Feeds, root: str, lend: KeptLending | None = None) -> Warehouse:
+    """The warehouse under ``root``; an empty one is filled with every batch of the feeds first, as judged by ``lend``."""
     wh = Warehouse(spark, feeds, root)
     if wh.state["last_batch"] is None and (batches := feed_batches(feeds)):
-        seed_store(wh, feeds, batches[-1], quarantine=True)
+        seed_store(wh, feeds, batches[-1], quarantine=True, lend=lend)
     return wh
 
 
@@ -42,7 +43,7 @@ def stored_versions(lend: Lending, name: str, passing: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ late parents
 
-def replayed_rows(lend: Lending) -> dict[str, DataFrame]:
+def replayed_rows(lend: KeptLending) -> dict[str, DataFrame]:
     """Per table, the rejected rows that pass at some batch, with all feed columns and
     ``reason``, ``replay_dttm`` and ``fills_gap``.
 
@@ -66,9 +67,9 @@ def replayed_rows(lend: Lending) -> dict[str, DataFrame]:
                 rows = quality.known_since(rows, ParentRule(rule.code, rule.fk, known[parent], rule.key, rule.spread), f"known {i}")
                 rows = rows.where(F.col(f"known {i}").isNotNull())
                 at = F.greatest(at, F.col(f"known {i}"))
-            rows = rows.withColumn("replay_dttm", at).select(*spec.columns, "reason", "replay_dttm")
+            rows = lend.kept(rows.withColumn("replay_dttm", at).select(*spec.columns, "reason", "replay_dttm"), "returning", name)
             times = times.unionByName(rows.select(spec.key, F.col("replay_dttm").alias("at")))
-        known[name] = times.groupBy(spec.key).agg(F.min("at").alias("first_valid_dttm"))
+        known[name] = lend.kept(times.groupBy(spec.key).agg(F.min("at").alias("first_valid_dttm")), "known", name)
         if parents:
             out[name] = (rows.join(known[name], spec.key)
                          .withColumn("fills_gap", F.col("first_valid_dttm") == F.col("replay_dttm")).drop("first_valid_dttm"))
@@ -82,8 +83,8 @@ def quarantine_replay(spark: SparkSession, feeds: Feeds, root: str) -> DataFrame
     as of the batch it passes at; other replayed rows are older news than what is stored. Rows that
     break a rule on their own values stay in the quarantine. Replaying again changes nothing.
     """
-    wh = filled_warehouse(spark, feeds, root)
-    lend = Lending(feeds)
+    lend = KeptLending(feeds, WarehouseStore(spark, root), FEED_ORDER)
+    wh = filled_warehouse(spark, feeds, root, lend)
     seq, tables, quarantine, reports = wh.state["seq"] + 1, dict(wh.state["dds"]), list(wh.state["quarantine"]), []
     for name, rows in replayed_rows(lend).items():
         spec = FEEDS[name]
