@@ -21,3 +21,7 @@ def test_replay_judges_each_table_once(spark, sf0001):
     root = shared_work_dir(spark, "test-kept-replay")
     corrections.quarantine_replay(spark, Feeds.read(spark, sf0001), root)
     assert {n: len(os.listdir(f"{root}/judged/{n}")) for n in FEED_ORDER} == dict.fromkeys(FEED_ORDER, 1)
+
+
+def test_risk_is_scored_from_stored_features(spark, sf0001):
+    assert feeds_read(queries.overdue_risk_scoring(spark, sf0001)) == set()
