@@ -25,3 +25,15 @@ def test_replay_judges_each_table_once(spark, sf0001):
 
 def test_risk_is_scored_from_stored_features(spark, sf0001):
     assert feeds_read(queries.overdue_risk_scoring(spark, sf0001)) == set()
+
+
+def test_both_refreshes_use_one_set_of_detail_tables(spark, sf0001):
+    root, days = shared_work_dir(spark, "test-kept-marts"), (dt.datetime(2024, 3, 1), dt.datetime(2024, 9, 1))
+    found = queries.mart_refresh_diff(spark, sf0001, *days, folder=root).collect()
+    sides = []
+    for day in days:
+        lend = Lending(Feeds.read(spark, sf0001).up_to(day))
+        sides.append(monthly_marts({n: lend.scd2(n) if n in HISTORY_TABLES else lend.dds(n) for n in FEED_ORDER}, day))
+    expected = [r for n in sides[0] for r in mart_changes(n, sides[0][n], sides[1][n]).collect()]
+    assert found and not diff_rows(found, expected)
+    assert {n: len(os.listdir(f"{root}/detail/{n}")) for n in FEED_ORDER} == dict.fromkeys(FEED_ORDER, 1)
