@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendhouse.functions.columns import any_differs
-from lendhouse.operators.history import BATCH, latest_delivery
+from lendhouse.operators.history import BATCH
 from lendhouse.schemas import FeedSpec
 from lendhouse.sources.store import WarehouseStore
 
@@ -51,13 +51,16 @@ class LatestTable:
         nothing but the first batch of its key, so merging a batch again is harmless. A batch
         that was merged before keeps its report.
         """
-        key, columns = self.spec.key, [c for c in self.spec.payload if c != self.spec.key]
+        key, payload = self.spec.key, self.spec.payload
         bucket = F.pmod(F.xxhash64(key), F.lit(self.state["n_buckets"])).cast("int")
-        rows = rows.select(*self.spec.columns).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        touched = [str(r[0]) for r in rows.select(bucket).distinct().collect()]
+        stored = self.read(touched).select(*payload, FIRST, LAST, F.lit(True).alias("stored"))
+        new = rows.select(*payload, F.col(BATCH).alias(FIRST), F.col(BATCH).alias(LAST), F.lit(False).alias("stored"))
+        # Rows move once, to their bucket; everything after that looks at one key of one bucket.
+        met = stored.unionByName(new).withColumn("bucket", bucket).repartition("bucket").distinct().persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            touched = [str(r[0]) for r in rows.select(bucket).distinct().collect()]
-            stored = self.read(touched)
-            changes = self._changes(rows, stored, key, columns)
+            met.count()  # Spark knows how the rows are dealt only once they are held
+            changes = self._changes(met, key, [c for c in payload if c != key])
             done = {b for b, *_ in self.report}
             size, report = (self.state["report"] or [[None, 0, 0, 0, 0]])[-1][-1], []
             for b in sorted(set(batches) - done):
@@ -65,35 +68,32 @@ class LatestTable:
                 size += counts[0]
                 report.append([b.isoformat(sep=" "), *counts, size])
             seq = self.state["seq"] + 1
-            paths = self._write(rows, stored, key, bucket, seq) if touched else {}
-            new = {**self.state, "seq": seq, "buckets": self.state["buckets"] | paths, "report": self.state["report"] + report}
-            self.store.commit(new)
-            self.state = new
+            path = self._write(met, key, seq) if touched else None
+            buckets = self.state["buckets"] | {b: f"{path}/bucket={b}" for b in touched}
+            new_state = {**self.state, "seq": seq, "buckets": buckets, "report": self.state["report"] + report}
+            self.store.commit(new_state)
+            self.state = new_state
         finally:
-            rows.unpersist()
+            met.unpersist()
 
     @staticmethod
-    def _changes(rows, stored, key, columns) -> dict[dt.datetime, tuple[int, int, int]]:
+    def _changes(met, key, columns) -> dict[dt.datetime, tuple[int, int, int]]:
         """Rows inserted, updated and left alone by batch. Each row meets the one before it, or else the stored one."""
-        old = stored.select(key, F.col(LAST).alias("stored_at"), *[F.col(c).alias(f"old {c}") for c in columns])
-        newer = F.coalesce(F.col(BATCH) > F.col("stored_at"), F.lit(True))
-        before = Window.partitionBy(key, "newer").orderBy(BATCH)
-        follows = F.lag(BATCH).over(before).isNotNull()
-        met = rows.join(old, key, "left").withColumn("newer", newer).select(
-            BATCH, "newer", (~follows & F.col("stored_at").isNull()).alias("is_new"),
-            any_differs([(F.col(c), F.when(follows, F.lag(c).over(before)).otherwise(F.col(f"old {c}"))) for c in columns]).alias("differs"))
+        rows_of_key = Window.partitionBy("bucket", key)
+        before = rows_of_key.orderBy(LAST, "stored")  # the stored row follows those that are not newer
+        stored_at = F.max(F.when(F.col("stored"), F.col(LAST))).over(rows_of_key)
+        judged = met.select(
+            LAST, "stored", F.coalesce(F.col(LAST) > stored_at, F.lit(True)).alias("newer"), F.lag(LAST).over(before).isNull().alias("is_new"),
+            any_differs([(F.col(c), F.lag(c).over(before)) for c in columns]).alias("differs")).where(~F.col("stored"))
         inserted, updated = F.col("newer") & F.col("is_new"), F.col("newer") & ~F.col("is_new") & F.col("differs")
-        counts = met.groupBy(BATCH).agg(F.count_if(inserted), F.count_if(updated), F.count_if(~inserted & ~updated))
+        counts = judged.groupBy(LAST).agg(F.count_if(inserted), F.count_if(updated), F.count_if(~inserted & ~updated))
         return {r[0]: tuple(r)[1:] for r in counts.collect()}
 
-    def _write(self, rows, stored, key, bucket, seq) -> dict[str, str]:
-        """Writes the touched buckets anew and returns their paths."""
-        payload = self.spec.payload
-        new = latest_delivery(rows, key, payload)
-        merged = (stored.unionByName(new).groupBy(key)
-                  .agg(F.max_by(F.struct(*payload), F.col(LAST)).alias("row"), F.min(FIRST).alias(FIRST), F.max(LAST).alias(LAST))
-                  .select("row.*", FIRST, LAST).withColumn("bucket", bucket))
+    def _write(self, met, key, seq) -> str:
+        """Writes the touched buckets anew and returns their folder."""
+        merged = (met.groupBy("bucket", key)
+                  .agg(F.max_by(F.struct(*self.spec.payload), F.struct(LAST, "stored")).alias("row"), F.min(FIRST).alias(FIRST), F.max(LAST).alias(LAST))
+                  .select("row.*", FIRST, LAST, "bucket"))
         path = self.store.new_dir("latest", self.spec.name, seq)
-        merged.repartition("bucket").write.partitionBy("bucket").parquet(path)
-        held = rows.select(bucket.alias("b")).distinct().collect()
-        return {str(r.b): f"{path}/bucket={r.b}" for r in held}
+        merged.write.partitionBy("bucket").parquet(path)
+        return path

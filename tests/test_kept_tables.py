@@ -37,3 +37,9 @@ def test_both_refreshes_use_one_set_of_detail_tables(spark, sf0001):
     expected = [r for n in sides[0] for r in mart_changes(n, sides[0][n], sides[1][n]).collect()]
     assert found and not diff_rows(found, expected)
     assert {n: len(os.listdir(f"{root}/detail/{n}")) for n in FEED_ORDER} == dict.fromkeys(FEED_ORDER, 1)
+
+
+def test_latest_states_judge_each_table_once(spark, sf0001):
+    root = shared_work_dir(spark, "test-kept-latest")
+    queries.latest_state_load(spark, sf0001, root)
+    assert {n: len(os.listdir(f"{root}/judged/judged/{n}")) for n in ("applications", "loans")} == {"applications": 1, "loans": 1}
