@@ -410,29 +410,30 @@ def application_credit_history(applications: DataFrame, loans: DataFrame) -> Dat
     """Each application with its client's earlier applications and approvals and the loans running at that moment.
 
     Applications, loan starts and loan ends are events of their client; what holds at an
-    application is a running total over them. The totals run within a client's day and
-    start from those of all its earlier days, so a client with very many events is spread over its days.
+    application is a running total over them. The totals run within a client's month and
+    start from those of all its earlier months, so a client with very many events is spread over its months.
     """
     zero = F.lit(0).cast("decimal(15,2)")
     event = lambda at, app, approved, n, amount, key: (
-        "clientid", F.col(at).alias("at"), app.cast("int").alias("app"), approved.cast("int").alias("approved"), F.lit(n).alias("n"),
+        "clientid", F.col(at).alias("at"), app.cast("int").alias("app"), approved.cast("int").alias("approved"), n.alias("n"),
         amount.cast("decimal(16,2)").alias("amount"), key.cast("long").alias("applicationid"))
     none, no_key = F.lit(0), F.lit(None)
-    running = loans.select("applicationid", "amount", "startdate", "enddate").join(applications.select("applicationid", "clientid"), "applicationid")
-    events = (applications.select(*event("applicationdate", F.lit(1), F.coalesce(F.col("status") == APPROVED, F.lit(False)), 0, zero, F.col("applicationid")))
-              .unionByName(running.select(*event("startdate", none, none, 1, F.col("amount"), no_key)))
-              .unionByName(running.select(*event("enddate", none, none, -1, -F.col("amount"), no_key)))
-              .withColumn("day", F.to_date("at")))
+    change = lambda at, n, amount: F.struct(F.col(at).alias("at"), F.lit(n).alias("n"), amount.alias("amount"))
+    running = (loans.select("applicationid", "amount", "startdate", "enddate").join(applications.select("applicationid", "clientid"), "applicationid")
+               .select("clientid", F.inline(F.array(change("startdate", 1, F.col("amount")), change("enddate", -1, -F.col("amount"))))))
+    events = (applications.select(*event("applicationdate", F.lit(1), F.coalesce(F.col("status") == APPROVED, F.lit(False)), none, zero, F.col("applicationid")))
+              .unionByName(running.select(*event("at", none, none, F.col("n"), F.col("amount"), no_key)))
+              .withColumn("month", F.trunc("at", "month")))
     sums = {c: F.sum(c) for c in ("app", "approved", "n", "amount")} | {"latest": F.max(F.when(F.col("app") == 1, F.col("at")))}
-    days = events.groupBy("clientid", "day").agg(*[f.alias(c) for c, f in sums.items()])
-    earlier = Window.partitionBy("clientid").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select("clientid", "day", *[(F.max(c) if c == "latest" else F.sum(c)).over(earlier).alias(f"{c} before") for c in sums])
-    in_day = Window.partitionBy("clientid", "day").orderBy(F.expr("timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01', at)"))
-    before, until = in_day.rangeBetween(Window.unboundedPreceding, -1), in_day.rangeBetween(Window.unboundedPreceding, 0)
-    met = events.select("clientid", "day", "at", "applicationid",
+    months = events.groupBy("clientid", "month").agg(*[f.alias(c) for c, f in sums.items()])
+    earlier = Window.partitionBy("clientid").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    months = months.select("clientid", "month", *[(F.max(c) if c == "latest" else F.sum(c)).over(earlier).alias(f"{c} before") for c in sums])
+    in_month = Window.partitionBy("clientid", "month").orderBy(F.expr("timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01', at)"))
+    before, until = in_month.rangeBetween(Window.unboundedPreceding, -1), in_month.rangeBetween(Window.unboundedPreceding, 0)
+    met = events.select("clientid", "month", "at", "applicationid",
                         *[f.over(until if c in ("n", "amount") else before).alias(c) for c, f in sums.items()]).where("applicationid is not null")
     total = lambda c: F.coalesce(c, F.lit(0)) + F.coalesce(f"{c} before", F.lit(0))
-    return met.join(days, ["clientid", "day"]).select(
+    return met.join(months, ["clientid", "month"]).select(
         "applicationid", "clientid", F.col("at").alias("applicationdate"), total("app").cast("long").alias("earlier_applications"),
         total("approved").cast("long").alias("earlier_approved"),
         floor_days(micros_between(F.coalesce("latest", "latest before"), "at")).alias("days_since_previous"),

@@ -43,3 +43,7 @@ def test_latest_states_judge_each_table_once(spark, sf0001):
     root = shared_work_dir(spark, "test-kept-latest")
     queries.latest_state_load(spark, sf0001, root)
     assert {n: len(os.listdir(f"{root}/judged/judged/{n}")) for n in ("applications", "loans")} == {"applications": 1, "loans": 1}
+
+
+def test_credit_history_reads_stored_detail_tables(spark, sf0001):
+    assert feeds_read(queries.application_credit_history(spark, sf0001)) == set()
