@@ -12,8 +12,8 @@ often its parts occur are entries of shorter stripes, and a phrase that never
 occurs without one more word shows in the largest entry of its own stripe or of one
 that starts a word earlier.
 
-While they are counted, words and runs stand for their 64-bit hashes; the texts of frequent runs are
-put together from those of their words.
+While they are counted, frequent words stand for their numbers and longer runs for 64-bit hashes; the texts of
+frequent runs are put together from those of their words. Stripes travel in shares, many in a row, packed.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,18 +41,19 @@ TO_BREAKS = bytes.maketrans(BREAKS, BREAK * len(BREAKS))
 #: A sieve has so many bits (2 MB) however many runs are frequent; more runs only let more rare ones through to the exact counts.
 SIEVE_BITS = 1 << 24
 #: A stripe is kept in so many parts, dealt by the next word, so that no task gets all that follows a common word.
-PARTS = 4
+PARTS = 16
+#: All parts of stripes are dealt into 2 to this power shares; a task sends one row a share each time it passes its counts on.
+SHARE_BITS = 11
 #: Different words of all languages, and places of runs, that a task holds before it passes their counts on.
 HELD_WORDS, HELD_RUNS = 250_000, 1_000_000
-#: Hashed words of a stored row, about: rows are cut at gaps, so that readers, which take thousands of rows at once, hold little.
+#: Numbered words of a stored row, about: rows are cut at gaps, so that readers, which take thousands of rows at once, hold little.
 ROW_WORDS = 256
 #: Rows that a task works on at once, and entries of stripes that it adds up at once.
 ROWS, ENTRIES = 1000, 500_000
 
 
 def word_hash(lang: str, word: bytes) -> int:
-    """Never zero, which stands for a gap."""
-    return xxhash.xxh64_intdigest(word, xxhash.xxh64_intdigest(lang)) or 1
+    return xxhash.xxh64_intdigest(word, xxhash.xxh64_intdigest(lang))
 
 
 def joined(run: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -81,7 +83,7 @@ def few_rows(batches: Batches) -> Batches:
 
 
 def frequent_words(texts: DataFrame, min_count: int) -> DataFrame:
-    """``lang, phrase, n, run``: words that occur ``min_count`` times or more in a language, with their hashes."""
+    """``lang, phrase, n, hash``: words that occur ``min_count`` times or more in a language, with their hashes."""
     schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
 
     def counted(batches: Batches) -> Batches:
@@ -103,11 +105,27 @@ def frequent_words(texts: DataFrame, min_count: int) -> DataFrame:
     def hashed(batches: Batches) -> Batches:
         for batch in batches:
             keys = [word_hash(*k) for k in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.array(keys, np.uint64).view(np.int64))], names=[*schema.names, "run"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.array(keys, np.uint64).view(np.int64))], names=[*schema.names, "hash"])
 
     return (texts.mapInArrow(counted, "lang string, phrase string, n bigint")
             .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-            .mapInArrow(hashed, "lang string, phrase string, n bigint, run bigint"))
+            .mapInArrow(hashed, "lang string, phrase string, n bigint, hash bigint"))
+
+
+def numbered(words: DataFrame) -> tuple[DataFrame, Broadcast]:
+    """``lang, phrase, n, run`` with the number of each frequent word as its run, and all their hashes in order.
+
+    A word's number is the place of its hash, from 1 on. Every task gets the hashes: 8 bytes a frequent word.
+    """
+    hashes = np.sort(words.select("hash").toArrow()["hash"].to_numpy().view(np.uint64))
+    sent = words.sparkSession.sparkContext.broadcast(hashes)
+
+    def places(batches: Batches) -> Batches:
+        for batch in batches:
+            run = np.searchsorted(sent.value, batch.column(3).to_numpy().view(np.uint64)) + 1
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(run.astype(np.int64))], names=["lang", "phrase", "n", "run"])
+
+    return words.mapInArrow(places, "lang string, phrase string, n bigint, run bigint"), sent
 
 
 def sieve_of(runs: DataFrame) -> np.ndarray:
@@ -137,44 +155,43 @@ def stretches(words: np.ndarray, passed: np.ndarray, length: int) -> np.ndarray:
 
 
 def in_rows(words: np.ndarray) -> pa.RecordBatch:
-    """Hashed words, which end with a gap, in rows of about ``ROW_WORDS`` that end with gaps as well."""
+    """Numbered words, which end with a gap, in rows of about ``ROW_WORDS`` that end with gaps as well."""
     gaps = np.flatnonzero(words == 0)
     ends = gaps[np.searchsorted(gaps, np.arange(ROW_WORDS, len(words), ROW_WORDS))]
-    offsets = np.unique(np.concatenate(([0], ends + 1, [len(words)]))).astype(np.int32) * 8
-    column = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(words)])
+    offsets = np.unique(np.concatenate(([0], ends + 1, [len(words)]))).astype(np.int32) * 4
+    column = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(words.astype(np.uint32))])
     return pa.RecordBatch.from_arrays([column], names=["words"])
 
 
-def hashed_texts(texts: DataFrame, words: DataFrame) -> DataFrame:
-    """``words``: the hashes of all texts' frequent words in order, with zeros for gaps. Every row ends with a gap."""
-    sent = texts.sparkSession.sparkContext.broadcast(sieve_of(words))
+def numbered_texts(texts: DataFrame, hashes: Broadcast) -> DataFrame:
+    """``words``: the numbers of all texts' frequent words in order, with zeros for gaps. Every row ends with a gap."""
 
-    class Hashes(dict):
-        """The hash of each word of a language, zero if the word is rare."""
+    class Numbers(dict):
+        """The number of each word of a language, zero if the word is rare."""
 
-        def __init__(self, lang: str, sieve: bytes):
+        def __init__(self, lang: str):
             super().__init__({BREAK: 0})
-            self.lang, self.sieve = lang, sieve
+            self.lang = lang
 
         def __missing__(self, word: bytes) -> int:
             if len(self) > HELD_WORDS:
                 self.clear()
                 self[BREAK] = 0
-            h = word_hash(self.lang, word)
-            self[word] = found = h if self.sieve[h % SIEVE_BITS >> 3] >> (h & 7) & 1 else 0
+            h = np.uint64(word_hash(self.lang, word))
+            place = int(hashes.value.searchsorted(h))
+            self[word] = found = place + 1 if place < len(hashes.value) and hashes.value[place] == h else 0
             return found
 
     def coded(batches: Batches) -> Batches:
-        known: dict[str, Hashes] = {}
-        sieve = sent.value.tobytes()
+        known: dict[str, Numbers] = {}
         for batch in few_rows(batches):
             held, size = [], 0
             for lang, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
                 found = text.lower().translate(TO_BREAKS).replace(BREAK, b" \xff ").split()
                 if sum(map(len, known.values())) > HELD_WORDS:
                     known.clear()
-                hashes = known.get(lang) or known.setdefault(lang, Hashes(lang, sieve))
-                held += [np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found)), np.zeros(1, np.uint64)]
+                numbers = known.get(lang) or known.setdefault(lang, Numbers(lang))
+                held += [np.fromiter(map(numbers.__getitem__, found), np.uint64, len(found)), np.zeros(1, np.uint64)]
                 size += len(found)
                 if size >= HELD_RUNS:
                     yield rows(held)
@@ -190,102 +207,117 @@ def hashed_texts(texts: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def left_over(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """What longer frequent runs can lie in, in the form of :func:`hashed_texts`."""
+    """What longer frequent runs can lie in, in the form of :func:`numbered_texts`."""
     sent = texts.sparkSession.sparkContext.broadcast(sieve_of(runs))
 
     def cut(batches: Batches) -> Batches:
-        for words in hashes_of(batches):
+        for words in numbers_of(batches):
             run, word, whole = windows(words, length)
             yield in_rows(stretches(words, whole & passes(sent.value, joined(run, word)), length))
 
     return texts.mapInArrow(cut, "words binary")
 
 
-def hashes_of(batches: Batches) -> Iterator[np.ndarray]:
-    """The hashed words of some rows at a time."""
+def numbers_of(batches: Batches) -> Iterator[np.ndarray]:
+    """The numbered words of some rows at a time."""
     for batch in few_rows(batches):
-        yield np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)
+        yield np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint32).astype(np.uint64)
 
 
-def summed(prefix: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Adds up the counts of equal entries; the result is in order of prefix and part of the stripe."""
-    order = np.lexsort((word, word % np.uint64(PARTS), prefix))
-    prefix, word, n = prefix[order], word[order], n[order]
+def summed(prefix: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Adds up the counts of equal entries; the result starts with their shares and is in order of share and prefix."""
+    share = joined(prefix, word % np.uint64(PARTS)) >> np.uint64(64 - SHARE_BITS)
+    order = np.lexsort((word, prefix, share))
+    share, prefix, word, n = share[order], prefix[order], word[order], n[order]
     first = np.flatnonzero(np.concatenate(([True], (prefix[1:] != prefix[:-1]) | (word[1:] != word[:-1]))))
-    return prefix[first], word[first], np.add.reduceat(n, first)
+    return share[first], prefix[first], word[first], np.add.reduceat(n, first)
 
 
-def frequent_entries(texts: DataFrame, length: int, min_count: int) -> DataFrame:
-    """``prefix, next, n, run``: the entries of merged stripes that reach ``min_count``, for runs of ``length`` words."""
-    signed = lambda a: pa.array(np.ascontiguousarray(a).view(np.int64))
+def packed(prefix: np.ndarray, word: np.ndarray, n: np.ndarray) -> bytes:
+    """Entries of a share. Prefixes become differences; bytes of equal weight stand together, as most high ones are zero."""
+    columns = np.stack([np.diff(prefix, prepend=np.uint64(0)), word, n])
+    return pa.compress(columns.view(np.uint8).reshape(3, -1, 8).transpose(0, 2, 1).tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(row: bytes, size: int) -> np.ndarray:
+    """The three columns of :func:`packed`, for ``size`` entries."""
+    weights = np.frombuffer(pa.decompress(row, size * 24, "zstd", asbytes=True), np.uint8).reshape(3, 8, size)
+    steps, word, n = np.ascontiguousarray(weights.transpose(0, 2, 1)).view(np.uint64)[..., 0]
+    return np.stack([np.cumsum(steps, dtype=np.uint64), word, n])
 
-    def striped(batches: Batches) -> Batches:
+
+def stripes(texts: DataFrame, length: int) -> DataFrame:
+    """``share, size, entries``: what tasks count of the stripes for runs of ``length`` words, packed by share."""
+
+    def counted(batches: Batches) -> Batches:
         held, size = [], 0
 
-        def stripes():
+        def shares() -> pa.RecordBatch:
             prefix, word = (np.concatenate(a) for a in zip(*held))
-            prefix, word, n = summed(prefix, word, np.ones(len(word), np.int64))
-            part = word % np.uint64(PARTS)
-            first = np.flatnonzero(np.concatenate(([True], (prefix[1:] != prefix[:-1]) | (part[1:] != part[:-1]))))
-            ends = pa.array(np.append(first, len(word)).astype(np.int32))
-            whole = pa.RecordBatch.from_arrays(
-                [signed(prefix[first]), pa.array(part[first].astype(np.int32)), pa.ListArray.from_arrays(ends, signed(word)),
-                 pa.ListArray.from_arrays(ends, pa.array(n))], names=["prefix", "part", "next", "n"])
-            for i in range(0, whole.num_rows, 50_000):
-                yield whole.slice(i, 50_000)
-
-        for words in hashes_of(batches):
+            share, prefix, word, n = summed(prefix, word, np.ones(len(word), np.uint64))
+            first = np.flatnonzero(np.concatenate(([True], share[1:] != share[:-1])))
+            ends = np.append(first[1:], len(share))
+            rows = [packed(prefix[i:j], word[i:j], n[i:j]) for i, j in zip(first, ends)]
+            return pa.RecordBatch.from_arrays([pa.array(share[first].astype(np.int32)), pa.array((ends - first).astype(np.int32)),
+                                               pa.array(rows, pa.binary())], names=["share", "size", "entries"])
+
+        for words in numbers_of(batches):
             run, word, whole = windows(words, length)
             if whole.any():
                 held.append((run[whole], word[whole]))
                 size += len(held[-1][0])
             if size >= HELD_RUNS:
-                yield from stripes()
+                yield shares()
                 held, size = [], 0
         if held:
-            yield from stripes()
+            yield shares()
+
+    return texts.mapInArrow(counted, "share int, size int, entries binary")
+
+
+def frequent_entries(texts: DataFrame, length: int, min_count: int) -> DataFrame:
+    """``prefix, next, n, run``: the entries of merged stripes that reach ``min_count``, for runs of ``length`` words."""
+    signed = lambda a: pa.array(np.ascontiguousarray(a).view(np.int64))
 
-    def few_entries(batches: Batches) -> Batches:
+    def few_entries(batches: Batches) -> Iterator[np.ndarray]:
+        """The entries of some rows at a time."""
+        held, size = [], 0
         for batch in batches:
-            start, ends = 0, np.cumsum(np.diff(batch.column(2).offsets.to_numpy()))
-            while start < batch.num_rows:
-                before = ends[start - 1] if start else 0
-                end = max(start + 1, int(np.searchsorted(ends, before + ENTRIES, "right")))
-                yield batch.slice(start, end - start)
-                start = end
+            for n, row in zip(batch.column(1).to_pylist(), batch.column(2)):
+                held.append(unpacked(row.as_py(), n))
+                size += n
+                if size >= ENTRIES:
+                    yield np.concatenate(held, axis=1)
+                    held, size = [], 0
+        if held:
+            yield np.concatenate(held, axis=1)
 
     def added_up(batches: Batches) -> Batches:
-        empty = np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        rest = empty
+        rest = np.zeros((3, 0), np.uint64)
 
         def frequent(prefix, word, n):
             often = n >= min_count
             prefix, word = prefix[often], word[often]
-            return pa.RecordBatch.from_arrays([signed(prefix), signed(word), pa.array(n[often]), signed(joined(prefix, word))],
+            return pa.RecordBatch.from_arrays([signed(prefix), signed(word), signed(n[often]), signed(joined(prefix, word))],
                                               names=["prefix", "next", "n", "run"])
 
-        for batch in few_entries(batches):
-            prefix = np.repeat(batch.column(0).to_numpy().view(np.uint64), np.diff(batch.column(2).offsets.to_numpy()))
-            entries = [prefix, batch.column(2).flatten().to_numpy().view(np.uint64), batch.column(3).flatten().to_numpy()]
-            if len(prefix) or len(rest[0]):
-                # The last run of a batch can go on in the next one.
-                last = prefix[-1] if len(prefix) else rest[0][-1]
-                prefix, word, n = summed(*(np.concatenate(c) for c in zip(rest, entries)))
-                open_ = prefix == last
-                rest = prefix[open_], word[open_], n[open_]
-                yield frequent(prefix[~open_], word[~open_], n[~open_])
-        if len(rest[0]):
+        for entries in few_entries(batches):
+            share, *columns = summed(*np.concatenate((rest, entries), axis=1))
+            # The last share can go on in the next rows; they come in order of share.
+            done = int(np.searchsorted(share, share[-1]))
+            yield frequent(*(c[:done] for c in columns))
+            rest = np.stack([c[done:] for c in columns])
+        if rest.shape[1]:
             yield frequent(*rest)
 
-    return (texts.mapInArrow(striped, "prefix bigint, part int, next array<bigint>, n array<bigint>")
-            .repartition("prefix", "part").sortWithinPartitions("prefix", "part")
+    return (stripes(texts, length).repartition("share").sortWithinPartitions("share")
             .mapInArrow(added_up, "prefix bigint, next bigint, n bigint, run bigint"))
 
 
 def frequent_phrases(texts: DataFrame, max_words: int, min_count: int) -> DataFrame:
     """``lang, words, phrase, n`` for every run of up to ``max_words`` words that occurs ``min_count`` times or more."""
-    words = saved(frequent_words(texts, min_count), "frequent-words")
-    found, left = [words], saved(hashed_texts(texts, words), "hashed-texts")
+    words, hashes = numbered(saved(frequent_words(texts, min_count), "frequent-words"))
+    found, left = [words], saved(numbered_texts(texts, hashes), "numbered-texts")
     for length in range(2, max_words + 1):
         shorter = found[-1].select("lang", F.col("phrase").alias("start"), F.col("run").alias("prefix"))
         last = words.select(F.col("phrase").alias("end"), F.col("run").alias("next"))

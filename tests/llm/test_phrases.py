@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from lendhouse.llm import phrases
 
 
@@ -44,3 +46,14 @@ def test_phrases_match_plain_counts(spark):
 def test_no_rows(spark):
     empty = spark.createDataFrame([], "lang string, text string")
     assert phrases.collocations(empty).count() == 0
+
+
+def test_stripes_travel_in_few_small_rows(spark):
+    """Hardly any two pairs are equal here, so tasks cannot add them up before they send them."""
+    rng = np.random.default_rng(3)
+    words = rng.integers(1, 50_000, 400_000).astype(np.uint32)
+    words[-1] = 0
+    frame = spark.createDataFrame([(bytearray(w.tobytes()),) for w in [words]], "words binary").coalesce(1)
+    rows, entries, size = phrases.stripes(frame, 2).selectExpr("count(*)", "sum(size)", "sum(length(entries))").first()
+    assert rows <= 1 << phrases.SHARE_BITS
+    assert entries > 390_000 and size < 6 * entries
