@@ -53,7 +53,7 @@ def test_stripes_travel_in_few_small_rows(spark):
     rng = np.random.default_rng(3)
     words = rng.integers(1, 50_000, 400_000).astype(np.uint32)
     words[-1] = 0
-    frame = spark.createDataFrame([(bytearray(w.tobytes()),) for w in [words]], "words binary").coalesce(1)
+    frame = spark.createDataFrame([(bytearray(words.tobytes()),)], "words binary")
     rows, entries, size = phrases.stripes(frame, 2).selectExpr("count(*)", "sum(size)", "sum(length(entries))").first()
     assert rows <= 1 << phrases.SHARE_BITS
     assert entries > 390_000 and size < 6 * entries
