@@ -57,6 +57,14 @@ def test_merge_of_two_batches_at_once(spark):
     assert tuple(counts.first()) == (3, 2)
 
 
+def test_merge_into_a_history_shuffles_once(spark):
+    hist, _ = history.merge_scd2(None, _batch(spark, T1), "jobcategoryid", ["categoryname"])
+    hist = spark.createDataFrame(hist.collect(), hist.schema)
+    merged, _ = history.merge_scd2(hist, _batch(spark, T2), "jobcategoryid", ["categoryname"])
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
 def test_insert_only_keeps_first_delivery(spark):
     got = history.first_delivery(_all(spark), "jobcategoryid", ["jobcategoryid", "categoryname"]).collect()
     assert {tuple(r) for r in got} == {(1, "A"), (2, "B"), (3, "C"), (4, "D")}

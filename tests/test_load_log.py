@@ -1,6 +1,7 @@
 """The etl log of loads that succeed, fail and are held back, on hand-worked batches."""
 
 import datetime as dt
+import threading
 
 import pytest
 
@@ -91,6 +92,27 @@ def test_a_merge_that_fails_is_logged_and_leaves_other_tables_alone(spark, monke
     assert [r[2:] for r in dds if r[0] == "credit_scores"] == [(1, 0, "SUCCESS")]
 
 
+def test_tables_are_merged_while_their_children_are_staged(spark, monkeypatch):
+    stage, merge, staged, waited = loading.Warehouse._stage, loading.Warehouse._merge, threading.Event(), {}
+
+    def stage_and_tell(self, name, *rest):
+        out = stage(self, name, *rest)
+        if name == "loans":
+            staged.set()
+        return out
+
+    def merge_last(self, name, *rest):
+        waited[name] = staged.wait(40)
+        return merge(self, name, *rest)
+
+    monkeypatch.setattr(loading.Warehouse, "_stage", stage_and_tell)
+    monkeypatch.setattr(loading.Warehouse, "_merge", merge_last)
+    wh = loading.Warehouse(spark, delivered(spark), shared_work_dir(spark, "test-merge-beside"))
+    _, dds = wh.load_slice(DAYS[:1])
+    assert waited == dict.fromkeys(FEED_ORDER, True)
+    assert [r[0] for r in dds] == list(FEED_ORDER) and {r[4] for r in dds} == {"SUCCESS"}
+
+
 def test_a_commit_that_fails_leaves_the_data_as_it_was_and_a_log(spark, monkeypatch):
     root = shared_work_dir(spark, "test-broken-commit")
     wh = loading.Warehouse(spark, delivered(spark), root)
